@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 _INT38 = T.DecimalType(38, 0)
 
 
-def _as_int38(c: Column) -> Column:
-    return c.cast(_INT38)
+def _as_int38(c: Column | str) -> Column:
+    return (F.col(c) if isinstance(c, str) else c).cast(_INT38)
 
 
 def _floor_div(x: Column, y: Column) -> Column:
