@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, shared_dir
+from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, shared_dir, spread
 from .plans import checks, reports
 from .plans import dimensions as dims
 from .plans.fact import fact_with_keys
@@ -37,7 +37,8 @@ log_name = __name__
 
 
 def discharges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_discharges(spark, table_path(tables_dir, "discharges"))
+    """The raw export, spread over the cluster's task slots when it arrives in few partitions."""
+    return spread(read_discharges(spark, table_path(tables_dir, "discharges")))
 
 
 def stored(spark: SparkSession, tables_dir: str) -> Warehouse:

@@ -51,3 +51,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     left to the planner (sort-merge or adaptive conversion).
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer partitions than the cluster has task slots.
+
+    A large export arrives as many file splits and is returned unchanged; a
+    small one (a single file or row group) would otherwise run every per-row
+    step in one task, so it is redistributed round-robin over the default
+    parallelism first.  Planning the scan to count its partitions runs no job.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -131,6 +131,8 @@ class Dimensions:
     clinical: DataFrame
     payment: DataFrame
     admission: DataFrame
+    # Row counts of stored dimensions, when known, for the broadcast decision.
+    row_counts: dict[str, int] | None = None
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -153,32 +155,39 @@ def build_dimensions(stg: DataFrame) -> Dimensions:
     )
 
 
-def repeated_keys(dim: DataFrame, key: str) -> DataFrame:
-    """Business keys held by more than one row of a dimension (NULL counts as one key)."""
-    return dim.groupBy(key).count().where(F.col("count") > 1)
+def key_profile(dim: DataFrame, key: str) -> tuple[int, list]:
+    """Row count and up to five repeated keys of a dimension, from one small aggregate."""
+    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    repeated = F.collect_list(F.when(F.col("count") > 1, F.struct(key, "count")))
+    row = per_key.agg(F.sum("count").alias("rows"), F.slice(repeated, 1, 5).alias("repeated")).first()
+    return int(row["rows"] or 0), list(row["repeated"] or [])
 
 
-def assert_unique_keys(dims: Dimensions) -> None:
-    """Fails when any dimension holds a business key twice.
+def _fail_on_repeats(name: str, key: str, repeated: list) -> None:
+    if repeated:
+        shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in repeated)
+        raise DuplicateBusinessKeyError(f"{name} holds repeated {key} values: {shown}")
+
+
+def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
+    """Fails when any dimension holds a business key twice; returns the row counts.
 
     A repeated key would multiply fact rows in the key lookup, so the build
     stops before the fact is written.  Dimensions are small and stored when
-    this runs, so the check costs one tiny aggregate each.
+    this runs, so each check is one tiny aggregate that also counts the rows
+    for the broadcast decision.
     """
+    counts = {}
     for name, dim in dims.by_name().items():
         key = DIMENSION_KEYS[name]
-        bad = repeated_keys(dim, key).limit(5).collect()
-        if bad:
-            shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in bad)
-            raise DuplicateBusinessKeyError(f"{name} holds repeated {key} values: {shown}")
+        counts[name], repeated = key_profile(dim, key)
+        _fail_on_repeats(name, key, repeated)
+    return counts
 
 
 def checked_dimension(stg: DataFrame, name: str) -> DataFrame:
     """One dimension, stored in the shared folder and checked for repeated business keys."""
     builder, key = DIMENSION_BUILDERS[name]
     dim = materialize(builder(stg))
-    bad = repeated_keys(dim, key).limit(5).collect()
-    if bad:
-        shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in bad)
-        raise DuplicateBusinessKeyError(f"{name} holds repeated {key} values: {shown}")
+    _fail_on_repeats(name, key, key_profile(dim, key)[1])
     return dim

@@ -38,11 +38,14 @@ FACT_MEASURES = [
 ]
 
 
-def _lookup_side(dim: DataFrame, cols: list, broadcast_max_rows: int | None) -> DataFrame:
-    side = dim.select(*cols)
+def _lookup_side(dims: Dimensions, attr: str, cols: list, broadcast_max_rows: int | None) -> DataFrame:
+    side = getattr(dims, attr).select(*cols)
     if broadcast_max_rows is None:
         return side
-    return broadcast_if_small(side, broadcast_max_rows)
+    known = (dims.row_counts or {}).get(f"dim_{attr}")
+    if known is None:
+        return broadcast_if_small(side, broadcast_max_rows)
+    return F.broadcast(side) if known <= broadcast_max_rows else side
 
 
 def resolve_keys(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ def resolve_keys(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int | Non
     """
     rows = stg.where(money_present(stg))
     for attr, key, id_col, how in LOOKUPS:
-        rows = rows.join(_lookup_side(getattr(dims, attr), [key, id_col], broadcast_max_rows), on=key, how=how)
+        rows = rows.join(_lookup_side(dims, attr, [key, id_col], broadcast_max_rows), on=key, how=how)
     return rows
 
 
@@ -104,7 +107,7 @@ def staging_rejects(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int |
         if how != "inner":
             continue
         flag = f"_{key}_found"
-        keys = _lookup_side(getattr(dims, attr), [key, F.lit(True).alias(flag)], broadcast_max_rows)
+        keys = _lookup_side(dims, attr, [key, F.lit(True).alias(flag)], broadcast_max_rows)
         rows = rows.join(keys, on=key, how="left")
         matched.append(F.coalesce(F.col(flag), F.lit(False)))
     survives = money_present(rows)

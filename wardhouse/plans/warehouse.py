@@ -13,13 +13,13 @@ from __future__ import annotations
 import logging
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small, materialize
+from ..operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, materialize, spread
 from ..sources.schema import DIMENSIONS, FACT
 from ..sources.tables import (
     STORED_TABLE_FILES,
@@ -92,8 +92,7 @@ def derive_dimensions(stg: DataFrame) -> Dimensions:
     dims = Dimensions(**{
         name.removeprefix("dim_"): materialize(builder(stg)) for name, (builder, _) in DIMENSION_BUILDERS.items()
     })
-    assert_unique_keys(dims)
-    return dims
+    return replace(dims, row_counts=assert_unique_keys(dims))
 
 
 def derive_warehouse(raw: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> Warehouse:
@@ -104,7 +103,7 @@ def derive_warehouse(raw: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST
     a report over it reads the export once more and shuffles only its own
     partial aggregates.
     """
-    stg = prepare_staging(raw)
+    stg = prepare_staging(spread(raw))
     dims = derive_dimensions(stg)
     fact = fact_table(stg, dims, broadcast_max_rows)
     return Warehouse(dims.hospital, dims.patient, dims.clinical, dims.payment, dims.admission, fact)
@@ -147,7 +146,7 @@ def build_warehouse(
     folder = run_folder(root, run_id)
 
     staging_path = os.path.join(folder, STAGING)
-    write_replace(prepare_staging(raw), staging_path)
+    write_replace(prepare_staging(spread(raw)), staging_path)
     stg = spark.read.parquet(staging_path)
     if stop_after == STAGING:
         return None
@@ -160,7 +159,7 @@ def build_warehouse(
         if stop_after == name:
             return None
     dims = Dimensions(**{n.removeprefix("dim_"): df for n, df in tables.items()})
-    assert_unique_keys(dims)
+    dims = replace(dims, row_counts=assert_unique_keys(dims))
 
     fact_path = os.path.join(folder, FACT)
     write_fact_layout(fact_table(stg, dims, broadcast_max_rows), fact_path)
@@ -209,8 +208,3 @@ def read_stored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.from_names({
         name: read_table(spark, table_path(folder, stem), name) for name, stem in STORED_TABLE_FILES.items()
     })
-
-
-def lookup_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast marker for a stored dimension within the row bound."""
-    return broadcast_if_small(df, max_rows)
