@@ -29,6 +29,7 @@ from .plans.warehouse import (
     derive_dimensions,
     derive_warehouse,
     read_stored_warehouse,
+    staged,
     table_counts,
 )
 from .sources.tables import read_discharges, read_fact_layout, table_path, write_fact_layout
@@ -37,8 +38,8 @@ log_name = __name__
 
 
 def discharges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw export, spread over the cluster's task slots when it arrives in few partitions."""
-    return spread(read_discharges(spark, table_path(tables_dir, "discharges")))
+    """The raw export as stored: 33 text columns."""
+    return read_discharges(spark, table_path(tables_dir, "discharges"))
 
 
 def stored(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -83,47 +84,47 @@ def warehouse_build(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 def staging_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_staging(discharges(spark, tables_dir))
+    return clean_staging(spread(discharges(spark, tables_dir)))
 
 
 def staging_business_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keys_of(discharges(spark, tables_dir))
+    return keys_of(spread(discharges(spark, tables_dir)))
 
 
 def dim_hospital_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hospital dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(discharges(spark, tables_dir)), "dim_hospital")
+    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_hospital")
 
 
 def dim_patient_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The patient dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(discharges(spark, tables_dir)), "dim_patient")
+    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_patient")
 
 
 def dim_clinical_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clinical dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(discharges(spark, tables_dir)), "dim_clinical")
+    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_clinical")
 
 
 def dim_payment_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payment dimension of the raw export."""
-    return dims.checked_dimension(prepare_staging(discharges(spark, tables_dir)), "dim_payment")
+    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_payment")
 
 
 def dim_admission_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The admission dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(discharges(spark, tables_dir)), "dim_admission")
+    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_admission")
 
 
 def fact_encounter_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows of the raw export with their business keys, typed measures and flags."""
-    stg = prepare_staging(discharges(spark, tables_dir))
+    stg = staged(discharges(spark, tables_dir))
     return fact_with_keys(stg, derive_dimensions(stg), broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
 
 
 def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export rows that the build leaves out of the fact, for audit."""
-    stg = prepare_staging(discharges(spark, tables_dir))
+    stg = staged(discharges(spark, tables_dir), narrow=False)
     return rejects_of(stg, derive_dimensions(stg), broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
 
 

@@ -8,7 +8,11 @@ recomputed with different surrogate ids.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared checkpoint folder and returns the stored copy."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes ``df`` as a Parquet table in the shared folder and returns the stored copy.
+
+    One job computes and writes it (a reliable ``checkpoint`` would compute
+    it twice), the stored copy cuts the lineage, and its Parquet footers give
+    the planner and ``count`` its size without recomputing anything.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
@@ -53,6 +64,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def is_narrow(df: DataFrame) -> bool:
+    """True when ``df`` has fewer partitions than the cluster has task slots (planning only, no job)."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Runs independent Spark actions from parallel driver threads and returns their results by name.
+
+    Independent jobs (the five dimension builds) then share the cluster's
+    task slots instead of queueing behind each other's small final stages.
+    An error in any step is raised once all steps have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads an input that arrives in fewer partitions than the cluster has task slots.
 
@@ -61,7 +89,6 @@ def spread(df: DataFrame) -> DataFrame:
     step in one task, so it is redistributed round-robin over the default
     parallelism first.  Planning the scan to count its partitions runs no job.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if not is_narrow(df):
         return df
-    return df.repartition(slots)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
-from ..operators.materialize import materialize
-from .staging import IS_EMERGENCY
+from ..functions import keys as K
+from ..operators.materialize import materialize, run_concurrently
 
 
 class DuplicateBusinessKeyError(ValueError):
@@ -27,27 +27,39 @@ def _with_id(df: DataFrame, id_col: str) -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(id_col), *df.columns)
 
 
+def _distinct_parts(stg: DataFrame, keep, parts: list[str]) -> DataFrame:
+    """Distinct raw key parts of the kept rows.
+
+    De-duplicating the raw text first lets the map-side partial aggregate
+    shrink a skewed input to its few distinct values before anything is
+    hashed, so each business key is computed once per distinct value.
+    """
+    return stg.where(keep).select(*parts).distinct()
+
+
 def dim_hospital(stg: DataFrame) -> DataFrame:
     """One row per distinct facility identity among rows with a usable name."""
     usable = F.col("facility_name").isNotNull() & (F.col("facility_name") != "")
-    rows = stg.where(usable).select(
+    raw = _distinct_parts(stg, usable, K.HOSPITAL_KEY_PARTS)
+    rows = raw.select(
         C.fill_unknown(F.col("permanent_facility_id")).alias("permanent_facility_id"),
         F.col("facility_name"),
         C.fill_unknown(F.col("hospital_county")).alias("hospital_county"),
         C.fill_unknown(F.col("hospital_service_area")).alias("hospital_service_area"),
-        F.col("hospital_key"),
+        K.hospital_key().alias("hospital_key"),
     )
     return _with_id(rows.distinct(), "hospital_id")
 
 
 def dim_patient(stg: DataFrame) -> DataFrame:
     """One row per demographic profile: normalised age label, keyed on the raw age text."""
-    rows = stg.where(F.col("age_group").isNotNull()).select(
+    raw = _distinct_parts(stg, F.col("age_group").isNotNull(), K.PATIENT_KEY_PARTS)
+    rows = raw.select(
         C.normalize_age_group(F.col("age_group")).alias("age_group"),
         "gender",
         "race",
         "ethnicity",
-        "patient_key",
+        K.patient_key().alias("patient_key"),
     )
     return _with_id(rows.distinct(), "patient_id")
 
@@ -56,16 +68,14 @@ def dim_clinical(stg: DataFrame) -> DataFrame:
     """One row per DRG, diagnosis and severity code with descriptions and a severity label.
 
     Each description is the greatest non-NULL text of its group, taken
-    independently.  Distinct description pairs are taken first so the text
-    ``max`` (a sort-based aggregate) only ever sees de-duplicated rows.
+    independently.  Distinct code and description tuples are taken first so
+    the text ``max`` (a sort-based aggregate) only ever sees de-duplicated rows.
     """
-    codes = ["apr_drg_code", "ccsr_diagnosis_code", "apr_severity_of_illness_code", "clinical_key"]
-    pairs = (
-        stg.where(F.col("apr_drg_code").isNotNull())
-        .select(*codes, "ccsr_diagnosis_description", "apr_drg_description")
-        .distinct()
+    codes = K.CLINICAL_KEY_PARTS
+    raw = _distinct_parts(
+        stg, F.col("apr_drg_code").isNotNull(), [*codes, "ccsr_diagnosis_description", "apr_drg_description"]
     )
-    grouped = pairs.groupBy(*codes).agg(
+    grouped = raw.groupBy(*codes).agg(
         F.max("ccsr_diagnosis_description").alias("ccsr_diagnosis_description"),
         F.max("apr_drg_description").alias("apr_drg_description"),
     )
@@ -76,31 +86,35 @@ def dim_clinical(stg: DataFrame) -> DataFrame:
         "ccsr_diagnosis_description",
         "apr_drg_description",
         C.classify_severity(F.col("apr_severity_of_illness_code")).alias("severity_label"),
-        "clinical_key",
+        K.clinical_key().alias("clinical_key"),
     )
     return _with_id(rows, "clinical_id")
 
 
 def dim_payment(stg: DataFrame) -> DataFrame:
     """Each distinct primary payer text with its payer category."""
-    payers = stg.where(F.col("payment_typology_1").isNotNull()).select(
-        F.col("payment_typology_1").alias("payment_typology"), "payment_key"
-    )
-    rows = payers.distinct().select(
-        "payment_typology",
-        C.classify_payer(F.col("payment_typology")).alias("payer_category"),
-        "payment_key",
+    raw = _distinct_parts(stg, F.col("payment_typology_1").isNotNull(), [K.PAYMENT_KEY_PART])
+    rows = raw.select(
+        F.col("payment_typology_1").alias("payment_typology"),
+        C.classify_payer(F.col("payment_typology_1")).alias("payer_category"),
+        K.payment_key().alias("payment_key"),
     )
     return _with_id(rows, "payment_id")
 
 
 def dim_admission(stg: DataFrame) -> DataFrame:
     """Each distinct admission type, disposition and emergency flag."""
-    rows = stg.where(F.col("type_of_admission").isNotNull()).select(
+    raw = _distinct_parts(
+        stg,
+        F.col("type_of_admission").isNotNull(),
+        ["type_of_admission", "patient_disposition", "emergency_department_indicator"],
+    )
+    emergency = C.flag_emergency(F.col("emergency_department_indicator"))
+    rows = raw.select(
         "type_of_admission",
         "patient_disposition",
-        F.col(IS_EMERGENCY).alias("is_emergency"),
-        "admission_key",
+        emergency.alias("is_emergency"),
+        K.admission_key(emergency).alias("admission_key"),
     )
     return _with_id(rows.distinct(), "admission_id")
 
@@ -177,12 +191,12 @@ def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
     this runs, so each check is one tiny aggregate that also counts the rows
     for the broadcast decision.
     """
-    counts = {}
-    for name, dim in dims.by_name().items():
-        key = DIMENSION_KEYS[name]
-        counts[name], repeated = key_profile(dim, key)
-        _fail_on_repeats(name, key, repeated)
-    return counts
+    profiles = run_concurrently({
+        name: (lambda d=dim, k=DIMENSION_KEYS[name]: key_profile(d, k)) for name, dim in dims.by_name().items()
+    })
+    for name, (_, repeated) in profiles.items():
+        _fail_on_repeats(name, DIMENSION_KEYS[name], repeated)
+    return {name: rows for name, (rows, _) in profiles.items()}
 
 
 def checked_dimension(stg: DataFrame, name: str) -> DataFrame:

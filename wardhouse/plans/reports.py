@@ -175,34 +175,41 @@ def regional_market_share(wh: Warehouse, min_cases: int = 100, top: int = 10) ->
 # ---------------------------------------------------------- 2. clinical operations
 
 
-def _daily_intensity_parts() -> list[Column]:
-    """Sum and count of each row's cost ÷ stay, over rows with a positive stay and a cost.
-
-    Each quotient is rounded half away from zero to 13 places before the
-    exact sum, so the mean of ratios is exact to well within its 2 places.
-    """
-    los = F.col("length_of_stay")
-    eligible = (los > 0) & F.col("total_costs").isNotNull()
-    quotient = ratio(F.col("total_costs"), los, DAILY_PLACES, MONEY_SCALE)
-    return [
-        F.sum(F.when(eligible, quotient)).alias("daily__sum"),
-        count_when(eligible).alias("daily__n"),
-    ]
-
-
-DAILY_PLACES = 13
+# Places kept by each stay's cost ÷ stay before the mean of ratios is rounded.
+DAILY_PLACES = 16
 
 
 def severity_benchmark(wh: Warehouse) -> DataFrame:
-    """Report 2.1: volume, cost, stay, daily cost intensity and procedure rate by severity label."""
+    """Report 2.1: volume, cost, stay, daily cost intensity and procedure rate by severity label.
+
+    Daily intensity is the mean of each row's cost ÷ stay over rows with a
+    positive stay and a cost (not total cost over total days).  Rows are
+    first aggregated by label and stay: every measure is a sum or a count, so
+    that grain rolls up exactly, and the division happens once per stay value
+    (kept to 16 places) instead of once per row.
+    """
     rows = join_star(complete_fact(wh), _clinical(wh, "severity_label"))
-    groups = rows.groupBy("severity_label").agg(
+    los = F.col("length_of_stay")
+    eligible = (los > 0) & F.col("total_costs").isNotNull()
+    by_stay = rows.groupBy("severity_label", "length_of_stay").agg(
         count_rows().alias("n"),
         *sum_count("total_costs", "cost"),
-        *sum_count("length_of_stay", "los"),
-        *_daily_intensity_parts(),
+        F.count("length_of_stay").alias("stay_rows"),
+        F.sum(F.when(eligible, F.col("total_costs"))).alias("daily_cost"),
+        count_when(eligible).alias("daily_rows"),
         count_when(F.col("has_procedure")).alias("procedures"),
     )
+    quotient = ratio(F.col("daily_cost"), F.col("length_of_stay"), DAILY_PLACES, MONEY_SCALE)
+    groups = by_stay.groupBy("severity_label").agg(
+        F.sum("n").alias("n"),
+        F.sum("cost__sum").alias("cost__sum"),
+        F.sum("cost__n").alias("cost__n"),
+        F.sum(F.col("length_of_stay").cast("long") * F.col("stay_rows")).alias("los__sum"),
+        F.sum("stay_rows").alias("los__n"),
+        F.sum(quotient).alias("daily__sum"),
+        F.sum("daily_rows").alias("daily__n"),
+        F.sum("procedures").alias("procedures"),
+    )
     label_order = (
         F.when(F.col("severity_label") == HIGH_SEVERITY, 0)
         .when(F.col("severity_label") == LOW_MODERATE_SEVERITY, 1)

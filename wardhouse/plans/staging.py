@@ -43,6 +43,33 @@ def prepare_staging(raw: DataFrame) -> DataFrame:
     )
 
 
+# Raw columns that the dimension builds and the fact read from staging.
+DOWNSTREAM_RAW_COLUMNS = [
+    *K.HOSPITAL_KEY_PARTS,
+    *K.PATIENT_KEY_PARTS,
+    *K.CLINICAL_KEY_PARTS,
+    "ccsr_diagnosis_description",
+    "apr_drg_description",
+    K.PAYMENT_KEY_PART,
+    "type_of_admission",
+    "patient_disposition",
+    "emergency_department_indicator",
+    "discharge_year",
+    "ccsr_procedure_code",
+]
+
+
+def narrow_staging(stg: DataFrame) -> DataFrame:
+    """Prepared staging reduced to what the dimensions and the fact read.
+
+    Drops the eleven export columns no table uses (among them free-text
+    descriptions of several thousand characters) and the raw money and stay
+    text, whose cleaned forms are kept.
+    """
+    derived = [CHARGES, COSTS, STAY_TEXT, IS_EMERGENCY, *K.KEY_COLUMNS]
+    return stg.select(*DOWNSTREAM_RAW_COLUMNS, *derived)
+
+
 def clean_staging(raw: DataFrame) -> DataFrame:
     """The staging table after cleaning: exact money and stays without '+'.
 

@@ -16,10 +16,11 @@ import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, materialize, spread
+from ..operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, is_narrow, materialize, run_concurrently, spread
 from ..sources.schema import DIMENSIONS, FACT
 from ..sources.tables import (
     STORED_TABLE_FILES,
@@ -31,7 +32,7 @@ from ..sources.tables import (
 )
 from .dimensions import DIMENSION_BUILDERS, Dimensions, assert_unique_keys
 from .fact import fact_table
-from .staging import prepare_staging
+from .staging import narrow_staging, prepare_staging
 
 log = logging.getLogger(__name__)
 
@@ -82,16 +83,33 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
+def staged(raw: DataFrame, narrow: bool = True) -> DataFrame:
+    """Prepared staging of a raw export, ready to be scanned several times.
+
+    With ``narrow`` only the columns the dimensions and the fact read are
+    kept.  A small input that had to be redistributed is kept on the
+    executors (recomputable from the input if an executor is lost) rather
+    than shuffled again for every scan; a large input is scanned lazily.
+    """
+    stg = prepare_staging(spread(raw))
+    if narrow:
+        stg = narrow_staging(stg)
+    if is_narrow(raw):
+        stg = stg.persist(StorageLevel.MEMORY_AND_DISK)
+    return stg
+
+
 def derive_dimensions(stg: DataFrame) -> Dimensions:
     """Builds, stores and checks the five dimensions of prepared staging.
 
-    The dimensions are checkpointed to the shared folder, which fixes their
-    surrogate ids and makes their row counts cheap for the broadcast check,
-    then their business keys are checked for repeats.
+    The dimensions are checkpointed to the shared folder (as concurrent
+    jobs), which fixes their surrogate ids and makes their row counts cheap
+    for the broadcast check, then their business keys are checked for repeats.
     """
-    dims = Dimensions(**{
-        name.removeprefix("dim_"): materialize(builder(stg)) for name, (builder, _) in DIMENSION_BUILDERS.items()
+    stored = run_concurrently({
+        name: (lambda b=builder: materialize(b(stg))) for name, (builder, _) in DIMENSION_BUILDERS.items()
     })
+    dims = Dimensions(**{name.removeprefix("dim_"): df for name, df in stored.items()})
     return replace(dims, row_counts=assert_unique_keys(dims))
 
 
@@ -103,7 +121,7 @@ def derive_warehouse(raw: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST
     a report over it reads the export once more and shuffles only its own
     partial aggregates.
     """
-    stg = prepare_staging(spread(raw))
+    stg = staged(raw)
     dims = derive_dimensions(stg)
     fact = fact_table(stg, dims, broadcast_max_rows)
     return Warehouse(dims.hospital, dims.patient, dims.clinical, dims.payment, dims.admission, fact)
@@ -146,18 +164,23 @@ def build_warehouse(
     folder = run_folder(root, run_id)
 
     staging_path = os.path.join(folder, STAGING)
-    write_replace(prepare_staging(spread(raw)), staging_path)
+    write_replace(narrow_staging(prepare_staging(spread(raw))), staging_path)
     stg = spark.read.parquet(staging_path)
     if stop_after == STAGING:
         return None
 
-    tables = {}
-    for name, (builder, _) in DIMENSION_BUILDERS.items():
-        path = os.path.join(folder, name)
-        write_replace(builder(stg), path)
-        tables[name] = read_table(spark, path, name)
-        if stop_after == name:
-            return None
+    paths = {name: os.path.join(folder, name) for name in DIMENSION_BUILDERS}
+    if stop_after in paths:
+        # An interrupted build: some dimensions rewritten, the rest not.
+        for name, (builder, _) in DIMENSION_BUILDERS.items():
+            write_replace(builder(stg), paths[name])
+            if name == stop_after:
+                return None
+    run_concurrently({
+        name: (lambda b=builder, p=paths[name]: write_replace(b(stg), p))
+        for name, (builder, _) in DIMENSION_BUILDERS.items()
+    })
+    tables = {name: read_table(spark, paths[name], name) for name in DIMENSION_BUILDERS}
     dims = Dimensions(**{n.removeprefix("dim_"): df for n, df in tables.items()})
     dims = replace(dims, row_counts=assert_unique_keys(dims))
 
