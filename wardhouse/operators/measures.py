@@ -67,14 +67,15 @@ def millions(total: Column, places: int = 2) -> Column:
 def with_grand_total(df: DataFrame, col: str, alias: str) -> DataFrame:
     """Attaches the column's total over all rows of an aggregated DataFrame.
 
-    The total is a one-row aggregate of ``df`` itself, so the join is a
-    broadcast of one row; ``df``'s own shuffle is reused by both sides.
+    A window over the aggregated rows (one per group, bounded by dimension
+    cardinality) reads the fact once; a separate total aggregate joined back
+    would prune differently, miss the exchange reuse and scan the fact twice.
     """
-    total = df.agg(F.sum(col).alias(alias))
-    return df.crossJoin(F.broadcast(total))
+    return df.withColumn(alias, F.sum(col).over(Window.partitionBy()))
 
 
 def with_group_total(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
+    """Attaches the column's total within each partition of ``keys`` of an aggregated DataFrame."""
     return df.withColumn(alias, F.sum(col).over(Window.partitionBy(*keys)))
 
 

@@ -2,8 +2,8 @@
 
 Each check returns a small DataFrame; none collects.  The fact-wide checks
 are single aggregates (partial map-side, one tiny shuffle); the key checks
-group dimension keys, which are small; foreign keys are broadcast anti joins
-of the fact against each dimension's ids.
+group dimension keys, which are small; the fact's not-null and foreign-key
+rules share one pass with broadcast lookups of each dimension's ids.
 """
 
 from __future__ import annotations
@@ -128,12 +128,32 @@ def check_constraints(wh: Warehouse) -> DataFrame:
     fact = wh.fact
     table = "fact_hospital_encounter"
     parts.append(_violations(table, "primary_key", _key_violations(fact, "encounter_id", True)))
+    parts.append(_fact_reference_violations(fact, dims, table))
+    return _union(parts)
+
+
+def _fact_reference_violations(fact: DataFrame, dims: dict[str, DataFrame], table: str) -> DataFrame:
+    """The fact's 'not_null' and five 'fk_*' rules in one pass over the fact.
+
+    Each dimension's distinct ids are looked up with a left join (a broadcast
+    for stored dimensions), so a repeated dimension id cannot multiply fact
+    rows, and one aggregate counts every rule.
+    """
     required = ["hospital_id", "patient_id", "clinical_id", "admission_id"]
+    rows = fact.select(*FOREIGN_KEYS)
+    for name, id_col in DIMENSION_IDS.items():
+        found = dims[name].select(id_col).distinct().withColumn(f"_{id_col}_found", F.lit(True))
+        rows = rows.join(found, on=id_col, how="left")
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()
-    parts.append(_violations(table, "not_null", fact.agg(count_when(any_null).alias("v"))))
-    for name, id_col in DIMENSION_IDS.items():
-        orphans = fact.where(F.col(id_col).isNotNull()).join(dims[name].select(id_col), id_col, "left_anti")
-        parts.append(_violations(table, f"fk_{id_col}", orphans.agg(count_rows().alias("v"))))
-    return _union(parts)
+    rules = [count_when(any_null).alias("not_null")]
+    for id_col in DIMENSION_IDS.values():
+        orphan = F.col(id_col).isNotNull() & F.col(f"_{id_col}_found").isNull()
+        rules.append(count_when(orphan).alias(f"fk_{id_col}"))
+    counted = rows.agg(*rules)
+    names = ["not_null", *[f"fk_{c}" for c in DIMENSION_IDS.values()]]
+    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in names]))
+    return counted.select(stacked.alias("r")).select(
+        F.lit(table).alias("table_name"), F.col("r.rule").alias("rule"), F.col("r.violations").alias("violations")
+    )

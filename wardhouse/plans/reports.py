@@ -109,12 +109,20 @@ def _facility_mean_costs(wh: Warehouse, min_cases: int) -> DataFrame:
     return groups.withColumn("m", m)
 
 
-def _quartiles(groups: DataFrame, low: float, high: float) -> DataFrame:
-    q = F.percentile(F.col("m"), F.array(F.lit(low), F.lit(high)))
-    return groups.groupBy("region").agg(
-        F.count(F.lit(1)).alias("facilities"),
-        q.alias("q"),
-    ).select("region", "facilities", F.col("q")[0].alias("p_low"), F.col("q")[1].alias("p_high"))
+def _with_quartiles(groups: DataFrame, low: float, high: float) -> DataFrame:
+    """Adds each region's group count and low and high percentiles of the group means ``m``.
+
+    A window over the aggregated groups keeps it to one scan of the fact.
+    """
+    region = Window.partitionBy("region")
+    q = F.percentile(F.col("m"), F.array(F.lit(low), F.lit(high))).over(region)
+    return (
+        groups.withColumn("_q", q)
+        .withColumn("facilities", F.count(F.lit(1)).over(region))
+        .withColumn("p_low", F.col("_q")[0])
+        .withColumn("p_high", F.col("_q")[1])
+        .drop("_q")
+    )
 
 
 def regional_cost_quartiles(wh: Warehouse, min_cases: int = 100, low: float = 0.25, high: float = 0.75) -> DataFrame:
@@ -123,19 +131,22 @@ def regional_cost_quartiles(wh: Warehouse, min_cases: int = 100, low: float = 0.
     Each facility group weighs once; percentiles interpolate linearly between
     ranks and are not rounded.
     """
-    quartiles = _quartiles(_facility_mean_costs(wh, min_cases), low, high)
-    return quartiles.select(
-        "region",
-        "facilities",
-        F.col("p_low").alias("p25_cost"),
-        F.col("p_high").alias("p75_cost"),
-    ).orderBy(asc_last("region"))
+    quartiles = _with_quartiles(_facility_mean_costs(wh, min_cases), low, high)
+    return (
+        quartiles.select(
+            "region",
+            F.col("facilities").cast(T.LongType()).alias("facilities"),
+            F.col("p_low").alias("p25_cost"),
+            F.col("p_high").alias("p75_cost"),
+        )
+        .distinct()
+        .orderBy(asc_last("region"))
+    )
 
 
 def regional_cost_bands(wh: Warehouse, min_cases: int = 100, low: float = 0.25, high: float = 0.75) -> DataFrame:
     """Report 1.2: each sizeable facility banded against its region's quartiles of mean cost."""
-    groups = _facility_mean_costs(wh, min_cases)
-    banded = groups.join(_quartiles(groups, low, high), on="region")
+    banded = _with_quartiles(_facility_mean_costs(wh, min_cases), low, high)
     position = (
         F.when(F.col("m") >= F.col("p_high"), F.lit("High Cost"))
         .when(F.col("m") <= F.col("p_low"), F.lit("Low Cost"))
@@ -329,8 +340,12 @@ def payer_cost_variance(wh: Warehouse) -> DataFrame:
     groups = rows.groupBy("payer_category").agg(
         F.sum("total_costs").alias("s"), F.count("total_costs").alias("c")
     )
-    bench = groups.agg(F.sum("s").alias("bs"), F.sum("c").alias("bc"))
-    payers = groups.where(F.col("payer_category").isNotNull()).crossJoin(F.broadcast(bench))
+    everything = Window.partitionBy()
+    payers = (
+        groups.withColumn("bs", F.sum("s").over(everything))
+        .withColumn("bc", F.sum("c").over(everything))
+        .where(F.col("payer_category").isNotNull())
+    )
     cents = 10**MONEY_SCALE
     s, c, bs, bc = (F.col(x) for x in ("s", "c", "bs", "bc"))
     gap = ratio_of_integers(
@@ -411,16 +426,19 @@ def severity_adjusted_equity(wh: Warehouse, min_cases: int = 100) -> DataFrame:
     The benchmark covers every complete row joined to its clinical row, also
     rows of NULL race, small groups and unmatched patient ids.  One scan
     serves both: patients are left-joined, groups keep a matched flag, and
-    the benchmark is rolled up from the groups.
+    the benchmark is rolled up from the groups by a window per severity label.
     """
     patients = wh.patient.select("patient_id", "race", F.lit(True).alias("_matched"))
     rows = join_star(complete_fact(wh), _clinical(wh, "severity_label")).join(patients, "patient_id", "left")
     groups = rows.groupBy("severity_label", "race", "_matched").agg(
         count_rows().alias("n"), F.sum("length_of_stay").alias("s"), F.count("length_of_stay").alias("c")
     )
-    bench = groups.groupBy("severity_label").agg(F.sum("s").alias("bs"), F.sum("c").alias("bc"))
-    kept = groups.where(F.col("_matched") & F.col("race").isNotNull() & (F.col("n") >= min_cases))
-    joined = kept.join(bench, on="severity_label")
+    label = Window.partitionBy("severity_label")
+    joined = (
+        groups.withColumn("bs", F.sum("s").over(label))
+        .withColumn("bc", F.sum("c").over(label))
+        .where(F.col("_matched") & F.col("race").isNotNull() & (F.col("n") >= min_cases))
+    )
     s, c, bs, bc = (F.col(x) for x in ("s", "c", "bs", "bc"))
     gap = ratio_of_integers(s * bc - bs * c, c * bc, 2)
     out = joined.select(
