@@ -1,0 +1 @@
+"""Incremental loading of export files as they arrive (Structured Streaming)."""
