@@ -16,7 +16,7 @@ from ..functions import cleaning as C
 from ..operators.materialize import broadcast_if_small
 from ..sources.schema import MONEY
 from .dimensions import Dimensions
-from .staging import CHARGES, COSTS, STAY_TEXT, money_present, raw_columns
+from .staging import CHARGES, COSTS, STAY_TEXT, money_present, raw_columns, with_business_keys
 
 # Dimension lookups of the fact: (dimension attribute, key column, id column, join type).
 LOOKUPS = [
@@ -54,7 +54,7 @@ def resolve_keys(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int | Non
     With ``broadcast_max_rows``, each (stored) dimension is counted and
     broadcast when within the bound; otherwise the planner picks the join.
     """
-    rows = stg.where(money_present(stg))
+    rows = with_business_keys(stg.where(money_present(stg)))
     for attr, key, id_col, how in LOOKUPS:
         rows = rows.join(_lookup_side(dims, attr, [key, id_col], broadcast_max_rows), on=key, how=how)
     return rows
@@ -101,7 +101,7 @@ def staging_rejects(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int |
     broadcast left join against the dimension's key set, so this is one
     map-only pass over staging.
     """
-    rows = stg
+    rows = with_business_keys(stg)
     matched = []
     for attr, key, _, how in LOOKUPS:
         if how != "inner":

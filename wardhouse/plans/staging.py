@@ -1,8 +1,9 @@
-"""Staging: the raw export's 33 text columns, cleaned and keyed once.
+"""Staging: the raw export's 33 text columns, cleaned once.
 
-``prepare_staging`` adds every derived column that the dimensions and the fact
-need (exact money, typed stay and year, flags and the five business keys), so
-each row is cleaned and hashed exactly once however many tables read it.
+``prepare_staging`` adds the cleaned columns that the dimensions and the fact
+need (exact money, stay text without '+', the emergency flag), so each row is
+cleaned once however many tables read it; ``with_business_keys`` adds the
+five business keys where the key lookups need them.
 """
 
 from __future__ import annotations
@@ -27,19 +28,30 @@ def raw_columns(df: DataFrame) -> DataFrame:
 
 
 def prepare_staging(raw: DataFrame) -> DataFrame:
-    """Raw export rows plus their cleaned money, cleaned stay, flags and business keys."""
-    emergency = C.flag_emergency(F.col("emergency_department_indicator"))
+    """Raw export rows plus their cleaned money, cleaned stay and emergency flag."""
     return raw.select(
-        *RAW_COLUMNS,
+        *raw.columns,
         C.clean_money(F.col("total_charges")).alias(CHARGES),
         C.clean_money(F.col("total_costs")).alias(COSTS),
         C.clean_length_of_stay(F.col("length_of_stay")).alias(STAY_TEXT),
-        emergency.alias(IS_EMERGENCY),
+        C.flag_emergency(F.col("emergency_department_indicator")).alias(IS_EMERGENCY),
+    )
+
+
+def with_business_keys(stg: DataFrame) -> DataFrame:
+    """Adds the five business keys, computed from the raw columns of prepared staging.
+
+    Keys are computed where they are used (the fact's key lookups) rather
+    than stored with staging: storing five hex digests per row would cost
+    more to write and read back than hashing again.
+    """
+    return stg.select(
+        "*",
         K.hospital_key().alias("hospital_key"),
         K.patient_key().alias("patient_key"),
         K.clinical_key().alias("clinical_key"),
         K.payment_key().alias("payment_key"),
-        K.admission_key(emergency).alias("admission_key"),
+        K.admission_key(F.col(IS_EMERGENCY)).alias("admission_key"),
     )
 
 
@@ -66,8 +78,7 @@ def narrow_staging(stg: DataFrame) -> DataFrame:
     descriptions of several thousand characters) and the raw money and stay
     text, whose cleaned forms are kept.
     """
-    derived = [CHARGES, COSTS, STAY_TEXT, IS_EMERGENCY, *K.KEY_COLUMNS]
-    return stg.select(*DOWNSTREAM_RAW_COLUMNS, *derived)
+    return stg.select(*DOWNSTREAM_RAW_COLUMNS, CHARGES, COSTS, STAY_TEXT, IS_EMERGENCY)
 
 
 def clean_staging(raw: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ def clean_staging(raw: DataFrame) -> DataFrame:
 
 def staging_business_keys(raw: DataFrame) -> DataFrame:
     """The five business keys of every raw row, repeats kept."""
-    return prepare_staging(raw).select(*K.KEY_COLUMNS)
+    return with_business_keys(prepare_staging(raw)).select(*K.KEY_COLUMNS)
 
 
 def money_present(stg: DataFrame):

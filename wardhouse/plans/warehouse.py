@@ -147,13 +147,14 @@ def build_warehouse(
 
     Steps, each reading the previous step's stored output:
 
-    1. staging: the export with cleaned money, stays, flags and keys, written
-       once (every money value is cast here, so malformed text fails the
-       build before any table exists);
+    1. staging: the export columns that tables use, with cleaned money,
+       stays and flags, written once (every money value is cast here, so
+       malformed text fails the build before any table exists);
     2. the five dimensions, written and read back, then checked for repeated
        business keys (a repeat fails the build before the fact is written);
-    3. the fact: one map-only pass over staging with broadcast key lookups,
-       written clustered for lookups by year, hospital, clinical id and cost;
+    3. the fact: one map-only pass over staging that hashes each row's keys
+       and looks them up in the broadcast dimensions, written clustered for
+       lookups by year, hospital, clinical id and cost;
     4. the commit marker, which publishes the run.
 
     ``stop_after`` names a step after which to stop without publishing, which
