@@ -10,10 +10,11 @@ the cluster's shared folder (``spark.checkpoint.dir``) unless given a root.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, shared_dir, spread
@@ -34,7 +35,7 @@ from .plans.warehouse import (
 )
 from .sources.tables import read_discharges, read_fact_layout, table_path, write_fact_layout
 
-log_name = __name__
+log = logging.getLogger(__name__)
 
 
 def discharges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,22 +55,23 @@ def new_output_folder(spark: SparkSession, kind: str) -> str:
 # ------------------------------------------------------------ building
 
 
-def build_from(raw: DataFrame, root: str | None = None) -> DataFrame:
-    """Runs the full build of a raw staging table and returns the row count of each written table."""
+def build_from(raw: DataFrame, root: str | None = None, inspect: bool = True) -> DataFrame:
+    """Runs the full build of a raw staging table and returns the row count of each written table.
+
+    With ``inspect`` the build then reports, through the ``wardhouse.jobs``
+    logger, the staging and fact row counts, repeated business keys and the
+    five most frequent facility, age and DRG combinations.
+    """
     spark = raw.sparkSession
     root = root or new_output_folder(spark, "warehouse")
     wh = build_warehouse(raw, root)
-    _log_inspection(raw, wh)
+    if inspect:
+        _log_inspection(raw, wh)
     return table_counts(wh)
 
 
 def _log_inspection(raw: DataFrame, wh: Warehouse) -> None:
     """After a build: staging and fact row counts, repeated keys and the top five combinations."""
-    import logging
-
-    log = logging.getLogger(log_name)
-    if not log.isEnabledFor(logging.INFO):
-        return
     for title, df in [
         ("row counts", checks.check_row_counts(raw, wh.fact)),
         ("repeated keys", checks.check_duplicate_keys(wh).limit(20)),
@@ -315,8 +317,6 @@ def _as_json_rows(results: dict[str, DataFrame], label: str) -> DataFrame:
     Positions follow each result's own order; the results are aggregated
     rows, so numbering them in one window per result is cheap.
     """
-    from pyspark.sql import Window
-
     parts = []
     for name, df in results.items():
         numbered = df.select(F.to_json(F.struct(*df.columns)).alias("row")).withColumn(

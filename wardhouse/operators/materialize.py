@@ -1,9 +1,9 @@
 """Materialising small intermediate results and choosing join sides by size.
 
 Small derived tables (the dimensions) are written once to the cluster's shared
-checkpoint folder so that later joins read a fixed, counted result instead of
-re-deriving it, and so that a lost executor never forces their lineage to be
-recomputed with different surrogate ids.
+folder (``spark.checkpoint.dir``) so that later joins read a fixed, counted
+result instead of re-deriving it, and so that a lost executor never forces
+their lineage to be recomputed with different surrogate ids.
 """
 
 from __future__ import annotations

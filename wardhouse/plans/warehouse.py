@@ -102,9 +102,10 @@ def staged(raw: DataFrame, narrow: bool = True) -> DataFrame:
 def derive_dimensions(stg: DataFrame) -> Dimensions:
     """Builds, stores and checks the five dimensions of prepared staging.
 
-    The dimensions are checkpointed to the shared folder (as concurrent
-    jobs), which fixes their surrogate ids and makes their row counts cheap
-    for the broadcast check, then their business keys are checked for repeats.
+    The dimensions are written as Parquet tables in the shared folder (as
+    concurrent jobs), which fixes their surrogate ids and makes their row
+    counts cheap for the broadcast check; then their business keys are
+    checked for repeats.
     """
     stored = run_concurrently({
         name: (lambda b=builder: materialize(b(stg))) for name, (builder, _) in DIMENSION_BUILDERS.items()
@@ -116,7 +117,7 @@ def derive_dimensions(stg: DataFrame) -> Dimensions:
 def derive_warehouse(raw: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> Warehouse:
     """The warehouse of a raw export without publishing it.
 
-    Dimensions are stored in the shared checkpoint folder; the fact stays a
+    Dimensions are stored in the shared folder; the fact stays a
     lazy plan, a map-only pass over the export with broadcast key lookups, so
     a report over it reads the export once more and shuffles only its own
     partial aggregates.
