@@ -112,6 +112,11 @@ def flag_procedure(code: Column) -> Column:
     return code.isNotNull() & ~code.isin(NO_PROCEDURE_CODES)
 
 
+def flag_complete_data(charges: Column, costs: Column) -> Column:
+    """Charges and costs are both present."""
+    return charges.isNotNull() & costs.isNotNull()
+
+
 def cost_per_day(cost: Column, stay: Column) -> Column:
     """Cost ÷ stay, rounded half away from zero to 2 places; NULL unless stay > 0."""
     return F.when(stay > 0, F.round(cost / stay, 2))

@@ -79,6 +79,15 @@ def with_group_total(df: DataFrame, keys: Sequence[str], col: str, alias: str) -
     return df.withColumn(alias, F.sum(col).over(Window.partitionBy(*keys)))
 
 
+def band_by_thresholds(value: Column, low: Column, high: Column) -> Column:
+    """'High Cost' at or above ``high``, else 'Low Cost' at or below ``low``, else 'Mid Cost'."""
+    return (
+        F.when(value >= high, F.lit("High Cost"))
+        .when(value <= low, F.lit("Low Cost"))
+        .otherwise(F.lit("Mid Cost"))
+    )
+
+
 def dense_rank_within(keys: Sequence[str], order: Column) -> Column:
     return F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)).cast(T.LongType())
 

@@ -69,7 +69,7 @@ def _measures(rows: DataFrame) -> list:
         F.col(COSTS).cast(MONEY).alias("total_costs"),
         C.cost_per_day(F.col(COSTS), stay).cast(MONEY).alias("cost_per_day"),
         C.flag_procedure(F.col("ccsr_procedure_code")).alias("has_procedure"),
-        F.lit(True).alias("has_complete_data"),
+        C.flag_complete_data(F.col(CHARGES), F.col(COSTS)).alias("has_complete_data"),
     ]
 
 

@@ -19,6 +19,7 @@ from ..functions.exact import percent, ratio, ratio_of_integers
 from ..operators.measures import (
     MONEY_SCALE,
     asc_last,
+    band_by_thresholds,
     count_rows,
     count_when,
     dense_rank_within,
@@ -147,11 +148,7 @@ def regional_cost_quartiles(wh: Warehouse, min_cases: int = 100, low: float = 0.
 def regional_cost_bands(wh: Warehouse, min_cases: int = 100, low: float = 0.25, high: float = 0.75) -> DataFrame:
     """Report 1.2: each sizeable facility banded against its region's quartiles of mean cost."""
     banded = _with_quartiles(_facility_mean_costs(wh, min_cases), low, high)
-    position = (
-        F.when(F.col("m") >= F.col("p_high"), F.lit("High Cost"))
-        .when(F.col("m") <= F.col("p_low"), F.lit("Low Cost"))
-        .otherwise(F.lit("Mid Cost"))
-    )
+    position = band_by_thresholds(F.col("m"), F.col("p_low"), F.col("p_high"))
     return banded.select(
         "region",
         "facility_name",
