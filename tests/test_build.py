@@ -144,3 +144,29 @@ def test_fact_layout_round_trip(spark, scratch):
     assert any(d.startswith("discharge_year=") for d in os.listdir(path))
     plan = back.where(F.col("discharge_year") == 2019).select("encounter_id")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(discharge_year" in plan
+
+
+def test_load_audit_lists_unreadable_text(spark):
+    from wardhouse.plans.staging import staging_load_audit
+
+    # Made-up broken export text for the test.
+    raw = raw_frame(spark, [
+        {},
+        {"total_costs": "12,34a.00"},
+        {"total_costs": "12,34a.00", "length_of_stay": "three"},
+        {"total_charges": "$", "discharge_year": "20x1"},
+        {"length_of_stay": "120 +", "total_charges": ""},
+        {"length_of_stay": None, "total_costs": None},
+    ])
+    got = sorted(tuple(r) for r in staging_load_audit(raw).collect())
+    assert got == [
+        ("discharge_year", "20x1", 1),
+        ("length_of_stay", "three", 1),
+        ("total_costs", "12,34a.00", 2),
+    ]
+
+
+def test_load_audit_is_empty_on_clean_exports(spark, data_dir):
+    from wardhouse import jobs
+
+    assert jobs.staging_load_audit(spark, os.path.join(data_dir, "sf0.01")).count() == 0

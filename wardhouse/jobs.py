@@ -24,6 +24,7 @@ from .plans.fact import fact_with_keys
 from .plans.fact import staging_rejects as rejects_of
 from .plans.staging import clean_staging, prepare_staging
 from .plans.staging import staging_business_keys as keys_of
+from .plans.staging import staging_load_audit as audit_of
 from .plans.warehouse import (
     Warehouse,
     build_warehouse,
@@ -118,6 +119,11 @@ def dim_admission_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_admission")
 
 
+def staging_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw export text that would fail the build, counted by column and text."""
+    return audit_of(discharges(spark, tables_dir))
+
+
 def fact_encounter_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows of the raw export with their business keys, typed measures and flags."""
     stg = staged(discharges(spark, tables_dir))

@@ -109,3 +109,32 @@ def money_present(stg: DataFrame):
     """
     missing = F.col(CHARGES).isNull().cast("int") + F.col(COSTS).isNull().cast("int")
     return missing == 0
+
+
+def staging_load_audit(raw: DataFrame) -> DataFrame:
+    """Export text that the build cannot read, counted by column and text.
+
+    Money text that is not a number after removing '$' and ',' fails the
+    build wherever it occurs; stay text (after removing '+') and year text
+    that are not integers fail it on rows that reach the fact.  Listing them
+    first lets a bad export be fixed at its source.  One pass over the
+    export: each row yields its four texts, unreadable ones are kept and
+    counted with a map-side partial aggregate, so the result holds one row
+    per distinct bad text.  Columns: ``column_name``, ``bad_text``, ``rows``.
+    """
+    money = lambda c: F.nullif(F.translate(F.col(c), "$,", ""), F.lit(""))
+    readable = {
+        "total_charges": money("total_charges").try_cast(C.STAGING_MONEY).isNotNull()
+        | money("total_charges").isNull(),
+        "total_costs": money("total_costs").try_cast(C.STAGING_MONEY).isNotNull()
+        | money("total_costs").isNull(),
+        "length_of_stay": F.trim(C.clean_length_of_stay(F.col("length_of_stay"))).try_cast("int").isNotNull(),
+        "discharge_year": F.trim(F.col("discharge_year")).try_cast("int").isNotNull(),
+    }
+    texts = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad_text"), ok.alias("ok"))
+        for c, ok in readable.items()
+    ])
+    cells = raw.select(F.explode(texts).alias("t")).select("t.*")
+    bad = cells.where(F.col("bad_text").isNotNull() & ~F.col("ok"))
+    return bad.groupBy("column_name", "bad_text").agg(F.count(F.lit(1)).alias("rows"))
