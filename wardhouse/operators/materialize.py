@@ -17,9 +17,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a table that joins are allowed to broadcast.  The
-# dimensions stay in the thousands; anything beyond this joins by shuffle.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count of a derived table that joins broadcast on purpose: about
+# 100 MB at a few hundred bytes per dimension row.  The dimensions stay in
+# the thousands; beyond this the planner chooses by the stored file size
+# (its own broadcast threshold) or falls back to a shuffle join.
+DEFAULT_BROADCAST_MAX_ROWS = 500_000
 
 
 def shared_dir(spark: SparkSession) -> str:

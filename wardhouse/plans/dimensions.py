@@ -169,18 +169,29 @@ def build_dimensions(stg: DataFrame) -> Dimensions:
     )
 
 
-def key_profile(dim: DataFrame, key: str) -> tuple[int, list]:
-    """Row count and up to five repeated keys of a dimension, from one small aggregate."""
-    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    repeated = F.collect_list(F.when(F.col("count") > 1, F.struct(key, "count")))
-    row = per_key.agg(F.sum("count").alias("rows"), F.slice(repeated, 1, 5).alias("repeated")).first()
-    return int(row["rows"] or 0), list(row["repeated"] or [])
-
+def key_profile(dim: DataFrame, key: str) -> tuple[int, int, list]:
+    """Row count, number of repeated keys and at most two examples, from one small aggregate.
 
-def _fail_on_repeats(name: str, key: str, repeated: list) -> None:
+    Only counts and the least and greatest repeated key travel to the
+    driver, however many keys repeat.
+    """
+    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    repeated = F.col("count") > 1
+    example = F.when(repeated, F.struct(key, "count"))
+    row = per_key.agg(
+        F.sum("count").alias("rows"),
+        F.count(F.when(repeated, F.lit(1))).alias("repeated"),
+        F.min(example).alias("first"),
+        F.max(example).alias("last"),
+    ).first()
+    examples = [e for e in {row["first"], row["last"]} if e is not None]
+    return int(row["rows"] or 0), int(row["repeated"]), examples
+
+
+def _fail_on_repeats(name: str, key: str, repeated: int, examples: list) -> None:
     if repeated:
-        shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in repeated)
-        raise DuplicateBusinessKeyError(f"{name} holds repeated {key} values: {shown}")
+        shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in examples)
+        raise DuplicateBusinessKeyError(f"{name} holds {repeated} repeated {key} values, e.g. {shown}")
 
 
 def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
@@ -194,14 +205,14 @@ def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
     profiles = run_concurrently({
         name: (lambda d=dim, k=DIMENSION_KEYS[name]: key_profile(d, k)) for name, dim in dims.by_name().items()
     })
-    for name, (_, repeated) in profiles.items():
-        _fail_on_repeats(name, DIMENSION_KEYS[name], repeated)
-    return {name: rows for name, (rows, _) in profiles.items()}
+    for name, (_, repeated, examples) in profiles.items():
+        _fail_on_repeats(name, DIMENSION_KEYS[name], repeated, examples)
+    return {name: rows for name, (rows, _, _) in profiles.items()}
 
 
 def checked_dimension(stg: DataFrame, name: str) -> DataFrame:
     """One dimension, stored in the shared folder and checked for repeated business keys."""
     builder, key = DIMENSION_BUILDERS[name]
     dim = materialize(builder(stg))
-    _fail_on_repeats(name, key, key_profile(dim, key)[1])
+    _fail_on_repeats(name, key, *key_profile(dim, key)[1:])
     return dim
