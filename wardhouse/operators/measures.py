@@ -109,6 +109,16 @@ def desc_first(c: str | Column) -> Column:
     return c.desc_nulls_first()
 
 
+def sort_small(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Orders an aggregated result in one task.
+
+    Report rows are one per group, bounded by dimension cardinality, so one
+    task sorts them; a global ``orderBy`` would add a sampling pass and a
+    range shuffle for a handful of rows.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of a sort (a distributed top-k, never a full sort)."""
     return df.orderBy(*order).limit(k)

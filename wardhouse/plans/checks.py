@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.measures import asc_last, count_rows, count_when, money_mean, sum_count, to_double, top_k
+from ..operators.measures import (
+    asc_last,
+    count_rows,
+    count_when,
+    money_mean,
+    sort_small,
+    sum_count,
+    to_double,
+    top_k,
+)
 from .dimensions import DIMENSION_IDS, DIMENSION_KEYS
 from .warehouse import Warehouse
 
@@ -50,7 +59,7 @@ def check_duplicate_keys(wh: Warehouse) -> DataFrame:
         for name, key in DIMENSION_KEYS.items()
     ])
     counted = keys.groupBy("table_name", "hospital_key").agg(count_rows().alias("count"))
-    return counted.where(F.col("count") > 1).orderBy("table_name", asc_last("hospital_key"))
+    return counted.where(F.col("count") > 1).transform(sort_small, "table_name", asc_last("hospital_key"))
 
 
 def check_distinct_encounters(fact: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from ..operators.measures import (
     money_mean,
     exact_mean,
     rank_over_all,
+    sort_small,
     sum_count,
     to_double,
     top_k,
@@ -99,7 +100,7 @@ def regional_market_leaders(wh: Warehouse, min_cases: int = 100, top: int = 5) -
             to_double(exact_mean("los", 1)).alias("avg_los"),
             F.col("rank").alias("regional_volume_rank"),
         )
-        .orderBy(asc_last("region"), "regional_volume_rank", asc_last("facility_name"))
+        .transform(sort_small, asc_last("region"), "regional_volume_rank", asc_last("facility_name"))
     )
 
 
@@ -141,7 +142,7 @@ def regional_cost_quartiles(wh: Warehouse, min_cases: int = 100, low: float = 0.
             F.col("p_high").alias("p75_cost"),
         )
         .distinct()
-        .orderBy(asc_last("region"))
+        .transform(sort_small, asc_last("region"))
     )
 
 
@@ -156,7 +157,7 @@ def regional_cost_bands(wh: Warehouse, min_cases: int = 100, low: float = 0.25,
         to_double(money_mean("cost")).alias("avg_cost"),
         position.alias("cost_position"),
         "m",
-    ).orderBy(asc_last("region"), asc_last("m"), asc_last("facility_name")).drop("m")
+    ).transform(sort_small, asc_last("region"), asc_last("m"), asc_last("facility_name")).drop("m")
 
 
 def regional_market_share(wh: Warehouse, min_cases: int = 100, top: int = 10) -> DataFrame:
@@ -176,7 +177,7 @@ def regional_market_share(wh: Warehouse, min_cases: int = 100, top: int = 10) ->
             to_double(percent(F.col("n"), F.col("region_n"), 2)).alias("market_share_pct"),
             F.col("rank").alias("regional_rank"),
         )
-        .orderBy(asc_last("region"), "regional_rank", asc_last("facility_name"))
+        .transform(sort_small, asc_last("region"), "regional_rank", asc_last("facility_name"))
     )
 
 
@@ -231,7 +232,7 @@ def severity_benchmark(wh: Warehouse) -> DataFrame:
         to_double(exact_mean("daily", 2, DAILY_PLACES)).alias("avg_daily_intensity"),
         to_double(percent(F.col("procedures"), F.col("n"), 1)).alias("procedure_rate_pct"),
         label_order.alias("_order"),
-    ).orderBy("_order", asc_last("severity_label")).drop("_order")
+    ).transform(sort_small, "_order", asc_last("severity_label")).drop("_order")
 
 
 def diagnosis_financial_ranking(wh: Warehouse, limit: int = 20) -> DataFrame:
@@ -316,7 +317,7 @@ def payer_concentration(wh: Warehouse) -> DataFrame:
         to_double(money_mean("cost")).alias("avg_unit_cost"),
         millions(F.col("cost__sum")).alias("_spend"),
     )
-    return out.orderBy(desc_first("_spend"), asc_last("payer_category")).select(
+    return out.transform(sort_small, desc_first("_spend"), asc_last("payer_category")).select(
         "payer_category",
         "total_encounters",
         "market_share_pct",
@@ -356,7 +357,7 @@ def payer_cost_variance(wh: Warehouse) -> DataFrame:
         to_double(ratio(bs, bc, 2, MONEY_SCALE)).alias("benchmark"),
         gap.alias("_gap"),
     )
-    return out.orderBy(desc_first("_gap"), asc_last("payer_category")).select(
+    return out.transform(sort_small, desc_first("_gap"), asc_last("payer_category")).select(
         "payer_category", "avg_cost", "benchmark", to_double(F.col("_gap")).alias("pct_variance")
     )
 
@@ -414,7 +415,7 @@ def demographic_outcomes(wh: Warehouse) -> DataFrame:
         to_double(exact_mean("los", 1)).alias("avg_los"),
         to_double(percent(F.col("deaths"), F.col("n"), 2)).alias("mortality_rate_pct"),
         to_double(percent(F.col("home"), F.col("n"), 2)).alias("home_discharge_pct"),
-    ).orderBy(asc_last("age_group"), asc_last("gender"))
+    ).transform(sort_small, asc_last("age_group"), asc_last("gender"))
 
 
 def severity_adjusted_equity(wh: Warehouse, min_cases: int = 100) -> DataFrame:
@@ -446,7 +447,7 @@ def severity_adjusted_equity(wh: Warehouse, min_cases: int = 100) -> DataFrame:
         to_double(ratio(bs, bc, 2)).alias("benchmark_los"),
         gap.alias("_gap"),
     )
-    return out.orderBy(asc_last("severity_label"), desc_first("_gap"), asc_last("race")).select(
+    return out.transform(sort_small, asc_last("severity_label"), desc_first("_gap"), asc_last("race")).select(
         "race",
         "severity_label",
         "total_cases",
@@ -472,7 +473,7 @@ def admission_source_outcomes(wh: Warehouse) -> DataFrame:
         to_double(money_mean("cost")).alias("avg_cost"),
         percent(F.col("home"), F.col("n"), 1).alias("_home"),
     )
-    return out.orderBy(desc_first("_home"), asc_last("type_of_admission")).select(
+    return out.transform(sort_small, desc_first("_home"), asc_last("type_of_admission")).select(
         "type_of_admission",
         "total_cases",
         "pct_of_admissions",
