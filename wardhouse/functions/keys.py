@@ -3,8 +3,11 @@
 A key is the lowercase hex MD5 of the row's *raw* export values joined with no
 separator, a NULL part adding nothing (so all-NULL parts hash the empty
 string).  The payment key is the MD5 of the payer text alone and stays NULL
-when the payer is NULL.  Keys are computed once per staging row and shared by
-the dimension builds and the fact's key lookups.
+when the payer is NULL.
+
+Two keys are equal exactly when the joined texts they hash are equal, so the
+fact looks rows up by that *key text* and MD5 runs only on the distinct rows
+of each dimension, never once per fact row.
 """
 
 from __future__ import annotations
@@ -20,10 +23,18 @@ PAYMENT_KEY_PART = "payment_typology_1"
 
 KEY_COLUMNS = ["hospital_key", "patient_key", "clinical_key", "payment_key", "admission_key"]
 
+# Column holding a dimension row's key text, used for the fact's lookups.
+KEY_TEXT = "key_text"
+
 
 def md5_of_parts(*parts: Column) -> Column:
     """MD5 of the parts joined with no separator, NULL parts skipped."""
-    return F.md5(F.concat_ws("", *parts))
+    return F.md5(joined(*parts))
+
+
+def joined(*parts: Column) -> Column:
+    """The parts joined with no separator, NULL parts skipped: the text a key hashes."""
+    return F.concat_ws("", *parts)
 
 
 def flag_text(flag: Column) -> Column:
@@ -49,3 +60,23 @@ def payment_key() -> Column:
 
 def admission_key(is_emergency: Column) -> Column:
     return md5_of_parts(F.col("type_of_admission"), F.col("patient_disposition"), flag_text(is_emergency))
+
+
+def hospital_key_text() -> Column:
+    return joined(*[F.col(c) for c in HOSPITAL_KEY_PARTS])
+
+
+def patient_key_text() -> Column:
+    return joined(*[F.col(c) for c in PATIENT_KEY_PARTS])
+
+
+def clinical_key_text() -> Column:
+    return joined(*[F.col(c) for c in CLINICAL_KEY_PARTS])
+
+
+def payment_key_text() -> Column:
+    return F.col(PAYMENT_KEY_PART)
+
+
+def admission_key_text(is_emergency: Column) -> Column:
+    return joined(F.col("type_of_admission"), F.col("patient_disposition"), flag_text(is_emergency))

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, shared_dir, spread
+from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, run_concurrently, shared_dir, spread
 from .plans import checks, reports
 from .plans import dimensions as dims
 from .plans.fact import fact_with_keys
@@ -72,13 +72,17 @@ def build_from(raw: DataFrame, root: str | None = None, inspect: bool = True) ->
 
 
 def _log_inspection(raw: DataFrame, wh: Warehouse) -> None:
-    """After a build: staging and fact row counts, repeated keys and the top five combinations."""
-    for title, df in [
-        ("row counts", checks.check_row_counts(raw, wh.fact)),
-        ("repeated keys", checks.check_duplicate_keys(wh).limit(20)),
-        ("top combinations", checks.check_top_combinations(wh)),
-    ]:
-        log.info("%s: %s", title, [r.asDict() for r in df.collect()])
+    """After a build: staging and fact row counts, repeated keys and the top five combinations.
+
+    The three small jobs run concurrently; each result is a handful of rows.
+    """
+    results = run_concurrently({
+        "row counts": lambda: checks.check_row_counts(raw, wh.fact).collect(),
+        "repeated keys": lambda: checks.check_duplicate_keys(wh).limit(20).collect(),
+        "top combinations": lambda: checks.check_top_combinations(wh).collect(),
+    })
+    for title, rows in results.items():
+        log.info("%s: %s", title, [r.asDict() for r in rows])
 
 
 def warehouse_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

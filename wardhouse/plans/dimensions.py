@@ -5,6 +5,9 @@ a partial (map-side) hash aggregate followed by a small shuffle of distinct
 values, so a facility holding a third of all rows costs no more than any other.
 Surrogate ids come from ``monotonically_increasing_id``: unique, without a
 global sort or a single-task window, and fixed once the dimension is stored.
+
+Each builder also returns the ``key_text`` its business key hashes, which the
+fact uses for its lookups; ``dimension_table`` gives the table without it.
 """
 
 from __future__ import annotations
@@ -47,6 +50,7 @@ def dim_hospital(stg: DataFrame) -> DataFrame:
         C.fill_unknown(F.col("hospital_county")).alias("hospital_county"),
         C.fill_unknown(F.col("hospital_service_area")).alias("hospital_service_area"),
         K.hospital_key().alias("hospital_key"),
+        K.hospital_key_text().alias(K.KEY_TEXT),
     )
     return _with_id(rows.distinct(), "hospital_id")
 
@@ -60,6 +64,7 @@ def dim_patient(stg: DataFrame) -> DataFrame:
         "race",
         "ethnicity",
         K.patient_key().alias("patient_key"),
+        K.patient_key_text().alias(K.KEY_TEXT),
     )
     return _with_id(rows.distinct(), "patient_id")
 
@@ -87,6 +92,7 @@ def dim_clinical(stg: DataFrame) -> DataFrame:
         "apr_drg_description",
         C.classify_severity(F.col("apr_severity_of_illness_code")).alias("severity_label"),
         K.clinical_key().alias("clinical_key"),
+        K.clinical_key_text().alias(K.KEY_TEXT),
     )
     return _with_id(rows, "clinical_id")
 
@@ -98,6 +104,7 @@ def dim_payment(stg: DataFrame) -> DataFrame:
         F.col("payment_typology_1").alias("payment_typology"),
         C.classify_payer(F.col("payment_typology_1")).alias("payer_category"),
         K.payment_key().alias("payment_key"),
+        K.payment_key_text().alias(K.KEY_TEXT),
     )
     return _with_id(rows, "payment_id")
 
@@ -115,10 +122,16 @@ def dim_admission(stg: DataFrame) -> DataFrame:
         "patient_disposition",
         emergency.alias("is_emergency"),
         K.admission_key(emergency).alias("admission_key"),
+        K.admission_key_text(emergency).alias(K.KEY_TEXT),
     )
     return _with_id(rows.distinct(), "admission_id")
 
 
+def dimension_table(dim: DataFrame) -> DataFrame:
+    """A built dimension without its lookup text: the columns of the stored table."""
+    return dim.drop(K.KEY_TEXT)
+
+
 # Dimension table -> (builder, business key column).
 DIMENSION_BUILDERS = {
     "dim_hospital": (dim_hospital, "hospital_key"),
@@ -213,6 +226,6 @@ def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
 def checked_dimension(stg: DataFrame, name: str) -> DataFrame:
     """One dimension, stored in the shared folder and checked for repeated business keys."""
     builder, key = DIMENSION_BUILDERS[name]
-    dim = materialize(builder(stg))
+    dim = materialize(dimension_table(builder(stg)))
     _fail_on_repeats(name, key, *key_profile(dim, key)[1:])
     return dim

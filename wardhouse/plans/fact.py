@@ -4,7 +4,9 @@ A staging row survives when its hospital, patient, clinical and admission keys
 each match a dimension row and both money values are present; a missing payer
 only leaves ``payment_id`` NULL.  Dimensions are small, so each key lookup is a
 broadcast hash join and the fact side is never shuffled: the build is one
-map-only pass over staging, however skewed the facilities are.
+map-only pass over staging, however skewed the facilities are.  Lookups match
+the text each key hashes (equal texts, equal keys), so no row is MD5-hashed
+unless its keys are part of the output.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
+from ..functions.keys import KEY_TEXT
 from ..operators.materialize import broadcast_if_small
 from ..sources.schema import MONEY
 from .dimensions import Dimensions
-from .staging import CHARGES, COSTS, STAY_TEXT, money_present, raw_columns, with_business_keys
+from .staging import CHARGES, COSTS, STAY_TEXT, business_keys_of_texts, money_present, raw_columns, with_key_texts
 
 # Dimension lookups of the fact: (dimension attribute, key column, id column, join type).
 LOOKUPS = [
@@ -49,14 +52,18 @@ def _lookup_side(dims: Dimensions, attr: str, cols: list, broadcast_max_rows: in
 
 
 def resolve_keys(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int | None = None) -> DataFrame:
-    """Prepared staging rows that survive the key lookups, with their dimension ids.
+    """Prepared staging rows that survive the key lookups, with their key texts and dimension ids.
 
-    With ``broadcast_max_rows``, each (stored) dimension is counted and
-    broadcast when within the bound; otherwise the planner picks the join.
+    ``dims`` must carry each row's ``key_text`` (as built, before
+    ``dimension_table``).  With ``broadcast_max_rows``, each stored dimension
+    is broadcast when its row count is within the bound; otherwise the
+    planner picks the join.
     """
-    rows = with_business_keys(stg.where(money_present(stg)))
+    rows = with_key_texts(stg.where(money_present(stg)))
     for attr, key, id_col, how in LOOKUPS:
-        rows = rows.join(_lookup_side(dims, attr, [key, id_col], broadcast_max_rows), on=key, how=how)
+        text = f"{key}_text"
+        side = _lookup_side(dims, attr, [F.col(KEY_TEXT).alias(text), id_col], broadcast_max_rows)
+        rows = rows.join(side, on=text, how=how)
     return rows
 
 
@@ -76,7 +83,7 @@ def _measures(rows: DataFrame) -> list:
 def fact_with_keys(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int | None = None) -> DataFrame:
     """Fact rows carrying business keys instead of ids (for audits and comparisons)."""
     rows = resolve_keys(stg, dims, broadcast_max_rows)
-    return rows.select("hospital_key", "patient_key", "clinical_key", "payment_key", "admission_key", *_measures(rows))
+    return rows.select(*business_keys_of_texts(), *_measures(rows))
 
 
 def fact_table(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int | None = None) -> DataFrame:
@@ -101,14 +108,15 @@ def staging_rejects(stg: DataFrame, dims: Dimensions, broadcast_max_rows: int |
     broadcast left join against the dimension's key set, so this is one
     map-only pass over staging.
     """
-    rows = with_business_keys(stg)
+    rows = with_key_texts(stg)
     matched = []
     for attr, key, _, how in LOOKUPS:
         if how != "inner":
             continue
         flag = f"_{key}_found"
-        keys = _lookup_side(dims, attr, [key, F.lit(True).alias(flag)], broadcast_max_rows)
-        rows = rows.join(keys, on=key, how="left")
+        text = f"{key}_text"
+        keys = _lookup_side(dims, attr, [F.col(KEY_TEXT).alias(text), F.lit(True).alias(flag)], broadcast_max_rows)
+        rows = rows.join(keys, on=text, how="left")
         matched.append(F.coalesce(F.col(flag), F.lit(False)))
     survives = money_present(rows)
     for m in matched:

@@ -38,23 +38,32 @@ def prepare_staging(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_business_keys(stg: DataFrame) -> DataFrame:
-    """Adds the five business keys, computed from the raw columns of prepared staging.
+# Staging columns holding each business key's text, in key order.
+KEY_TEXT_COLUMNS = [f"{k}_text" for k in K.KEY_COLUMNS]
 
-    Keys are computed where they are used (the fact's key lookups) rather
-    than stored with staging: storing five hex digests per row would cost
-    more to write and read back than hashing again.
-    """
+
+def with_key_texts(stg: DataFrame) -> DataFrame:
+    """Adds the text each business key hashes, computed from the raw columns of prepared staging."""
     return stg.select(
         "*",
-        K.hospital_key().alias("hospital_key"),
-        K.patient_key().alias("patient_key"),
-        K.clinical_key().alias("clinical_key"),
-        K.payment_key().alias("payment_key"),
-        K.admission_key(F.col(IS_EMERGENCY)).alias("admission_key"),
+        K.hospital_key_text().alias("hospital_key_text"),
+        K.patient_key_text().alias("patient_key_text"),
+        K.clinical_key_text().alias("clinical_key_text"),
+        K.payment_key_text().alias("payment_key_text"),
+        K.admission_key_text(F.col(IS_EMERGENCY)).alias("admission_key_text"),
     )
 
 
+def business_keys_of_texts() -> list:
+    """The five business keys, as MD5 digests of the ``*_key_text`` columns."""
+    return [F.md5(F.col(t)).alias(k) for k, t in zip(K.KEY_COLUMNS, KEY_TEXT_COLUMNS)]
+
+
+def with_business_keys(stg: DataFrame) -> DataFrame:
+    """Adds the five business keys, computed from the raw columns of prepared staging."""
+    return with_key_texts(stg).select("*", *business_keys_of_texts()).drop(*KEY_TEXT_COLUMNS)
+
+
 # Raw columns that the dimension builds and the fact read from staging.
 DOWNSTREAM_RAW_COLUMNS = [
     *K.HOSPITAL_KEY_PARTS,

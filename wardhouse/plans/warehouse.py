@@ -30,7 +30,7 @@ from ..sources.tables import (
     write_fact_layout,
     write_replace,
 )
-from .dimensions import DIMENSION_BUILDERS, Dimensions, assert_unique_keys
+from .dimensions import DIMENSION_BUILDERS, Dimensions, assert_unique_keys, dimension_table
 from .fact import fact_table
 from .staging import narrow_staging, prepare_staging
 
@@ -39,6 +39,7 @@ log = logging.getLogger(__name__)
 RUNS = "runs"
 COMMIT_MARKER = "_committed"
 STAGING = "staging"
+LOOKUPS = "lookups"
 
 
 @dataclass(frozen=True)
@@ -125,7 +126,8 @@ def derive_warehouse(raw: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST
     stg = staged(raw)
     dims = derive_dimensions(stg)
     fact = fact_table(stg, dims, broadcast_max_rows)
-    return Warehouse(dims.hospital, dims.patient, dims.clinical, dims.payment, dims.admission, fact)
+    tables = [dimension_table(d) for d in (dims.hospital, dims.patient, dims.clinical, dims.payment, dims.admission)]
+    return Warehouse(*tables, fact)
 
 
 def new_run_id() -> str:
@@ -151,10 +153,12 @@ def build_warehouse(
     1. staging: the export columns that tables use, with cleaned money,
        stays and flags, written once (every money value is cast here, so
        malformed text fails the build before any table exists);
-    2. the five dimensions, written and read back, then checked for repeated
-       business keys (a repeat fails the build before the fact is written);
-    3. the fact: one map-only pass over staging that hashes each row's keys
-       and looks them up in the broadcast dimensions, written clustered for
+    2. the five dimensions (as concurrent jobs), each written once with its
+       key texts as a lookup and once as the table, then checked for
+       repeated business keys (a repeat fails the build before the fact is
+       written);
+    3. the fact: one map-only pass over staging that joins each row's key
+       texts to the broadcast lookups (no per-row MD5), written clustered for
        lookups by year, hospital, clinical id and cost;
     4. the commit marker, which publishes the run.
 
@@ -172,18 +176,23 @@ def build_warehouse(
         return None
 
     paths = {name: os.path.join(folder, name) for name in DIMENSION_BUILDERS}
+    lookup_paths = {name: os.path.join(folder, LOOKUPS, name) for name in DIMENSION_BUILDERS}
+
+    def write_dimension(name: str) -> None:
+        # Built once with its key text (which fixes the ids), then the table without it.
+        write_replace(DIMENSION_BUILDERS[name][0](stg), lookup_paths[name])
+        write_replace(dimension_table(spark.read.parquet(lookup_paths[name])), paths[name])
+
     if stop_after in paths:
         # An interrupted build: some dimensions rewritten, the rest not.
-        for name, (builder, _) in DIMENSION_BUILDERS.items():
-            write_replace(builder(stg), paths[name])
+        for name in DIMENSION_BUILDERS:
+            write_dimension(name)
             if name == stop_after:
                 return None
-    run_concurrently({
-        name: (lambda b=builder, p=paths[name]: write_replace(b(stg), p))
-        for name, (builder, _) in DIMENSION_BUILDERS.items()
-    })
+    run_concurrently({name: (lambda n=name: write_dimension(n)) for name in DIMENSION_BUILDERS})
     tables = {name: read_table(spark, paths[name], name) for name in DIMENSION_BUILDERS}
-    dims = Dimensions(**{n.removeprefix("dim_"): df for n, df in tables.items()})
+    lookups = {name: spark.read.parquet(lookup_paths[name]) for name in DIMENSION_BUILDERS}
+    dims = Dimensions(**{n.removeprefix("dim_"): df for n, df in lookups.items()})
     dims = replace(dims, row_counts=assert_unique_keys(dims))
 
     fact_path = os.path.join(folder, FACT)
