@@ -30,3 +30,27 @@ def test_fact_build_does_not_shuffle_the_fact(spark, data_dir):
     plan = plan_of(df)
     assert plan.count("BroadcastHashJoin") == 5
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_fact_rows_are_never_md5_hashed(spark, data_dir):
+    from wardhouse.plans.fact import fact_table
+    from wardhouse.plans.warehouse import derive_dimensions, staged
+
+    stg = staged(jobs.discharges(spark, os.path.join(data_dir, "sf0.001")))
+    plan = plan_of(fact_table(stg, derive_dimensions(stg), 500_000))
+    assert "md5(" not in plan
+    assert plan.count("BroadcastHashJoin") == 5
+
+
+def test_no_python_or_cartesian_work_in_any_job(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    names = [
+        "staging_clean", "staging_business_keys", "staging_load_audit", "check_row_counts",
+        "check_null_foreign_keys", "check_duplicate_keys", "check_distinct_encounters", "check_measure_stats",
+        "check_top_combinations", "check_constraints", "warehouse_validation", "analysis_reports",
+        "regional_cost_quartiles",
+    ]
+    for name in names:
+        plan = plan_of(getattr(jobs, name)(spark, tables))
+        for bad in ("EvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
