@@ -128,20 +128,20 @@ def test_build_publish_and_rerun(spark, scratch):
 
 
 def test_fact_layout_round_trip(spark, scratch):
-    from wardhouse.sources.tables import read_fact_layout, write_fact_layout
+    from wardhouse.plans.warehouse import publish_fact, scan_published_fact
 
     raw = raw_frame(spark, [{}, {"discharge_year": "2019"}, {"discharge_year": "2019", "total_costs": "5.00"}])
     fact = derive_warehouse(raw).fact.withColumn(
         "discharge_year", F.when(F.col("total_costs") < 10, F.lit(None)).otherwise(F.col("discharge_year"))
     )
-    expected = sorted(tuple(r) for r in fact.collect())
-    path = os.path.join(scratch, "fact")
-    write_fact_layout(fact, path)
-    write_fact_layout(fact, path)  # a rewrite replaces, never appends
-    back = read_fact_layout(spark, path)
+    expected = sorted((tuple(r) for r in fact.collect()), key=repr)
+    publish_fact(fact, scratch)
+    publish_fact(fact, scratch)  # a rewrite replaces the earlier layout, never appends to it
+    back = scan_published_fact(spark, scratch)
     assert back.columns == fact.columns
-    assert sorted(tuple(r) for r in back.collect()) == expected
-    assert any(d.startswith("discharge_year=") for d in os.listdir(path))
+    assert sorted((tuple(r) for r in back.collect()), key=repr) == expected
+    run = os.path.join(scratch, RUNS, committed_run(spark, scratch), "fact_hospital_encounter")
+    assert any(d.startswith("discharge_year=") for d in os.listdir(run))
     plan = back.where(F.col("discharge_year") == 2019).select("encounter_id")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(discharge_year" in plan
 

@@ -30,11 +30,13 @@ from .plans.warehouse import (
     build_warehouse,
     derive_dimensions,
     derive_warehouse,
+    publish_fact,
     read_stored_warehouse,
+    scan_published_fact,
     staged,
     table_counts,
 )
-from .sources.tables import read_discharges, read_fact_layout, table_path, write_fact_layout
+from .sources.tables import read_discharges, table_path
 
 log = logging.getLogger(__name__)
 
@@ -140,11 +142,11 @@ def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects_of(stg, derive_dimensions(stg), broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
 
 
-def fact_layout_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Rewrites the stored fact clustered for lookups and returns the written table."""
-    path = path or os.path.join(new_output_folder(spark, "fact-layout"), "fact_hospital_encounter")
-    write_fact_layout(stored(spark, tables_dir).fact, path)
-    return read_fact_layout(spark, path)
+def fact_layout_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rewrites the stored fact clustered for lookups, publishes it under ``root`` and returns it."""
+    root = root or new_output_folder(spark, "fact-layout")
+    publish_fact(stored(spark, tables_dir).fact, root)
+    return scan_published_fact(spark, root)
 
 
 # ------------------------------------------------------------ raw export to report

@@ -28,7 +28,7 @@ from ..sources.tables import (
     read_table,
     table_path,
     write_fact_layout,
-    write_replace,
+    write_new,
 )
 from .dimensions import DIMENSION_BUILDERS, Dimensions, assert_unique_keys, dimension_table
 from .fact import fact_table
@@ -170,7 +170,7 @@ def build_warehouse(
     folder = run_folder(root, run_id)
 
     staging_path = os.path.join(folder, STAGING)
-    write_replace(narrow_staging(prepare_staging(spread(raw))), staging_path)
+    write_new(narrow_staging(prepare_staging(spread(raw))), staging_path)
     stg = spark.read.parquet(staging_path)
     if stop_after == STAGING:
         return None
@@ -180,8 +180,8 @@ def build_warehouse(
 
     def write_dimension(name: str) -> None:
         # Built once with its key text (which fixes the ids), then the table without it.
-        write_replace(DIMENSION_BUILDERS[name][0](stg), lookup_paths[name])
-        write_replace(dimension_table(spark.read.parquet(lookup_paths[name])), paths[name])
+        write_new(DIMENSION_BUILDERS[name][0](stg), lookup_paths[name])
+        write_new(dimension_table(spark.read.parquet(lookup_paths[name])), paths[name])
 
     if stop_after in paths:
         # An interrupted build: some dimensions rewritten, the rest not.
@@ -211,7 +211,7 @@ def _commit(spark: SparkSession, root: str, run_id: str) -> None:
         F.lit(run_id).alias("run_id"),
         F.current_timestamp().alias("committed_at"),
     )
-    marker.coalesce(1).write.mode("overwrite").json(os.path.join(run_folder(root, run_id), COMMIT_MARKER))
+    marker.coalesce(1).write.mode("errorifexists").json(os.path.join(run_folder(root, run_id), COMMIT_MARKER))
 
 
 def committed_run(spark: SparkSession, root: str) -> str:
@@ -237,6 +237,27 @@ def scan_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.from_names(tables)
 
 
+def publish_fact(fact: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
+    """Rewrites a fact in the lookup layout as a new published run of ``root`` and returns it.
+
+    The fact is written under a new run folder and published by its marker,
+    so readers of ``root`` switch from the earlier layout to this one at
+    once; nothing is appended to or deleted from earlier runs.  ``root``
+    holds fact layouts only (not a whole warehouse).
+    """
+    spark = fact.sparkSession
+    run_id = run_id or new_run_id()
+    path = os.path.join(run_folder(root, run_id), FACT)
+    write_fact_layout(fact, path)
+    _commit(spark, root, run_id)
+    return read_fact_layout(spark, path)
+
+
+def scan_published_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact of the newest published run of a fact-layout root."""
+    return read_fact_layout(spark, os.path.join(run_folder(root, committed_run(spark, root)), FACT))
+
+
 def read_stored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Reads a warehouse kept as flat Parquet files (``wh_hospital.parquet``, ...)."""
     return Warehouse.from_names({

@@ -41,9 +41,14 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_replace(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as Parquet, replacing whatever the path held."""
-    df.write.mode("overwrite").parquet(path)
+def write_new(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as Parquet to a path that must not exist yet.
+
+    Tables are replaced by publishing a new run (see ``plans.warehouse``),
+    never by deleting or overwriting files in place, so a failed write can
+    never leave a reader with half a table.
+    """
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_fact_layout(fact: DataFrame, path: str) -> None:
@@ -55,10 +60,11 @@ def write_fact_layout(fact: DataFrame, path: str) -> None:
     Each Parquet file then covers a narrow slice of the sort columns, so
     filters on year prune folders, and filters on hospital, clinical id or
     cost skip files, row groups and pages by their min/max statistics; the
-    id columns also get bloom filters.  The path is replaced, never appended.
+    id columns also get bloom filters.  The path must not exist yet; a
+    stored fact is replaced by publishing a new run (``plans.warehouse``).
     """
     clustered = fact.repartitionByRange(*FACT_LAYOUT_SORT).sortWithinPartitions(*FACT_LAYOUT_SORT)
-    writer = clustered.write.mode("overwrite").partitionBy(FACT_LAYOUT_PARTITION)
+    writer = clustered.write.mode("errorifexists").partitionBy(FACT_LAYOUT_PARTITION)
     for c in FACT_BLOOM_FILTER_COLUMNS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
