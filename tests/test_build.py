@@ -124,6 +124,10 @@ def test_build_publish_and_rerun(spark, scratch):
     for dim, col in [(again.hospital, "hospital_id"), (again.patient, "patient_id"), (again.clinical, "clinical_id")]:
         assert fact.join(dim, col, "left_anti").count() == 0
     assert fact.select("encounter_id").distinct().count() == 3
+    # The repeated raw row gives two fact rows but one distinct encounter.
+    from wardhouse.plans.checks import check_distinct_encounters
+
+    assert tuple(check_distinct_encounters(fact).first()) == (3, 2)
     assert len(os.listdir(os.path.join(scratch, RUNS))) == 3
 
 

@@ -94,15 +94,20 @@ def test_cost_bands(spark):
 
 
 def test_rounded_spend_ranks(spark):
+    # Spend 1,004,000 and 1,001,000 both round to 1.00 million and share rank 1; 900,000 ranks 3.
+    clinicals = CLINICALS + [(3, "103", "D3", "1", "dx", "DRG C", "Low-Moderate Severity", "c3")]
     facts = [
         fact_row(1, c=1, cost="1004000.00"),
         fact_row(2, c=2, cost="1001000.00"),
-        fact_row(3, c=2, cost="0.00", a=1),
+        fact_row(3, c=3, cost="900000.00"),
+        fact_row(4, c=3, cost="0.00"),
     ]
-    clinicals_extra = warehouse(spark, facts)
-    got = {(r.diagnosis): (r.total_spend_millions, r.financial_impact_rank) for r in
-           R.diagnosis_financial_ranking(clinicals_extra).collect()}
-    assert got == {"DRG A": (1.0, 1), "DRG B": (1.0, 1)}
+    wh = warehouse(spark, facts)
+    wh = Warehouse(wh.hospital, wh.patient, spark.createDataFrame(clinicals, DIM_CLINICAL_SCHEMA), wh.payment,
+                   wh.admission, wh.fact)
+    got = {r.diagnosis: (r.total_spend_millions, r.financial_impact_rank, r.volume_rank)
+           for r in R.diagnosis_financial_ranking(wh).collect()}
+    assert got == {"DRG A": (1.0, 1, 2), "DRG B": (1.0, 1, 2), "DRG C": (0.9, 3, 1)}
 
 
 def test_mean_of_ratios(spark):
