@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from wardhouse import jobs
 from wardhouse.plans import reports as R
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.tables import write_fact_layout
+from wardhouse.sources.tables import layout_partitions, write_fact_layout
 
 
 def rows_of(df):
@@ -35,6 +35,15 @@ def test_shares_sum_to_100_within_rounding(spark, data_dir):
     assert abs(sum(shares) - 100) <= 0.005 * len(shares)
 
 
+def test_layout_partitions_follow_the_rows():
+    from wardhouse.sources.tables import layout_partitions
+
+    assert layout_partitions(0) == 1
+    assert layout_partitions(10_000_000) == 1
+    assert layout_partitions(10_000_001) == 2
+    assert layout_partitions(10**12) == 100_000
+
+
 def test_fact_layout_splits_a_hot_hospital(spark, scratch):
     # Made-up fact rows: hospital 1 holds a third of all rows.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -56,7 +65,7 @@ def test_fact_layout_splits_a_hot_hospital(spark, scratch):
             F.lit(True).alias("has_complete_data"),
         )
         path = os.path.join(scratch, "fact")
-        write_fact_layout(fact, path)
+        write_fact_layout(fact, path, layout_partitions(n, rows_per_file=300))
         back = spark.read.parquet(path)
         files = back.where("hospital_id = 1").select(F.input_file_name()).distinct().count()
         assert files > 1

@@ -26,6 +26,7 @@ from ..sources.tables import (
     STORED_TABLE_FILES,
     read_fact_layout,
     read_table,
+    layout_partitions,
     table_path,
     write_fact_layout,
     write_new,
@@ -196,7 +197,9 @@ def build_warehouse(
     dims = replace(dims, row_counts=assert_unique_keys(dims))
 
     fact_path = os.path.join(folder, FACT)
-    write_fact_layout(fact_table(stg, dims, broadcast_max_rows), fact_path)
+    # The fact has at most as many rows as staging; Parquet footers give the count cheaply.
+    partitions = layout_partitions(stg.count())
+    write_fact_layout(fact_table(stg, dims, broadcast_max_rows), fact_path, partitions)
     tables[FACT] = read_fact_layout(spark, fact_path)
     if stop_after == FACT:
         return None
@@ -248,7 +251,7 @@ def publish_fact(fact: DataFrame, root: str, run_id: str | None = None) -> DataF
     spark = fact.sparkSession
     run_id = run_id or new_run_id()
     path = os.path.join(run_folder(root, run_id), FACT)
-    write_fact_layout(fact, path)
+    write_fact_layout(fact, path, layout_partitions(fact.count()))
     _commit(spark, root, run_id)
     return read_fact_layout(spark, path)
 

@@ -25,6 +25,20 @@ FACT_LAYOUT_PARTITION = "discharge_year"
 FACT_LAYOUT_SORT = ["discharge_year", "hospital_id", "clinical_id", "total_costs"]
 FACT_BLOOM_FILTER_COLUMNS = ["hospital_id", "clinical_id"]
 
+# Fact rows per written file of the layout: thirteen narrow columns make
+# roughly 200-400 MB of Parquet per ten million rows.
+LAYOUT_ROWS_PER_FILE = 10_000_000
+
+
+def layout_partitions(rows: int, rows_per_file: int = LAYOUT_ROWS_PER_FILE) -> int:
+    """Number of range partitions (and so files) for a fact of ``rows`` rows.
+
+    Range partitions cannot be split at run time, so their number must follow
+    the data: a fixed default would give each task hundreds of gigabytes at
+    full scale.
+    """
+    return max(1, -(-rows // rows_per_file))
+
 
 def table_path(folder: str, stem: str) -> str:
     return os.path.join(folder, f"{stem}.parquet")
@@ -51,7 +65,7 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_fact_layout(fact: DataFrame, path: str) -> None:
+def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None) -> None:
     """Writes the fact clustered for lookups by year, hospital, clinical id and cost.
 
     Rows are range-partitioned on the layout columns (so a hot hospital is
@@ -62,8 +76,15 @@ def write_fact_layout(fact: DataFrame, path: str) -> None:
     cost skip files, row groups and pages by their min/max statistics; the
     id columns also get bloom filters.  The path must not exist yet; a
     stored fact is replaced by publishing a new run (``plans.warehouse``).
+    ``partitions`` sets the number of range partitions (see
+    ``layout_partitions``); without it the session's shuffle partitions apply.
     """
-    clustered = fact.repartitionByRange(*FACT_LAYOUT_SORT).sortWithinPartitions(*FACT_LAYOUT_SORT)
+    ranged = (
+        fact.repartitionByRange(partitions, *FACT_LAYOUT_SORT)
+        if partitions
+        else fact.repartitionByRange(*FACT_LAYOUT_SORT)
+    )
+    clustered = ranged.sortWithinPartitions(*FACT_LAYOUT_SORT)
     writer = clustered.write.mode("errorifexists").partitionBy(FACT_LAYOUT_PARTITION)
     for c in FACT_BLOOM_FILTER_COLUMNS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
