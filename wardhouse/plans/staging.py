@@ -127,7 +127,7 @@ def staging_load_audit(raw: DataFrame) -> DataFrame:
     build wherever it occurs; stay text (after removing '+') and year text
     that are not integers fail it on rows that reach the fact.  Listing them
     first lets a bad export be fixed at its source.  One pass over the
-    export: each row yields its four texts, unreadable ones are kept and
+    export: rows with an unreadable text yield those texts, which are
     counted with a map-side partial aggregate, so the result holds one row
     per distinct bad text.  Columns: ``column_name``, ``bad_text``, ``rows``.
     """
@@ -140,10 +140,14 @@ def staging_load_audit(raw: DataFrame) -> DataFrame:
         "length_of_stay": F.trim(C.clean_length_of_stay(F.col("length_of_stay"))).try_cast("int").isNotNull(),
         "discharge_year": F.trim(F.col("discharge_year")).try_cast("int").isNotNull(),
     }
+    unreadable = {c: F.col(c).isNotNull() & ~ok for c, ok in readable.items()}
+    any_bad = F.lit(False)
+    for test in unreadable.values():
+        any_bad = any_bad | test
+    # Clean rows (nearly all) are dropped before anything is exploded.
     texts = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad_text"), ok.alias("ok"))
-        for c, ok in readable.items()
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad_text"), test.alias("bad"))
+        for c, test in unreadable.items()
     ])
-    cells = raw.select(F.explode(texts).alias("t")).select("t.*")
-    bad = cells.where(F.col("bad_text").isNotNull() & ~F.col("ok"))
-    return bad.groupBy("column_name", "bad_text").agg(F.count(F.lit(1)).alias("rows"))
+    cells = raw.where(any_bad).select(F.explode(texts).alias("t")).select("t.*").where("bad")
+    return cells.groupBy("column_name", "bad_text").agg(F.count(F.lit(1)).alias("rows"))
