@@ -31,7 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
     a local session without either gets a fresh private temporary folder; on a
     cluster a machine-local folder would be wrong, so that case raises.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext: only the setting counts.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -67,8 +74,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
 
 
 def is_narrow(df: DataFrame) -> bool:
-    """True when ``df`` has fewer partitions than the cluster has task slots (planning only, no job)."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when ``df`` has fewer partitions than the cluster has task slots (planning only, no job).
+
+    Sessions that cannot tell (Spark Connect) treat every input as wide.
+    """
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
