@@ -40,7 +40,6 @@ PAYER_RULES = [
     ("Government", ["Federal", "State", "Local", "VA", "Corrections"]),
 ]
 OTHER_PAYER = "Other"
-PAYER_CATEGORIES = ["Medicare", "Medicaid", "Private", "Self-Pay", "Government", "Other"]
 
 # Procedure codes that mean "no procedure" (exact, case-sensitive text).
 NO_PROCEDURE_CODES = ["", "nan", "NaN", "N/A"]

@@ -65,8 +65,3 @@ def mean(total: Column, count: Column, places: int, scale: int = 0) -> Column:
 def percent(hits: Column, rows: Column, places: int) -> Column:
     """100 × hits ÷ rows, exact, rounded once."""
     return ratio(hits * F.lit(100), rows, places)
-
-
-def money_scale_of(dtype: T.DataType) -> int:
-    """Decimal places of a money column's type (0 for integers)."""
-    return dtype.scale if isinstance(dtype, T.DecimalType) else 0

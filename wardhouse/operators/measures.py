@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.exact import mean, percent, ratio
+from ..functions.exact import mean, ratio
 
 MONEY_SCALE = 2
 
@@ -126,7 +126,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 def to_double(c: Column) -> Column:
     return c.cast(T.DoubleType())
-
-
-def rate(hits: str, rows: str, places: int) -> Column:
-    return percent(F.col(hits), F.col(rows), places)

@@ -171,17 +171,6 @@ class Dimensions:
         }
 
 
-def build_dimensions(stg: DataFrame) -> Dimensions:
-    """All five dimensions of prepared staging, unmaterialised."""
-    return Dimensions(
-        hospital=dim_hospital(stg),
-        patient=dim_patient(stg),
-        clinical=dim_clinical(stg),
-        payment=dim_payment(stg),
-        admission=dim_admission(stg),
-    )
-
-
 def key_profile(dim: DataFrame, key: str) -> tuple[int, int, list]:
     """Row count, number of repeated keys and at most two examples, from one small aggregate.
 

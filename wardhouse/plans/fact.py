@@ -30,16 +30,6 @@ LOOKUPS = [
     ("admission", "admission_key", "admission_id", "inner"),
 ]
 
-FACT_MEASURES = [
-    "discharge_year",
-    "length_of_stay",
-    "total_charges",
-    "total_costs",
-    "cost_per_day",
-    "has_procedure",
-    "has_complete_data",
-]
-
 
 def _lookup_side(dims: Dimensions, attr: str, cols: list, broadcast_max_rows: int | None) -> DataFrame:
     side = getattr(dims, attr).select(*cols)
