@@ -174,3 +174,20 @@ def test_load_audit_is_empty_on_clean_exports(spark, data_dir):
     from wardhouse import jobs
 
     assert jobs.staging_load_audit(spark, os.path.join(data_dir, "sf0.01")).count() == 0
+
+
+def test_run_diff(spark, scratch):
+    from wardhouse.plans.warehouse import diff_latest_runs
+
+    first = raw_frame(spark, [{}, {"facility_name": "Facility Two", "permanent_facility_id": "2"}])
+    second = raw_frame(spark, [{}, {}, {"facility_name": "Facility Three", "permanent_facility_id": "3"},
+                               {"payment_typology_1": "Self-Pay"}])
+    build_warehouse(first, scratch)
+    with pytest.raises(ValueError):
+        diff_latest_runs(spark, scratch)
+    build_warehouse(second, scratch)
+    got = {r.table_name: tuple(r)[1:] for r in diff_latest_runs(spark, scratch).collect()}
+    assert got["dim_hospital"] == (2, 2, 1, 1)
+    assert got["dim_payment"] == (1, 2, 1, 0)
+    assert got["dim_patient"] == (1, 1, 0, 0)
+    assert got["fact_hospital_encounter"] == (2, 4, None, None)

@@ -31,7 +31,7 @@ from ..sources.tables import (
     write_fact_layout,
     write_new,
 )
-from .dimensions import DIMENSION_BUILDERS, Dimensions, assert_unique_keys, dimension_table
+from .dimensions import DIMENSION_BUILDERS, DIMENSION_KEYS, Dimensions, assert_unique_keys, dimension_table
 from .fact import fact_table
 from .staging import narrow_staging, prepare_staging
 
@@ -232,6 +232,75 @@ def committed_run(spark: SparkSession, root: str) -> str:
     return latest
 
 
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """All published runs of a warehouse root, oldest first (one small marker row each)."""
+    pattern = os.path.join(root, RUNS, "*", COMMIT_MARKER)
+    markers = spark.read.schema("run_id string, committed_at timestamp").json(pattern)
+    return sorted(r["run_id"] for r in markers.select("run_id").distinct().collect())
+
+
+def scan_run(spark: SparkSession, root: str, run_id: str) -> Warehouse:
+    """Reads the six tables of one published run of a warehouse root."""
+    folder = run_folder(root, run_id)
+    tables = {name: read_table(spark, os.path.join(folder, name), name) for name in DIMENSIONS}
+    tables[FACT] = read_fact_layout(spark, os.path.join(folder, FACT))
+    return Warehouse.from_names(tables)
+
+
+def run_diff(older: Warehouse, newer: Warehouse) -> DataFrame:
+    """What a refresh changed, table by table: row counts and business keys added and removed.
+
+    Columns: ``table_name``, ``older_rows``, ``newer_rows``, ``keys_added``,
+    ``keys_removed`` (NULL for the fact, which has no business key).  Both
+    runs' keys are tagged by side and stacked, counted per key (a partial
+    aggregate, so repeated keys cost nothing) and then counted once more;
+    the fact is only counted.
+    """
+    parts = []
+    old_tables, new_tables = older.by_name(), newer.by_name()
+    for name, key in DIMENSION_KEYS.items():
+        stacked = old_tables[name].select(F.col(key).alias("k"), F.lit(True).alias("old")).unionByName(
+            new_tables[name].select(F.col(key).alias("k"), F.lit(False).alias("old"))
+        )
+        per_key = stacked.groupBy("k").agg(
+            F.count(F.when(F.col("old"), F.lit(1))).alias("o"),
+            F.count(F.when(~F.col("old"), F.lit(1))).alias("n"),
+        )
+        parts.append(
+            per_key.agg(
+                F.sum("o").cast("bigint").alias("older_rows"),
+                F.sum("n").cast("bigint").alias("newer_rows"),
+                F.count(F.when(F.col("o") == 0, F.lit(1))).alias("keys_added"),
+                F.count(F.when(F.col("n") == 0, F.lit(1))).alias("keys_removed"),
+            ).select(F.lit(name).alias("table_name"), "older_rows", "newer_rows", "keys_added", "keys_removed")
+        )
+    facts = older.fact.select(F.lit(True).alias("old")).unionByName(newer.fact.select(F.lit(False).alias("old")))
+    parts.append(
+        facts.agg(
+            F.count(F.when(F.col("old"), F.lit(1))).alias("older_rows"),
+            F.count(F.when(~F.col("old"), F.lit(1))).alias("newer_rows"),
+        ).select(
+            F.lit(FACT).alias("table_name"),
+            "older_rows",
+            "newer_rows",
+            F.lit(None).cast("bigint").alias("keys_added"),
+            F.lit(None).cast("bigint").alias("keys_removed"),
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def diff_latest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """``run_diff`` of the two newest published runs of a warehouse root."""
+    runs = committed_runs(spark, root)
+    if len(runs) < 2:
+        raise ValueError(f"{root} has {len(runs)} published run(s); a diff needs two")
+    return run_diff(scan_run(spark, root, runs[-2]), scan_run(spark, root, runs[-1]))
+
+
 def scan_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Reads the six tables of the newest published run of a warehouse root."""
     folder = run_folder(root, committed_run(spark, root))
