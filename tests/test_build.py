@@ -191,3 +191,23 @@ def test_run_diff(spark, scratch):
     assert got["dim_payment"] == (1, 2, 1, 0)
     assert got["dim_patient"] == (1, 1, 0, 0)
     assert got["fact_hospital_encounter"] == (2, 4, None, None)
+
+
+def test_colliding_ids_fall_back_to_sequence_ids(spark, monkeypatch):
+    from wardhouse.plans import dimensions
+
+    raw = raw_frame(spark, [{}, {"facility_name": "Facility Two"}, {"facility_name": "Facility Three"}])
+    # Every key-derived id made equal, as if distinct keys shared their first hex digits.
+    monkeypatch.setattr(dimensions, "key_id", lambda key: F.lit(7).cast("bigint"))
+    dims = derive_dimensions(prepare_staging(raw))
+    hospitals = dims.hospital.collect()
+    assert len(hospitals) == 3 and len({r.hospital_id for r in hospitals}) == 3
+    fact = fact_with_keys(prepare_staging(raw), dims).collect()
+    assert len(fact) == 3
+
+
+def test_ids_are_stable_across_builds(spark):
+    raw = raw_frame(spark, [{}, {"facility_name": "Facility Two"}])
+    first = {r.hospital_key: r.hospital_id for r in D.dim_hospital(prepare_staging(raw)).collect()}
+    again = {r.hospital_key: r.hospital_id for r in D.dim_hospital(prepare_staging(raw.orderBy(F.rand()))).collect()}
+    assert first == again and len(set(first.values())) == 2

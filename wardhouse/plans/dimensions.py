@@ -3,8 +3,11 @@
 Every dimension is a de-duplication of a few staging columns: Spark runs it as
 a partial (map-side) hash aggregate followed by a small shuffle of distinct
 values, so a facility holding a third of all rows costs no more than any other.
-Surrogate ids come from ``monotonically_increasing_id``: unique, without a
-global sort or a single-task window, and fixed once the dimension is stored.
+Surrogate ids are derived from the business key (its first 15 hex digits as a
+60-bit integer): stable across reruns, computed without a global sort or a
+single-task window.  Should two distinct keys ever share those digits (about
+n² / 2⁶¹ for n rows), that dimension is rebuilt with sequence ids from
+``monotonically_increasing_id`` instead, which are unique by construction.
 
 Each builder also returns the ``key_text`` its business key hashes, which the
 fact uses for its lookups; ``dimension_table`` gives the table without it.
@@ -26,8 +29,18 @@ class DuplicateBusinessKeyError(ValueError):
     """A dimension holds one business key on more than one row."""
 
 
-def _with_id(df: DataFrame, id_col: str) -> DataFrame:
-    return df.select(F.monotonically_increasing_id().alias(id_col), *df.columns)
+KEY_IDS = "key"
+SEQUENCE_IDS = "sequence"
+
+
+def key_id(key: F.Column) -> F.Column:
+    """A 60-bit id from the first 15 hex digits of an MD5 business key."""
+    return F.conv(F.substring(key, 1, 15), 16, 10).cast("bigint")
+
+
+def _with_id(df: DataFrame, id_col: str, key_col: str, ids: str) -> DataFrame:
+    new_id = key_id(F.col(key_col)) if ids == KEY_IDS else F.monotonically_increasing_id()
+    return df.select(new_id.alias(id_col), *df.columns)
 
 
 def _distinct_parts(stg: DataFrame, keep, parts: list[str]) -> DataFrame:
@@ -40,7 +53,7 @@ def _distinct_parts(stg: DataFrame, keep, parts: list[str]) -> DataFrame:
     return stg.where(keep).select(*parts).distinct()
 
 
-def dim_hospital(stg: DataFrame) -> DataFrame:
+def dim_hospital(stg: DataFrame, ids: str = KEY_IDS) -> DataFrame:
     """One row per distinct facility identity among rows with a usable name."""
     usable = F.col("facility_name").isNotNull() & (F.col("facility_name") != "")
     raw = _distinct_parts(stg, usable, K.HOSPITAL_KEY_PARTS)
@@ -52,10 +65,10 @@ def dim_hospital(stg: DataFrame) -> DataFrame:
         K.hospital_key().alias("hospital_key"),
         K.hospital_key_text().alias(K.KEY_TEXT),
     )
-    return _with_id(rows.distinct(), "hospital_id")
+    return _with_id(rows.distinct(), "hospital_id", "hospital_key", ids)
 
 
-def dim_patient(stg: DataFrame) -> DataFrame:
+def dim_patient(stg: DataFrame, ids: str = KEY_IDS) -> DataFrame:
     """One row per demographic profile: normalised age label, keyed on the raw age text."""
     raw = _distinct_parts(stg, F.col("age_group").isNotNull(), K.PATIENT_KEY_PARTS)
     rows = raw.select(
@@ -66,10 +79,10 @@ def dim_patient(stg: DataFrame) -> DataFrame:
         K.patient_key().alias("patient_key"),
         K.patient_key_text().alias(K.KEY_TEXT),
     )
-    return _with_id(rows.distinct(), "patient_id")
+    return _with_id(rows.distinct(), "patient_id", "patient_key", ids)
 
 
-def dim_clinical(stg: DataFrame) -> DataFrame:
+def dim_clinical(stg: DataFrame, ids: str = KEY_IDS) -> DataFrame:
     """One row per DRG, diagnosis and severity code with descriptions and a severity label.
 
     Each description is the greatest non-NULL text of its group, taken
@@ -94,10 +107,10 @@ def dim_clinical(stg: DataFrame) -> DataFrame:
         K.clinical_key().alias("clinical_key"),
         K.clinical_key_text().alias(K.KEY_TEXT),
     )
-    return _with_id(rows, "clinical_id")
+    return _with_id(rows, "clinical_id", "clinical_key", ids)
 
 
-def dim_payment(stg: DataFrame) -> DataFrame:
+def dim_payment(stg: DataFrame, ids: str = KEY_IDS) -> DataFrame:
     """Each distinct primary payer text with its payer category."""
     raw = _distinct_parts(stg, F.col("payment_typology_1").isNotNull(), [K.PAYMENT_KEY_PART])
     rows = raw.select(
@@ -106,10 +119,10 @@ def dim_payment(stg: DataFrame) -> DataFrame:
         K.payment_key().alias("payment_key"),
         K.payment_key_text().alias(K.KEY_TEXT),
     )
-    return _with_id(rows, "payment_id")
+    return _with_id(rows, "payment_id", "payment_key", ids)
 
 
-def dim_admission(stg: DataFrame) -> DataFrame:
+def dim_admission(stg: DataFrame, ids: str = KEY_IDS) -> DataFrame:
     """Each distinct admission type, disposition and emergency flag."""
     raw = _distinct_parts(
         stg,
@@ -124,7 +137,7 @@ def dim_admission(stg: DataFrame) -> DataFrame:
         K.admission_key(emergency).alias("admission_key"),
         K.admission_key_text(emergency).alias(K.KEY_TEXT),
     )
-    return _with_id(rows.distinct(), "admission_id")
+    return _with_id(rows.distinct(), "admission_id", "admission_key", ids)
 
 
 def dimension_table(dim: DataFrame) -> DataFrame:
@@ -171,13 +184,21 @@ class Dimensions:
         }
 
 
-def key_profile(dim: DataFrame, key: str) -> tuple[int, int, list]:
-    """Row count, number of repeated keys and at most two examples, from one small aggregate.
+@dataclass(frozen=True)
+class KeyProfile:
+    rows: int
+    repeated_keys: int
+    examples: list
+    id_collisions: int
+
+
+def key_profile(dim: DataFrame, key: str, id_col: str) -> KeyProfile:
+    """Row count, repeated keys (with at most two examples) and id collisions, from one small aggregate.
 
     Only counts and the least and greatest repeated key travel to the
     driver, however many keys repeat.
     """
-    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("count"), F.min(id_col).alias("_id"))
     repeated = F.col("count") > 1
     example = F.when(repeated, F.struct(key, "count"))
     row = per_key.agg(
@@ -185,36 +206,48 @@ def key_profile(dim: DataFrame, key: str) -> tuple[int, int, list]:
         F.count(F.when(repeated, F.lit(1))).alias("repeated"),
         F.min(example).alias("first"),
         F.max(example).alias("last"),
+        (F.count(F.lit(1)) - F.count_distinct("_id")).alias("collisions"),
     ).first()
     examples = [e for e in {row["first"], row["last"]} if e is not None]
-    return int(row["rows"] or 0), int(row["repeated"]), examples
+    return KeyProfile(int(row["rows"] or 0), int(row["repeated"]), examples, int(row["collisions"] or 0))
 
 
-def _fail_on_repeats(name: str, key: str, repeated: int, examples: list) -> None:
-    if repeated:
-        shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in examples)
-        raise DuplicateBusinessKeyError(f"{name} holds {repeated} repeated {key} values, e.g. {shown}")
+def _fail_on_repeats(name: str, key: str, profile: KeyProfile) -> None:
+    if profile.repeated_keys:
+        shown = ", ".join(f"{r[key]!r} x{r['count']}" for r in profile.examples)
+        raise DuplicateBusinessKeyError(
+            f"{name} holds {profile.repeated_keys} repeated {key} values, e.g. {shown}"
+        )
 
 
-def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
-    """Fails when any dimension holds a business key twice; returns the row counts.
+def check_keys(dims: Dimensions) -> dict[str, KeyProfile]:
+    """Fails when any dimension holds a business key twice; returns each dimension's profile.
 
     A repeated key would multiply fact rows in the key lookup, so the build
     stops before the fact is written.  Dimensions are small and stored when
     this runs, so each check is one tiny aggregate that also counts the rows
-    for the broadcast decision.
+    (for the broadcast decision) and any id collisions.
     """
     profiles = run_concurrently({
-        name: (lambda d=dim, k=DIMENSION_KEYS[name]: key_profile(d, k)) for name, dim in dims.by_name().items()
+        name: (lambda d=dim, n=name: key_profile(d, DIMENSION_KEYS[n], DIMENSION_IDS[n]))
+        for name, dim in dims.by_name().items()
     })
-    for name, (_, repeated, examples) in profiles.items():
-        _fail_on_repeats(name, DIMENSION_KEYS[name], repeated, examples)
-    return {name: rows for name, (rows, _, _) in profiles.items()}
+    for name, profile in profiles.items():
+        _fail_on_repeats(name, DIMENSION_KEYS[name], profile)
+    return profiles
+
+
+def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
+    """Fails when any dimension holds a business key twice; returns the row counts."""
+    return {name: p.rows for name, p in check_keys(dims).items()}
 
 
 def checked_dimension(stg: DataFrame, name: str) -> DataFrame:
     """One dimension, stored in the shared folder and checked for repeated business keys."""
     builder, key = DIMENSION_BUILDERS[name]
     dim = materialize(dimension_table(builder(stg)))
-    _fail_on_repeats(name, key, *key_profile(dim, key)[1:])
+    profile = key_profile(dim, key, DIMENSION_IDS[name])
+    _fail_on_repeats(name, key, profile)
+    if profile.id_collisions:
+        dim = materialize(dimension_table(builder(stg, SEQUENCE_IDS)))
     return dim

@@ -16,6 +16,11 @@ from importlib import resources
 # Queries whose reference SQL runs over the warehouse built from the raw export.
 OVER_RAW_EXPORT = {
     "warehouse_build": "table_counts",
+    "dim_hospital_build": "dim_hospital_build",
+    "dim_patient_build": "dim_patient_build",
+    "dim_clinical_build": "dim_clinical_build",
+    "dim_payment_build": "dim_payment_build",
+    "dim_admission_build": "dim_admission_build",
     "fact_encounter_build": "fact_encounter_build",
     "staging_rejects": "staging_rejects",
     "raw_regional_market_leaders": "regional_market_leaders",

@@ -31,7 +31,15 @@ from ..sources.tables import (
     write_fact_layout,
     write_new,
 )
-from .dimensions import DIMENSION_BUILDERS, DIMENSION_KEYS, Dimensions, assert_unique_keys, dimension_table
+from .dimensions import (
+    DIMENSION_BUILDERS,
+    DIMENSION_KEYS,
+    KEY_IDS,
+    SEQUENCE_IDS,
+    Dimensions,
+    check_keys,
+    dimension_table,
+)
 from .fact import fact_table
 from .staging import narrow_staging, prepare_staging
 
@@ -105,15 +113,23 @@ def derive_dimensions(stg: DataFrame) -> Dimensions:
     """Builds, stores and checks the five dimensions of prepared staging.
 
     The dimensions are written as Parquet tables in the shared folder (as
-    concurrent jobs), which fixes their surrogate ids and makes their row
-    counts cheap for the broadcast check; then their business keys are
-    checked for repeats.
+    concurrent jobs), which fixes their ids and makes their row counts cheap
+    for the broadcast check; then their business keys are checked for
+    repeats, and a dimension whose key-derived ids collide is rebuilt with
+    sequence ids.
     """
     stored = run_concurrently({
         name: (lambda b=builder: materialize(b(stg))) for name, (builder, _) in DIMENSION_BUILDERS.items()
     })
-    dims = Dimensions(**{name.removeprefix("dim_"): df for name, df in stored.items()})
-    return replace(dims, row_counts=assert_unique_keys(dims))
+    profiles = check_keys(_dimensions(stored))
+    for name, profile in profiles.items():
+        if profile.id_collisions:
+            stored[name] = materialize(DIMENSION_BUILDERS[name][0](stg, SEQUENCE_IDS))
+    return replace(_dimensions(stored), row_counts={n: p.rows for n, p in profiles.items()})
+
+
+def _dimensions(tables: dict[str, DataFrame]) -> Dimensions:
+    return Dimensions(**{name.removeprefix("dim_"): tables[name] for name in DIMENSION_BUILDERS})
 
 
 def derive_warehouse(raw: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> Warehouse:
@@ -154,10 +170,10 @@ def build_warehouse(
     1. staging: the export columns that tables use, with cleaned money,
        stays and flags, written once (every money value is cast here, so
        malformed text fails the build before any table exists);
-    2. the five dimensions (as concurrent jobs), each written once with its
-       key texts as a lookup and once as the table, then checked for
-       repeated business keys (a repeat fails the build before the fact is
-       written);
+    2. the five dimensions (as concurrent jobs), written with their key
+       texts as lookups and checked for repeated business keys (a repeat
+       fails the build before any dimension table or the fact is written),
+       then written as the tables;
     3. the fact: one map-only pass over staging that joins each row's key
        texts to the broadcast lookups (no per-row MD5), written clustered for
        lookups by year, hospital, clinical id and cost;
@@ -179,22 +195,29 @@ def build_warehouse(
     paths = {name: os.path.join(folder, name) for name in DIMENSION_BUILDERS}
     lookup_paths = {name: os.path.join(folder, LOOKUPS, name) for name in DIMENSION_BUILDERS}
 
-    def write_dimension(name: str) -> None:
-        # Built once with its key text (which fixes the ids), then the table without it.
-        write_new(DIMENSION_BUILDERS[name][0](stg), lookup_paths[name])
-        write_new(dimension_table(spark.read.parquet(lookup_paths[name])), paths[name])
+    def write_lookup(name: str, ids: str = KEY_IDS) -> DataFrame:
+        # Each dimension with its key texts; writing it fixes the ids.
+        path = lookup_paths[name] + ("" if ids == KEY_IDS else f"-{ids}")
+        write_new(DIMENSION_BUILDERS[name][0](stg, ids), path)
+        return spark.read.parquet(path)
 
     if stop_after in paths:
         # An interrupted build: some dimensions rewritten, the rest not.
         for name in DIMENSION_BUILDERS:
-            write_dimension(name)
+            write_new(dimension_table(write_lookup(name)), paths[name])
             if name == stop_after:
                 return None
-    run_concurrently({name: (lambda n=name: write_dimension(n)) for name in DIMENSION_BUILDERS})
+    lookups = run_concurrently({name: (lambda n=name: write_lookup(n)) for name in DIMENSION_BUILDERS})
+    profiles = check_keys(_dimensions(lookups))
+    for name, profile in profiles.items():
+        if profile.id_collisions:
+            lookups[name] = write_lookup(name, SEQUENCE_IDS)
+    # Only checked dimensions become tables.
+    run_concurrently({
+        name: (lambda n=name: write_new(dimension_table(lookups[n]), paths[n])) for name in DIMENSION_BUILDERS
+    })
     tables = {name: read_table(spark, paths[name], name) for name in DIMENSION_BUILDERS}
-    lookups = {name: spark.read.parquet(lookup_paths[name]) for name in DIMENSION_BUILDERS}
-    dims = Dimensions(**{n.removeprefix("dim_"): df for n, df in lookups.items()})
-    dims = replace(dims, row_counts=assert_unique_keys(dims))
+    dims = replace(_dimensions(lookups), row_counts={n: p.rows for n, p in profiles.items()})
 
     fact_path = os.path.join(folder, FACT)
     # The fact has at most as many rows as staging; Parquet footers give the count cheaply.
