@@ -11,7 +11,7 @@ from wardhouse.plans.sql import OVER_RAW_EXPORT, load, reference_sql
 
 TABLES = ["discharges", "wh_hospital", "wh_patient", "wh_clinical", "wh_payment", "wh_admission", "wh_encounter"]
 STORED = [
-    "staging_clean", "staging_business_keys",
+    "staging_clean", "staging_business_keys", "staging_load_audit", "fact_layout_write",
     "check_row_counts", "check_null_foreign_keys", "check_duplicate_keys", "check_distinct_encounters",
     "check_measure_stats", "check_top_combinations", "check_constraints",
     "regional_market_leaders", "regional_cost_bands", "regional_cost_quartiles", "regional_market_share",
