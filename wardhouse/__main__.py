@@ -19,7 +19,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans import checks, reports
-from wardhouse.plans.warehouse import build_warehouse, scan_warehouse, table_counts
+from wardhouse.jobs import build_from
+from wardhouse.plans.warehouse import scan_warehouse
 from wardhouse.sources.export_csv import read_export_csv
 from wardhouse.sources.tables import read_discharges, write_new
 from wardhouse.streaming.export_stream import load_new_exports
@@ -68,11 +69,12 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"wardhouse {args.command}").getOrCreate()
 
     if args.command == "build":
         raw = read_export_csv(spark, args.csv) if args.csv else read_discharges(spark, args.parquet)
-        table_counts(build_warehouse(raw, args.warehouse)).show(truncate=False)
+        build_from(raw, args.warehouse).show(truncate=False)
     elif args.command == "report":
         _emit(reports.REPORTS[args.name](scan_warehouse(spark, args.warehouse)), args.out, args.rows)
     elif args.command == "check":

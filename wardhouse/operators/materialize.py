@@ -12,8 +12,8 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,11 +89,27 @@ def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object
 
     Independent jobs (the five dimension builds) then share the cluster's
     task slots instead of queueing behind each other's small final stages.
-    An error in any step is raised once all steps have finished.
+    The threads are PySpark's ``InheritableThread``, which carries the
+    caller's job properties and releases its JVM thread when done.  An error
+    in any step is raised once all steps have finished.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        futures = {name: pool.submit(step) for name, step in steps.items()}
-        return {name: f.result() for name, f in futures.items()}
+    results: dict[str, object] = {}
+    errors: list[BaseException] = []
+
+    def run(name: str, step: Callable[[], object]) -> None:
+        try:
+            results[name] = step()
+        except BaseException as e:
+            errors.append(e)
+
+    threads = [InheritableThread(target=run, args=(name, step)) for name, step in steps.items()]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    return {name: results[name] for name in steps}
 
 
 def spread(df: DataFrame) -> DataFrame:
