@@ -173,7 +173,7 @@ def build_warehouse(
     2. the five dimensions (as concurrent jobs), written with their key
        texts as lookups and checked for repeated business keys (a repeat
        fails the build before any dimension table or the fact is written),
-       then written as the tables;
+       then written as the tables, alongside step 3;
     3. the fact: one map-only pass over staging that joins each row's key
        texts to the broadcast lookups (no per-row MD5), written clustered for
        lookups by year, hospital, clinical id and cost;
@@ -212,17 +212,17 @@ def build_warehouse(
     for name, profile in profiles.items():
         if profile.id_collisions:
             lookups[name] = write_lookup(name, SEQUENCE_IDS)
-    # Only checked dimensions become tables.
-    run_concurrently({
-        name: (lambda n=name: write_new(dimension_table(lookups[n]), paths[n])) for name in DIMENSION_BUILDERS
-    })
-    tables = {name: read_table(spark, paths[name], name) for name in DIMENSION_BUILDERS}
     dims = replace(_dimensions(lookups), row_counts={n: p.rows for n, p in profiles.items()})
 
+    # Only checked dimensions become tables; they are written alongside the
+    # fact, which reads the lookups.  The fact has at most as many rows as
+    # staging, whose Parquet footers give the count cheaply.
     fact_path = os.path.join(folder, FACT)
-    # The fact has at most as many rows as staging; Parquet footers give the count cheaply.
     partitions = layout_partitions(stg.count())
-    write_fact_layout(fact_table(stg, dims, broadcast_max_rows), fact_path, partitions)
+    writes = {name: (lambda n=name: write_new(dimension_table(lookups[n]), paths[n])) for name in DIMENSION_BUILDERS}
+    writes[FACT] = lambda: write_fact_layout(fact_table(stg, dims, broadcast_max_rows), fact_path, partitions)
+    run_concurrently(writes)
+    tables = {name: read_table(spark, paths[name], name) for name in DIMENSION_BUILDERS}
     tables[FACT] = read_fact_layout(spark, fact_path)
     if stop_after == FACT:
         return None
