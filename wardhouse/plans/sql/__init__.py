@@ -40,15 +40,16 @@ def load(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _body(sql: str) -> str:
+def sql_body(sql: str) -> str:
+    """A statement without its comment lines, for composing statements."""
     lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
     return "\n".join(lines).strip()
 
 
 def over_raw_export(sql: str) -> str:
     """Runs a query written against the stored warehouse over a fresh build from ``discharges``."""
-    prefix = _body(load("raw_warehouse"))
-    body = _body(sql)
+    prefix = sql_body(load("raw_warehouse"))
+    body = sql_body(sql)
     if body[:4].upper() == "WITH":
         return f"{prefix},\n{body[4:].lstrip()}"
     return f"{prefix}\n{body}"
