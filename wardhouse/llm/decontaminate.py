@@ -15,27 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.materialize import broadcast_if_small, materialize
-from .line_dedup import LOWER, UPPER
+from .line_dedup import BLANKS, LOWER, UPPER
 
-# Of any 13 neighbouring words with up to two replaced, one mask or another still fits nearly always.
-MASKS = ("1110110101", "1011001111", "1100111011")
-SPAN = max(map(len, MASKS))
 # A passage counts when, of this many neighbouring words, at least so many are the same.
-WINDOW, SAME = 13, 10
+WINDOW, SAME = 13, 11
+# Wherever two of 13 neighbouring words are replaced, one of these masks still fits somewhere.
+MASKS = ("110100111", "111001101")
+SPAN = 9
 
 
 def words(text: Column) -> Column:
-    """A text's words in order, A-Z as a-z; null for a null text."""
-    return F.filter(F.split(F.translate(text, UPPER, LOWER), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    """A text's words in order, A-Z as a-z; null for a null text, one empty word for a blank one."""
+    return F.split(F.btrim(F.translate(text, UPPER, LOWER), F.lit(BLANKS)), r"[\x20\x09-\x0D]+")
 
 
 def _seeds(table: DataFrame, *ids: str) -> DataFrame:
     """Every seed of a table with ``words``: its ``place`` in the text and its ``seed``."""
-    places = table.where(F.size("words") >= SPAN).select(
-        *ids, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("place")
-    )
+    starts = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
+    places = table.select(*ids, "words", F.explode(starts).alias("place"))
     hashes = [
-        F.xxhash64(F.lit(k), *(F.col("words")[F.col("place") + i] for i, bit in enumerate(mask) if bit == "1"))
+        F.xxhash64(F.lit(k), *(F.get("words", F.col("place") + i) for i, bit in enumerate(mask) if bit == "1"))
         for k, mask in enumerate(MASKS)
     ]
     return places.select(*ids, "words", "place", F.explode(F.array(*hashes)).alias("seed"))
@@ -47,10 +46,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     A row says that, with the item laid over the document from word
     ``doc_word`` on (negative if its start is cut off), ``same_words`` words
     agree and some ``window`` neighbours hold ``same`` or more of them.  The
-    best place of each pair is given, the first of equal ones.  Items and texts
-    under ten words are too short to tell and match nothing; an item of ten to
-    ``window`` words needs as many equal words.  Null texts match nothing;
-    repeated rows count once.
+    best place of each pair is given, the first of equal ones.  Items with fewer
+    than ``same`` words are too short to tell and match nothing, and so do null
+    texts; repeated rows count once.
     """
     items = materialize(benchmark.select("item_id", words(F.col("text")).alias("item")).distinct())
     tests = _seeds(items.withColumnRenamed("item", "words"), "item_id")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.materialize import materialize, shared_dir
 from ..sources.tables import table_path
 from .decontaminate import benchmark_overlaps
 from .language_id import identify_language, learn_profiles
 from .line_dedup import drop_repeated_lines
 from .minhash import near_duplicates
 from .mixing import mix_sources
+from .warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +54,47 @@ def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """All sources mixed as evenly as two rounds over any of them allow, within the corpus's own tokens."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def archive_pages(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
+    """Writes one record for each page; of equal payloads of ``min_bytes`` or more, only the smallest id keeps it.
+
+    Others revisit that record.  A null ``html`` is an empty payload; a null ``page_id`` is always a response.
+    """
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    rows = pages.select("page_id", "url", payload.alias("payload"))
+    rows = rows.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")})
+    # Only ids and digests are compared; a page's text moves once, to its record.
+    keys = materialize(rows.where((F.col("payload_bytes") >= min_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest").distinct())
+    first = keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = materialize(keys.join(first, "digest").where("page_id <> first").select("page_id", "digest", "first"))
+    rows = rows.join(again, ["page_id", "digest"], "left")
+    name = lambda c: F.format_string("<urn:page:%d>", c)
+    write_archives(
+        rows.select(
+            F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
+            F.when(F.col("page_id").isNotNull(), name("page_id")).alias("record_id"),
+            F.col("url").alias("target_uri"),
+            F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+            F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
+            F.when(F.col("first").isNotNull(), name("first")).alias("refers_to"),
+            "payload_bytes",
+            F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),
+        ),
+        path,
+    )
+
+
+def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all pages and reads them back; a response's digest is worked out again from the payload read."""
+    path = os.path.join(shared_dir(spark), "archives", uuid.uuid4().hex)
+    archive_pages(_table(spark, folder, "pages"), path)
+    found = read_archives(spark, path)
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return found.select(
+        number("record_id").alias("page_id"),
+        F.coalesce(F.length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
