@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from ..operators.materialize import materialize, shared_dir
 from ..sources.tables import table_path
 from .decontaminate import benchmark_overlaps
+from .interpolated_lm import score_texts
 from .language_id import identify_language, learn_profiles
 from .line_dedup import drop_repeated_lines
 from .minhash import near_duplicates
 from .mixing import mix_sources
+from .passages import repeated_passages as find_repeated_passages
 from .warc import read_archives, write_archives
 
 
@@ -98,3 +100,14 @@ def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         number("refers_to").alias("refers_to"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, learned from four of five folds."""
+    scored = score_texts(_table(spark, folder, "documents"), _fold(5) != 1)
+    return scored.withColumn("held_out", _fold(5) == 1)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that a document with a smaller id holds too."""
+    return find_repeated_passages(_table(spark, folder, "documents"))
