@@ -4,13 +4,15 @@ A gear rolling hash runs over a text's bytes, and a chunk ends wherever the
 hash is the smallest for ``REACH`` bytes on both sides.  Where a chunk ends
 thus depends on the bytes near by alone: text put in or taken out elsewhere
 moves no other chunk, and a passage gives the same chunks in every document.
-Chunks are then compared by digest, and neighbouring repeated ones make up a
-repeated passage.
+Chunks are then compared by digest.  Neighbouring ones that another document holds in the same order are
+a repeated passage, and its ends, which lie inside chunks that also hold other text,
+are found by comparing the bytes around it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,8 @@ from .words import text_bytes
 
 # Chunks have about twice as many bytes as a cut reaches to either side, and never fewer than that.
 REACH = 24
+# How far beyond its last shared cut a passage is followed; a cut comes much sooner in any prose.
+SLACK = 512
 # Bytes that a rolling hash takes in: a power of two.
 GEAR_BYTES = 16
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
@@ -51,14 +55,14 @@ def cuts(data: np.ndarray) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk of every text: ``doc_id``, ``n`` (from 0), ``start``, ``size`` (bytes), ``words`` and ``digest``."""
+    """Every chunk of every text: ``doc_id``, ``n`` (from 0), ``start``, ``size`` (in bytes) and ``digest``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.slice(begin, 500)
                 data, at = text_bytes(part["text"])
-                raw, blank = data.tobytes(), np.cumsum(data <= 32)
+                raw = data.tobytes()
                 ids, parts = part["doc_id"], []
                 for i in range(len(part)):
                     edges = cuts(data[at[i] : at[i + 1]])
@@ -69,7 +73,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                 row, n, start, end = (np.concatenate(x) for x in zip(*parts, strict=True))
                 first, last = at[row] + start, at[row] + end
                 digests = [
-                    hashlib.blake2b(raw[a:b], digest_size=16).digest()
+                    hashlib.blake2b(raw[a:b], digest_size=8).digest()
                     for a, b in zip(first.tolist(), last.tolist(), strict=True)
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -78,45 +82,99 @@ def chunks(docs: DataFrame) -> DataFrame:
                         pa.array(n.astype(np.int32)),
                         pa.array(start.astype(np.int32)),
                         pa.array((end - start).astype(np.int32)),
-                        pa.array((blank[last - 1] - blank[first]).astype(np.int32)),
-                        pa.array(digests, pa.binary()),
+                        pa.array(np.frombuffer(b"".join(digests), dtype=np.int64)),
                     ],
-                    ["doc_id", "n", "start", "size", "words", "digest"],
+                    ["doc_id", "n", "start", "size", "digest"],
                 )
 
-    kinds = "doc_id long, n int, start int, size int, words int, digest binary"
+    kinds = "doc_id long, n int, start int, size int, digest long"
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(split, kinds)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def _shared_runs(docs: DataFrame) -> DataFrame:
+    """Runs of neighbouring chunks that the smallest ``doc_id`` with such a chunk holds in the same order:
+    ``doc_id``, ``start``, ``end``, ``first_doc_id``, and ``shift``, how much further on they are there."""
+    found = materialize(chunks(docs))
+    shared = found.groupBy("digest").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min_by("start", "doc_id").alias("there")
+    )
+    again = found.join(shared.where("first_doc_id <> last").drop("last"), "digest").where("doc_id <> first_doc_id")
+    again = again.withColumn("shift", F.col("there") - F.col("start")).drop("digest", "there").distinct()
+    same = ["doc_id", "first_doc_id", "shift"]
+    run = F.col("n") - F.dense_rank().over(Window.partitionBy(*same).orderBy("n"))
+    return again.withColumn("run", run).groupBy(*same, "run").agg(
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end")
+    )
+
+
+def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moves a run's ends outwards as far as both texts agree, to whole words, and counts its words."""
+    blanks = re.compile(rb"[\x20\x09-\x0D]")
+    for batch in batches:
+        rows = []
+        for r in batch.to_pylist():
+            own, other = r["own"], r["other"]
+            before = _common(own["before"][::-1], other["before"][::-1])
+            after = _common(own["after"], other["after"])
+            text = own["before"][len(own["before"]) - before :] + own["run"] + own["after"][:after]
+            start, end = r["start"] - before, r["end"] + after
+            # A word that goes on outside isn't shared as a whole.
+            if before < len(own["before"]) and not blanks.match(own["before"][-before - 1 :]) or before < len(other["before"]) and not blanks.match(other["before"][-before - 1 :]):
+                cut = blanks.search(text)
+                start, text = start + (cut.end() if cut else len(text)), text[cut.end() :] if cut else b""
+            if after < len(own["after"]) and not blanks.match(own["after"][after:]) or after < len(other["after"]) and not blanks.match(other["after"][after:]):
+                cut = max(text.rfind(c) for c in (b" ", b"\t", b"\n", b"\v", b"\f", b"\r"))
+                end, text = end - (len(text) - max(cut, 0)), text[: max(cut, 0)]
+            rows.append((r["doc_id"], start, end, len(text.split()), r["first_doc_id"]))
+        names = ["doc_id", "start", "end", "words", "first_doc_id"]
+        yield pa.RecordBatch.from_pydict({c: pa.array([r[k] for r in rows], pa.int64()) for k, c in enumerate(names)})
+
+
+def _common(a: bytes, b: bytes) -> int:
+    return next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages that an earlier document holds too: ``doc_id``, ``start``, ``size`` (in bytes), ``words``, ``first_doc_id``.
 
-    The document with the smallest ``doc_id`` that holds a chunk keeps it; in
-    all others, runs of such chunks with ``min_words`` words or more are
-    returned.  A passage's ends fall into chunks that also hold other text, so
-    about 15 words of each passage aren't counted: the default finds passages of over 50
-    words and leaves repeated lines and notices alone.  Null and empty texts
-    and rows without a ``doc_id`` hold nothing; repeated rows are one document.
+    A passage has ``min_words`` whole words or more and stands word for word in the document ``first_doc_id``,
+    the smallest ``doc_id`` to hold some chunk of it.  Passages may overlap
+    when several documents hold parts of one.  Null and empty texts and rows without a
+    ``doc_id`` hold nothing; repeated rows are one document.  The same few
+    words over and over have no cuts and count only with what surrounds them.
     """
-    found = materialize(chunks(docs))
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    again = found.join(shared.where("first_doc_id <> last").drop("last"), "digest").where("doc_id <> first_doc_id")
-    again = again.drop("digest").distinct()
-    run = F.col("n") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("n"))
-    runs = again.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"),
-        F.max(F.col("start") + F.col("size")).alias("end"),
-        F.sum("words").alias("words"),
-        F.min("first_doc_id").alias("first_doc_id"),
+    runs = materialize(_shared_runs(docs).withColumn("id", F.struct("doc_id", "first_doc_id", "shift", "run")))
+    own = runs.select("doc_id", "id", F.lit(True).alias("own"), "start", "end")
+    there = [(F.col(c) + F.col("shift")).alias(c) for c in ("start", "end")]
+    asked = own.unionAll(runs.select("first_doc_id", "id", F.lit(False), *there))
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("id", "own", "start", "end")).alias("asked"))
+    texts = docs.select("doc_id", F.encode("text", "UTF-8").alias("data"))
+    parts = texts.join(asked, "doc_id").select("data", F.explode("asked").alias("a")).select("a.*", "data")
+    part = F.struct(
+        F.substring("data", F.greatest(F.col("start") - SLACK, F.lit(0)) + 1, F.least("start", F.lit(SLACK))).alias("before"),
+        F.when(F.col("own"), F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))).alias("run"),
+        F.substring("data", F.col("end") + 1, F.lit(SLACK)).alias("after"),
+    )
+    sides = parts.select("id", "own", part.alias("part")).groupBy("id").agg(
+        F.first(F.when(F.col("own"), F.col("part")), True).alias("own"),
+        F.first(F.when(~F.col("own"), F.col("part")), True).alias("other"),
+    )
+    both = sides.join(runs.select("id", "doc_id", "first_doc_id", "start", "end"), "id").drop("id")
+    found = both.mapInArrow(_followed, "doc_id long, start long, end long, words long, first_doc_id long")
+    found = found.where(F.col("words") >= min_words).groupBy("doc_id", "start", "end").agg(
+        F.first("words").alias("words"), F.min("first_doc_id").alias("first_doc_id")
     )
-    size = (F.col("end") - F.col("start")).alias("size")
-    return runs.where(F.col("words") >= min_words).select("doc_id", "start", size, "words", "first_doc_id")
+    return found.select("doc_id", "start", (F.col("end") - F.col("start")).alias("size"), "words", "first_doc_id")
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with each repeated passage taken out of every text but the first that holds it."""
-    spans = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "size"))).alias("_spans")
+    spans = repeated_passages(docs, min_words).withColumn("end", F.col("start") + F.col("size"))
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    # What an earlier span covers already is left to it.
+    spans = spans.withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
+    spans = spans.where("start < end").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.sort_array(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("size")))).alias("_spans")
     )
     data = F.encode("text", "UTF-8")
     end = lambda i: F.coalesce(F.get("_spans", i - 1)["start"] + F.get("_spans", i - 1)["size"], F.lit(0))
