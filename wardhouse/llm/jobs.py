@@ -17,6 +17,7 @@ from .line_dedup import drop_repeated_lines
 from .minhash import near_duplicates
 from .mixing import mix_sources
 from .passages import repeated_passages as find_repeated_passages
+from .vector_graph import near_duplicate_vectors
 from .warc import read_archives, write_archives
 
 
@@ -111,3 +112,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that a document with a smaller id holds too."""
     return find_repeated_passages(_table(spark, folder, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 and the group that they make up."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
