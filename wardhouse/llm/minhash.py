@@ -29,8 +29,8 @@ from .words import join_hashes, mix, word_hashes
 SHINGLE_WORDS = 5
 # Two documents at a similarity of 0.85 share a table key with a chance of 0.994.
 HALVES, ROWS = 10, 5
-# Two bits of each minhash; at a similarity of 0.85, more than this many of the 200 differ once in a million pairs.
-SKETCH_WORDS, SKETCH_DIFFER = 4, 46
+# Bits of a sketch; each shingle turns one over, so two sketches never differ in more bits than their sets in shingles.
+SKETCH_BITS = 1024
 
 _random = np.random.default_rng(7)
 _FLIP = _random.integers(1, 2**63, 2 * HALVES * ROWS, dtype=np.uint64)
@@ -73,11 +73,9 @@ def signatures(docs: DataFrame) -> DataFrame:
                     halves.append(shingles)
                     sketches.append(shingles)
                     continue
-                low = mix(_minhashes(shingles))
-                halves.append(join_hashes_by_row(low.reshape(-1, ROWS)))
-                bits = np.unpackbits((low & np.uint64(3)).astype(np.uint8)[:, None], axis=1)[:, 6:].ravel()
-                bits = np.pad(bits, (0, 64 * SKETCH_WORDS - len(bits)))
-                sketches.append(np.packbits(bits).view(np.uint64))
+                halves.append(join_hashes_by_row(mix(_minhashes(shingles)).reshape(-1, ROWS)))
+                turned = np.bincount((shingles % SKETCH_BITS).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(turned.astype(np.uint8)).view(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), _lists(same), _lists(halves), _lists(sketches)],
                 ["doc_id", "n", "same", "halves", "sketch"],
@@ -116,18 +114,27 @@ def _in_shared_tables(reps: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("k") >= HALVES, F.struct("k", "half"))).alias("vs"),
     )
     tables = sides.select("id", "vs", F.explode("us").alias("u")).select("id", "u", F.explode("vs").alias("v"))
-    tables = materialize(tables.select("id", F.xxhash64("u.k", "u.half", "v.k", "v.half").alias("key")))
+    key = F.xxhash64("u.k", "u.half", "v.k", "v.half").alias("key")
+    tables = materialize(tables.select("id", F.col("u.k").alias("u"), F.col("v.k").alias("v"), key))
     shared = tables.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("key")
-    return materialize(tables.join(shared, "key").join(reps.select("id", "n", "sketch"), "id"))
+    return materialize(tables.join(shared, "key").join(reps.select("id", "n", "halves", "sketch"), "id"))
 
 
 def _alike(percent: int) -> Column:
-    """Whether two members can be similar enough, by the sizes of their sets and their sketches."""
-    differ = sum(
-        (F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0)
-    )
-    sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-    return sizes & (differ <= SKETCH_DIFFER)
+    """Whether two members can be similar enough: as their sketches tell, their sets may differ in few enough shingles."""
+    differ = F.lit(0)
+    for i in range(SKETCH_BITS // 64):
+        differ = differ + F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i]))
+    return differ * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+
+
+def _first_in_common() -> Column:
+    """Whether no table before this one holds both members, so that a pair comes up once."""
+    earlier = F.lit(False)
+    for k in range(2 * HALVES):
+        before = F.col("a.u") > k if k < HALVES else F.col("a.v") > k
+        earlier = earlier | (before & (F.col("a.halves")[k] == F.col("b.halves")[k]))
+    return ~earlier
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,7 +178,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     main = placed.groupBy("key").agg(F.min_by("group", order).alias("main"), F.count_distinct("group").alias("groups"))
     placed = materialize(placed.join(main.where("groups > 1"), "key"))
     apart = placed.where("group <> main").alias("a").join(placed.alias("b"), F.col("a.key") == F.col("b.key"))
-    apart = apart.where((F.col("a.group") != F.col("b.group")) & _alike(percent))
+    once = (F.col("b.group") == F.col("a.main")) | (F.col("a.id") < F.col("b.id"))
+    apart = apart.where((F.col("a.group") != F.col("b.group")) & once & _first_in_common() & _alike(percent))
     links = links.unionAll(_confirmed(_pairs(apart), sets, percent))
 
     same = usable.join(reps.select("same", "id"), "same").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
