@@ -111,9 +111,10 @@ def test_build_publish_and_rerun(spark, scratch):
     }
     run1 = committed_run(spark, scratch)
     # An interrupted rerun leaves a partial run that readers never see.
-    build_warehouse(raw, scratch, stop_after="dim_patient")
-    assert committed_run(spark, scratch) == run1
-    assert counts(table_counts(scan_warehouse(spark, scratch))) == first
+    for step in ("staging", "dimensions", "fact_hospital_encounter"):
+        build_warehouse(raw, scratch, stop_after=step)
+        assert committed_run(spark, scratch) == run1
+        assert counts(table_counts(scan_warehouse(spark, scratch))) == first
     build_warehouse(raw, scratch)
     run3 = committed_run(spark, scratch)
     assert run3 > run1
@@ -128,7 +129,7 @@ def test_build_publish_and_rerun(spark, scratch):
     from wardhouse.plans.checks import check_distinct_encounters
 
     assert tuple(check_distinct_encounters(fact).first()) == (3, 2)
-    assert len(os.listdir(os.path.join(scratch, RUNS))) == 3
+    assert len(os.listdir(os.path.join(scratch, RUNS))) == 4
 
 
 def test_fact_layout_round_trip(spark, scratch):

@@ -45,17 +45,17 @@ def damaged(spark):
 def test_constraints_detect_planted_faults(spark):
     got = {(r.table_name, r.rule): r.violations for r in checks.check_constraints(damaged(spark)).collect()}
     assert len(got) == 18
-    assert got[("dim_hospital", "primary_key")] == 3
-    assert got[("dim_hospital", "unique_key")] == 2
-    assert got[("dim_hospital", "not_null")] == 1
-    assert got[("dim_admission", "unique_key")] == 2
-    assert got[("dim_patient", "primary_key")] == 0
-    assert got[("fact_hospital_encounter", "primary_key")] == 2
-    assert got[("fact_hospital_encounter", "not_null")] == 1
-    assert got[("fact_hospital_encounter", "fk_hospital_id")] == 1
-    assert got[("fact_hospital_encounter", "fk_patient_id")] == 1
-    assert got[("fact_hospital_encounter", "fk_payment_id")] == 1
-    assert got[("fact_hospital_encounter", "fk_clinical_id")] == 0
+    assert got[("wh_hospital", "primary_key")] == 3
+    assert got[("wh_hospital", "unique_key")] == 2
+    assert got[("wh_hospital", "not_null")] == 1
+    assert got[("wh_admission", "unique_key")] == 2
+    assert got[("wh_patient", "primary_key")] == 0
+    assert got[("wh_encounter", "primary_key")] == 2
+    assert got[("wh_encounter", "not_null")] == 1
+    assert got[("wh_encounter", "fk_hospital_id")] == 1
+    assert got[("wh_encounter", "fk_patient_id")] == 1
+    assert got[("wh_encounter", "fk_payment_id")] == 1
+    assert got[("wh_encounter", "fk_clinical_id")] == 0
 
 
 def test_duplicate_keys(spark):

@@ -19,7 +19,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans import checks, reports
-from wardhouse.jobs import build_from
+from wardhouse.jobs import build_from, show_all
 from wardhouse.plans.warehouse import scan_warehouse
 from wardhouse.sources.export_csv import read_export_csv
 from wardhouse.sources.tables import read_discharges, write_new
@@ -35,9 +35,11 @@ WAREHOUSE_CHECKS = {
 }
 
 
-def _emit(df: DataFrame, out: str | None, rows: int) -> None:
+def _emit(df: DataFrame, out: str | None, rows: int | None) -> None:
     if out:
         write_new(df, out)
+    elif rows is None:
+        show_all(df)
     else:
         df.show(rows, truncate=False)
 
@@ -59,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     for p in (report, check):
         p.add_argument("--warehouse", required=True)
         p.add_argument("--out", help="write the result as Parquet to this new path instead of showing it")
-        p.add_argument("--rows", type=int, default=50, help="rows to show")
+        p.add_argument("--rows", type=int, help="rows to show (default: all)")
 
     load = sub.add_parser("load-exports", help="load export files not loaded yet into a staging table")
     load.add_argument("--landing", required=True)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.schema import STAGING_MONEY
 
@@ -48,11 +49,17 @@ NO_PROCEDURE_CODES = ["", "nan", "NaN", "N/A"]
 def clean_money(c: Column) -> Column:
     """Money text to an exact decimal: drops every '$' and ',', '' becomes NULL.
 
-    Text that is not a number after cleaning makes the cast fail under ANSI
-    mode, which fails the job instead of loading a wrong value.
+    Text that is not a number after cleaning fails the job, in any mode,
+    instead of loading a wrong value.
     """
     stripped = F.translate(c, "$,", "")
-    return F.nullif(stripped, F.lit("")).cast(STAGING_MONEY)
+    return _strict(F.nullif(stripped, F.lit("")), STAGING_MONEY, "amount")
+
+
+def _strict(text: Column, kind: T.DataType | str, what: str) -> Column:
+    """The text as another type; text that can't be read as such is an error whatever the session's settings."""
+    unread = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text)))
+    return F.coalesce(text.try_cast(kind), unread)
 
 
 def clean_length_of_stay(c: Column) -> Column:
@@ -62,7 +69,7 @@ def clean_length_of_stay(c: Column) -> Column:
 
 def to_int(c: Column) -> Column:
     """Integer value of digit text, surrounding spaces ignored; other text fails."""
-    return F.trim(c).cast("int")
+    return _strict(F.trim(c), "int", "whole number")
 
 
 def fill_unknown(c: Column) -> Column:

@@ -10,16 +10,14 @@ the cluster's shared folder (``spark.checkpoint.dir``) unless given a root.
 
 from __future__ import annotations
 
-import logging
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, run_concurrently, shared_dir, spread
+from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, run_concurrently, shared_dir
 from .plans import checks, reports
-from .plans import dimensions as dims
 from .plans.fact import fact_with_keys
 from .plans.fact import staging_rejects as rejects_of
 from .plans.staging import clean_staging, prepare_staging
@@ -30,6 +28,7 @@ from .plans.warehouse import (
     build_warehouse,
     derive_dimensions,
     derive_warehouse,
+    publish_dimension,
     publish_fact,
     read_stored_warehouse,
     scan_published_fact,
@@ -38,8 +37,6 @@ from .plans.warehouse import (
 )
 from .sources.tables import read_discharges, table_path
 
-log = logging.getLogger(__name__)
-
 
 def discharges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw export as stored: 33 text columns."""
@@ -61,30 +58,31 @@ def new_output_folder(spark: SparkSession, kind: str) -> str:
 def build_from(raw: DataFrame, root: str | None = None, inspect: bool = True) -> DataFrame:
     """Runs the full build of a raw staging table and returns the row count of each written table.
 
-    With ``inspect`` the build then reports, through the ``wardhouse.jobs``
-    logger, the staging and fact row counts, repeated business keys and the
-    five most frequent facility, age and DRG combinations.
+    With ``inspect`` the build then prints its inspection, whole.
     """
-    spark = raw.sparkSession
-    root = root or new_output_folder(spark, "warehouse")
+    root = root or new_output_folder(raw.sparkSession, "warehouse")
     wh = build_warehouse(raw, root)
     if inspect:
-        _log_inspection(raw, wh)
+        for title, rows in inspection(wh).items():
+            print(title)
+            show_all(rows)
     return table_counts(wh)
 
 
-def _log_inspection(raw: DataFrame, wh: Warehouse) -> None:
-    """After a build: staging and fact row counts, repeated keys and the top five combinations.
+def inspection(wh: Warehouse) -> dict[str, DataFrame]:
+    """After a build: staging and fact row counts, repeated keys and the top five combinations."""
+    return {
+        "Row counts": checks.check_row_counts(wh.staging, wh.fact),
+        "Repeated business keys": checks.check_duplicate_keys(wh),
+        "Top combinations": checks.check_top_combinations(wh),
+    }
+
 
-    The three small jobs run concurrently; each result is a handful of rows.
-    """
-    results = run_concurrently({
-        "row counts": lambda: checks.check_row_counts(raw, wh.fact).collect(),
-        "repeated keys": lambda: checks.check_duplicate_keys(wh).limit(20).collect(),
-        "top combinations": lambda: checks.check_top_combinations(wh).collect(),
-    })
-    for title, rows in results.items():
-        log.info("%s: %s", title, [r.asDict() for r in rows])
+def show_all(df: DataFrame) -> None:
+    """Prints every row of a small result."""
+    df = df.cache()
+    df.show(max(df.count(), 1), truncate=False)
+    df.unpersist()
 
 
 def warehouse_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -93,36 +91,41 @@ def warehouse_build(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 def staging_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_staging(spread(discharges(spark, tables_dir)))
+    return clean_staging(discharges(spark, tables_dir))
 
 
 def staging_business_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keys_of(spread(discharges(spark, tables_dir)))
+    return keys_of(discharges(spark, tables_dir))
 
 
-def dim_hospital_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hospital dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_hospital")
+def _dimension_build(spark: SparkSession, tables_dir: str, name: str, root: str | None) -> DataFrame:
+    root = root or os.path.join(shared_dir(spark), "dimensions", name)
+    return publish_dimension(discharges(spark, tables_dir), name, root)
 
 
-def dim_patient_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The patient dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_patient")
+def dim_hospital_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The hospital dimension of the raw export (fails on a repeated business key), in place of the one published before."""
+    return _dimension_build(spark, tables_dir, "dim_hospital", root)
 
 
-def dim_clinical_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clinical dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_clinical")
+def dim_patient_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The patient dimension of the raw export (fails on a repeated business key), in place of the one published before."""
+    return _dimension_build(spark, tables_dir, "dim_patient", root)
 
 
-def dim_payment_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payment dimension of the raw export."""
-    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_payment")
+def dim_clinical_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The clinical dimension of the raw export (fails on a repeated business key), in place of the one published before."""
+    return _dimension_build(spark, tables_dir, "dim_clinical", root)
 
 
-def dim_admission_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The admission dimension of the raw export (fails on a repeated business key)."""
-    return dims.checked_dimension(prepare_staging(spread(discharges(spark, tables_dir))), "dim_admission")
+def dim_payment_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The payment dimension of the raw export, in place of the one published before."""
+    return _dimension_build(spark, tables_dir, "dim_payment", root)
+
+
+def dim_admission_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The admission dimension of the raw export (fails on a repeated business key), in place of the one published before."""
+    return _dimension_build(spark, tables_dir, "dim_admission", root)
 
 
 def staging_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,8 +141,8 @@ def fact_encounter_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export rows that the build leaves out of the fact, for audit."""
-    stg = staged(discharges(spark, tables_dir), narrow=False)
-    return rejects_of(stg, derive_dimensions(stg), broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
+    raw = discharges(spark, tables_dir)
+    return rejects_of(prepare_staging(raw), derive_dimensions(staged(raw)), broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
 
 
 def fact_layout_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -73,17 +73,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def is_narrow(df: DataFrame) -> bool:
-    """True when ``df`` has fewer partitions than the cluster has task slots (planning only, no job).
-
-    Sessions that cannot tell (Spark Connect) treat every input as wide.
-    """
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
 def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Runs independent Spark actions from parallel driver threads and returns their results by name.
 
@@ -110,16 +99,3 @@ def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object
     if errors:
         raise errors[0]
     return {name: results[name] for name in steps}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input that arrives in fewer partitions than the cluster has task slots.
-
-    A large export arrives as many file splits and is returned unchanged; a
-    small one (a single file or row group) would otherwise run every per-row
-    step in one task, so it is redistributed round-robin over the default
-    parallelism first.  Planning the scan to count its partitions runs no job.
-    """
-    if not is_narrow(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -22,6 +22,7 @@ from ..operators.measures import (
     to_double,
     top_k,
 )
+from ..sources.tables import STORED_TABLE_FILES
 from .dimensions import DIMENSION_IDS, DIMENSION_KEYS
 from .warehouse import Warehouse
 
@@ -121,6 +122,7 @@ def _key_violations(df: DataFrame, col: str, null_counts: bool) -> DataFrame:
 def check_constraints(wh: Warehouse) -> DataFrame:
     """Violations of the declared primary-key, unique, not-null and foreign-key rules: eighteen rows.
 
+    Tables go by the names that they are stored under.
     Dimensions: 'primary_key' (id NULL or shared) and 'unique_key' (non-NULL
     business key shared); the hospital dimension also 'not_null' on its name.
     Fact: 'primary_key' on encounter_id, 'not_null' on the four required ids,
@@ -129,13 +131,13 @@ def check_constraints(wh: Warehouse) -> DataFrame:
     dims = wh.dimensions.by_name()
     parts = []
     for name, dim in dims.items():
-        parts.append(_violations(name, "primary_key", _key_violations(dim, DIMENSION_IDS[name], True)))
-        parts.append(_violations(name, "unique_key", _key_violations(dim, DIMENSION_KEYS[name], False)))
+        parts.append(_violations(STORED_TABLE_FILES[name], "primary_key", _key_violations(dim, DIMENSION_IDS[name], True)))
+        parts.append(_violations(STORED_TABLE_FILES[name], "unique_key", _key_violations(dim, DIMENSION_KEYS[name], False)))
         if name == "dim_hospital":
             nulls = dim.agg(count_when(F.col("facility_name").isNull()).alias("v"))
-            parts.append(_violations(name, "not_null", nulls))
+            parts.append(_violations(STORED_TABLE_FILES[name], "not_null", nulls))
     fact = wh.fact
-    table = "fact_hospital_encounter"
+    table = STORED_TABLE_FILES["fact_hospital_encounter"]
     parts.append(_violations(table, "primary_key", _key_violations(fact, "encounter_id", True)))
     parts.append(_fact_reference_violations(fact, dims, table))
     return _union(parts)

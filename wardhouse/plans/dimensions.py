@@ -237,11 +237,6 @@ def check_keys(dims: Dimensions) -> dict[str, KeyProfile]:
     return profiles
 
 
-def assert_unique_keys(dims: Dimensions) -> dict[str, int]:
-    """Fails when any dimension holds a business key twice; returns the row counts."""
-    return {name: p.rows for name, p in check_keys(dims).items()}
-
-
 def checked_dimension(stg: DataFrame, name: str) -> DataFrame:
     """One dimension, stored in the shared folder and checked for repeated business keys."""
     builder, key = DIMENSION_BUILDERS[name]

@@ -106,8 +106,8 @@ def regional_market_leaders(wh: Warehouse, min_cases: int = 100, top: int = 5) -
 
 def _facility_mean_costs(wh: Warehouse, min_cases: int) -> DataFrame:
     groups = _regional_facility_volumes(wh, min_cases)
-    # One double per group, used for both the quartiles and the banding.
-    m = F.col("cost__sum").cast(T.DoubleType()) / F.col("cost__n").cast(T.DoubleType())
+    # In cents: both are whole numbers, so groups with the same exact mean get the same double.
+    m = (F.col("cost__sum") * 100).cast(T.DoubleType()) / F.col("cost__n").cast(T.DoubleType())
     return groups.withColumn("m", m)
 
 
@@ -138,8 +138,8 @@ def regional_cost_quartiles(wh: Warehouse, min_cases: int = 100, low: float = 0.
         quartiles.select(
             "region",
             F.col("facilities").cast(T.LongType()).alias("facilities"),
-            F.col("p_low").alias("p25_cost"),
-            F.col("p_high").alias("p75_cost"),
+            (F.col("p_low") / 100).alias("p25_cost"),
+            (F.col("p_high") / 100).alias("p75_cost"),
         )
         .distinct()
         .transform(sort_small, asc_last("region"))
@@ -184,8 +184,8 @@ def regional_market_share(wh: Warehouse, min_cases: int = 100, top: int = 10) ->
 # ---------------------------------------------------------- 2. clinical operations
 
 
-# Places kept by each stay's cost ÷ stay before the mean of ratios is rounded.
-DAILY_PLACES = 16
+# Each stay's summed cents ÷ stay is kept as a whole number of cents over 10 to this power.
+DAILY_PLACES = 14
 
 
 def severity_benchmark(wh: Warehouse) -> DataFrame:
@@ -195,7 +195,9 @@ def severity_benchmark(wh: Warehouse) -> DataFrame:
     positive stay and a cost (not total cost over total days).  Rows are
     first aggregated by label and stay: every measure is a sum or a count, so
     that grain rolls up exactly, and the division happens once per stay value
-    (kept to 16 places) instead of once per row.
+    instead of once per row.  Each quotient is rounded to 16 places of a
+    dollar, which is less than one unit off; a mean that lies within that
+    error of a half is taken for a half, and rounds away from zero.
     """
     rows = join_star(complete_fact(wh), _clinical(wh, "severity_label"))
     los = F.col("length_of_stay")
@@ -208,7 +210,8 @@ def severity_benchmark(wh: Warehouse) -> DataFrame:
         count_when(eligible).alias("daily_rows"),
         count_when(F.col("has_procedure")).alias("procedures"),
     )
-    quotient = ratio(F.col("daily_cost"), F.col("length_of_stay"), DAILY_PLACES, MONEY_SCALE)
+    cents = (F.col("daily_cost") * 100).cast("decimal(38,0)")
+    quotient = ratio_of_integers(cents * F.lit(10**DAILY_PLACES), F.col("length_of_stay"), 0)
     groups = by_stay.groupBy("severity_label").agg(
         F.sum("n").alias("n"),
         F.sum("cost__sum").alias("cost__sum"),
@@ -216,9 +219,12 @@ def severity_benchmark(wh: Warehouse) -> DataFrame:
         F.sum(F.col("length_of_stay").cast("long") * F.col("stay_rows")).alias("los__sum"),
         F.sum("stay_rows").alias("los__n"),
         F.sum(quotient).alias("daily__sum"),
+        F.count(quotient).alias("daily__parts"),
         F.sum("daily_rows").alias("daily__n"),
         F.sum("procedures").alias("procedures"),
     )
+    off = F.when(F.col("daily__sum") < 0, -F.col("daily__parts")).otherwise(F.col("daily__parts"))
+    daily = ratio_of_integers(F.col("daily__sum") + off, F.col("daily__n").cast("decimal(18,0)") * F.lit(10 ** (DAILY_PLACES + 2)), 2)
     label_order = (
         F.when(F.col("severity_label") == HIGH_SEVERITY, 0)
         .when(F.col("severity_label") == LOW_MODERATE_SEVERITY, 1)
@@ -229,7 +235,7 @@ def severity_benchmark(wh: Warehouse) -> DataFrame:
         F.col("n").alias("total_cases"),
         to_double(money_mean("cost")).alias("avg_cost"),
         to_double(exact_mean("los", 1)).alias("avg_los"),
-        to_double(exact_mean("daily", 2, DAILY_PLACES)).alias("avg_daily_intensity"),
+        to_double(daily).alias("avg_daily_intensity"),
         to_double(percent(F.col("procedures"), F.col("n"), 1)).alias("procedure_rate_pct"),
         label_order.alias("_order"),
     ).transform(sort_small, "_order", asc_last("severity_label")).drop("_order")

@@ -4,7 +4,7 @@
 WITH g AS (
     SELECT h.hospital_service_area AS region, h.facility_name, COUNT(*) AS n,
            SUM(CAST(f.total_costs * 100 AS HUGEINT)) AS cost_cents, COUNT(f.total_costs) AS cost_n,
-           CAST(SUM(CAST(f.total_costs * 100 AS HUGEINT)) AS DOUBLE) / 100 / CAST(COUNT(f.total_costs) AS DOUBLE) AS m
+           CAST(SUM(CAST(f.total_costs * 100 AS HUGEINT)) AS DOUBLE) / CAST(COUNT(f.total_costs) AS DOUBLE) AS m
     FROM wh_encounter f JOIN wh_hospital h ON f.hospital_id = h.hospital_id
     WHERE f.has_complete_data
     GROUP BY h.hospital_service_area, h.facility_name
@@ -20,7 +20,7 @@ WITH g AS (
     FROM ranked, (VALUES (CAST(0.25 AS DOUBLE)), (CAST(0.75 AS DOUBLE))) ps(p)
 ), q AS (
     SELECT pos.region, pos.p,
-           CASE WHEN pos.lo = pos.hi THEN MAX(CASE WHEN r.i = pos.lo THEN r.m END)
+           CASE WHEN MIN(CASE WHEN r.i IN (pos.lo, pos.hi) THEN r.m END) = MAX(CASE WHEN r.i IN (pos.lo, pos.hi) THEN r.m END) THEN MAX(CASE WHEN r.i = pos.lo THEN r.m END)
                 ELSE (pos.hi - pos.position) * MAX(CASE WHEN r.i = pos.lo THEN r.m END)
                      + (pos.position - pos.lo) * MAX(CASE WHEN r.i = pos.hi THEN r.m END) END AS v
     FROM pos JOIN ranked r ON r.region = pos.region

@@ -16,11 +16,10 @@ import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, is_narrow, materialize, run_concurrently, spread
+from ..operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, materialize, run_concurrently
 from ..sources.schema import DIMENSIONS, FACT
 from ..sources.tables import (
     STORED_TABLE_FILES,
@@ -38,6 +37,7 @@ from .dimensions import (
     SEQUENCE_IDS,
     Dimensions,
     check_keys,
+    checked_dimension,
     dimension_table,
 )
 from .fact import fact_table
@@ -49,6 +49,7 @@ RUNS = "runs"
 COMMIT_MARKER = "_committed"
 STAGING = "staging"
 LOOKUPS = "lookups"
+DIMENSION_TABLES = "dimensions"
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ class Warehouse:
     payment: DataFrame
     admission: DataFrame
     fact: DataFrame
+    staging: DataFrame | None = None  # what a build made the tables from
 
     @property
     def dimensions(self) -> Dimensions:
@@ -93,20 +95,13 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
-def staged(raw: DataFrame, narrow: bool = True) -> DataFrame:
-    """Prepared staging of a raw export, ready to be scanned several times.
+def staged(raw: DataFrame) -> DataFrame:
+    """Prepared staging of a raw export, written once: the columns that the dimensions and the fact read.
 
-    With ``narrow`` only the columns the dimensions and the fact read are
-    kept.  A small input that had to be redistributed is kept on the
-    executors (recomputable from the input if an executor is lost) rather
-    than shuffled again for every scan; a large input is scanned lazily.
+    The export is read here and nowhere else, whatever its size, so every
+    table built from the result shows the same state of it.
     """
-    stg = prepare_staging(spread(raw))
-    if narrow:
-        stg = narrow_staging(stg)
-    if is_narrow(raw):
-        stg = stg.persist(StorageLevel.MEMORY_AND_DISK)
-    return stg
+    return materialize(narrow_staging(prepare_staging(raw)))
 
 
 def derive_dimensions(stg: DataFrame) -> Dimensions:
@@ -135,10 +130,9 @@ def _dimensions(tables: dict[str, DataFrame]) -> Dimensions:
 def derive_warehouse(raw: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> Warehouse:
     """The warehouse of a raw export without publishing it.
 
-    Dimensions are stored in the shared folder; the fact stays a
-    lazy plan, a map-only pass over the export with broadcast key lookups, so
-    a report over it reads the export once more and shuffles only its own
-    partial aggregates.
+    Staging and dimensions are stored in the shared folder; the fact stays a
+    lazy plan, a map-only pass over staging with broadcast key lookups, so a
+    report over it shuffles only its own partial aggregates.
     """
     stg = staged(raw)
     dims = derive_dimensions(stg)
@@ -168,27 +162,24 @@ def build_warehouse(
     Steps, each reading the previous step's stored output:
 
     1. staging: the export columns that tables use, with cleaned money,
-       stays and flags, written once (every money value is cast here, so
-       malformed text fails the build before any table exists);
+       stays and flags, written once to the shared folder (every money value
+       is cast here, so malformed text fails the build before any table exists);
     2. the five dimensions (as concurrent jobs), written with their key
        texts as lookups and checked for repeated business keys (a repeat
-       fails the build before any dimension table or the fact is written),
-       then written as the tables, alongside step 3;
+       fails the build before any table is written), then written as tables;
     3. the fact: one map-only pass over staging that joins each row's key
-       texts to the broadcast lookups (no per-row MD5), written clustered for
-       lookups by year, hospital, clinical id and cost;
+       texts to the broadcast lookups (no per-row MD5), stored once and
+       then written clustered for lookups by year, hospital, clinical id and cost;
     4. the commit marker, which publishes the run.
 
-    ``stop_after`` names a step after which to stop without publishing, which
-    is what an interrupted build leaves behind.
+    ``stop_after`` (``staging``, ``dimensions`` or the fact's name) ends the
+    build after that step without publishing, which is what an interruption leaves behind.
     """
     spark = raw.sparkSession
     run_id = run_id or new_run_id()
     folder = run_folder(root, run_id)
 
-    staging_path = os.path.join(folder, STAGING)
-    write_new(narrow_staging(prepare_staging(spread(raw))), staging_path)
-    stg = spark.read.parquet(staging_path)
+    stg = staged(raw)
     if stop_after == STAGING:
         return None
 
@@ -201,12 +192,6 @@ def build_warehouse(
         write_new(DIMENSION_BUILDERS[name][0](stg, ids), path)
         return spark.read.parquet(path)
 
-    if stop_after in paths:
-        # An interrupted build: some dimensions rewritten, the rest not.
-        for name in DIMENSION_BUILDERS:
-            write_new(dimension_table(write_lookup(name)), paths[name])
-            if name == stop_after:
-                return None
     lookups = run_concurrently({name: (lambda n=name: write_lookup(n)) for name in DIMENSION_BUILDERS})
     profiles = check_keys(_dimensions(lookups))
     for name, profile in profiles.items():
@@ -214,14 +199,15 @@ def build_warehouse(
             lookups[name] = write_lookup(name, SEQUENCE_IDS)
     dims = replace(_dimensions(lookups), row_counts={n: p.rows for n, p in profiles.items()})
 
-    # Only checked dimensions become tables; they are written alongside the
-    # fact, which reads the lookups.  The fact has at most as many rows as
-    # staging, whose Parquet footers give the count cheaply.
+    # Only checked dimensions become tables.
+    run_concurrently({name: (lambda n=name: write_new(dimension_table(lookups[n]), paths[n])) for name in DIMENSION_BUILDERS})
+    if stop_after == DIMENSION_TABLES:
+        return None
+
+    # Clustering reads its input twice, to find the ranges and to write them: the joins run before it, once.
     fact_path = os.path.join(folder, FACT)
-    partitions = layout_partitions(stg.count())
-    writes = {name: (lambda n=name: write_new(dimension_table(lookups[n]), paths[n])) for name in DIMENSION_BUILDERS}
-    writes[FACT] = lambda: write_fact_layout(fact_table(stg, dims, broadcast_max_rows), fact_path, partitions)
-    run_concurrently(writes)
+    fact = materialize(fact_table(stg, dims, broadcast_max_rows))
+    write_fact_layout(fact, fact_path, layout_partitions(fact.count(), spark.sparkContext.defaultParallelism))
     tables = {name: read_table(spark, paths[name], name) for name in DIMENSION_BUILDERS}
     tables[FACT] = read_fact_layout(spark, fact_path)
     if stop_after == FACT:
@@ -229,7 +215,7 @@ def build_warehouse(
 
     _commit(spark, root, run_id)
     log.info("published warehouse run %s under %s", run_id, root)
-    return Warehouse.from_names(tables)
+    return replace(Warehouse.from_names(tables), staging=stg)
 
 
 def _commit(spark: SparkSession, root: str, run_id: str) -> None:
@@ -326,10 +312,7 @@ def diff_latest_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Reads the six tables of the newest published run of a warehouse root."""
-    folder = run_folder(root, committed_run(spark, root))
-    tables = {name: read_table(spark, os.path.join(folder, name), name) for name in DIMENSIONS}
-    tables[FACT] = read_fact_layout(spark, os.path.join(folder, FACT))
-    return Warehouse.from_names(tables)
+    return scan_run(spark, root, committed_run(spark, root))
 
 
 def publish_fact(fact: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
@@ -343,7 +326,7 @@ def publish_fact(fact: DataFrame, root: str, run_id: str | None = None) -> DataF
     spark = fact.sparkSession
     run_id = run_id or new_run_id()
     path = os.path.join(run_folder(root, run_id), FACT)
-    write_fact_layout(fact, path, layout_partitions(fact.count()))
+    write_fact_layout(fact, path, layout_partitions(fact.count(), spark.sparkContext.defaultParallelism))
     _commit(spark, root, run_id)
     return read_fact_layout(spark, path)
 
@@ -358,3 +341,22 @@ def read_stored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.from_names({
         name: read_table(spark, table_path(folder, stem), name) for name, stem in STORED_TABLE_FILES.items()
     })
+
+
+def publish_dimension(raw: DataFrame, name: str, root: str) -> DataFrame:
+    """Builds one dimension of a raw export and publishes it as a new run of ``root``, in place of the earlier one.
+
+    A business key that repeats fails the build before anything is published,
+    which leaves the earlier table to readers.  ``root`` holds this dimension only.
+    """
+    spark = raw.sparkSession
+    dim = checked_dimension(prepare_staging(raw), name)
+    run_id = new_run_id()
+    write_new(dim, os.path.join(run_folder(root, run_id), name))
+    _commit(spark, root, run_id)
+    return scan_published_dimension(spark, name, root)
+
+
+def scan_published_dimension(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """The newest published table of a dimension's root."""
+    return read_table(spark, os.path.join(run_folder(root, committed_run(spark, root)), name), name)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schema import RAW_SCHEMA
 
@@ -31,19 +32,29 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "false",
+    # Every line is parsed whole, so that a ragged one fails also where a query reads only some columns.
+    "columnPruning": "false",
 }
 
 
+def no_blank_lines(text: DataFrame) -> DataFrame:
+    """No rows, but an error for a blank line in ``text`` (``value``), which the CSV reader would pass over."""
+    blank = F.col("value").rlike(r"^[\x00-\x20]*$")
+    found = text.where(F.when(blank, F.raise_error(F.lit("blank line in an export file"))).otherwise(F.lit(False)))
+    return found.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields))
+
+
 def read_export_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Reads export CSV files (files, folders or globs) into the staging schema.
 
-    Column pruning of the CSV parser is switched off for the session so that
-    a ragged line fails the load even when a query reads only some columns.
+    A ragged or blank line fails the load, whichever columns a query reads.
     ``multi_line`` allows quoted line breaks at the price of reading each file
     in one task; the export has none, so files split freely by default.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     reader = spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS)
     if multi_line:
         reader = reader.option("multiLine", "true")
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    paths = list(paths) if not isinstance(paths, str) else paths
+    if multi_line:
+        return reader.csv(paths)
+    return reader.csv(paths).unionAll(no_blank_lines(spark.read.text(paths)))

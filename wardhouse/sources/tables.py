@@ -30,14 +30,14 @@ FACT_BLOOM_FILTER_COLUMNS = ["hospital_id", "clinical_id"]
 LAYOUT_ROWS_PER_FILE = 10_000_000
 
 
-def layout_partitions(rows: int, rows_per_file: int = LAYOUT_ROWS_PER_FILE) -> int:
-    """Number of range partitions (and so files) for a fact of ``rows`` rows.
+def layout_partitions(rows: int, slots: int = 1, rows_per_file: int = LAYOUT_ROWS_PER_FILE) -> int:
+    """Number of range partitions (and so files) for a fact of ``rows`` rows: one for each task slot at least.
 
     Range partitions cannot be split at run time, so their number must follow
     the data: a fixed default would give each task hundreds of gigabytes at
     full scale.
     """
-    return max(1, -(-rows // rows_per_file))
+    return max(slots, -(-rows // rows_per_file))
 
 
 def table_path(folder: str, stem: str) -> str:

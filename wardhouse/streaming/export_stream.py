@@ -15,17 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.export_csv import CSV_OPTIONS
+from ..sources.export_csv import CSV_OPTIONS, no_blank_lines
 from ..sources.schema import RAW_SCHEMA
 
 
 def export_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the staging rows of every export file in ``landing``."""
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    reader = spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS)
+    readers = [spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS), spark.readStream]
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(landing)
+        readers = [r.option("maxFilesPerTrigger", str(max_files_per_trigger)) for r in readers]
+    return readers[0].csv(landing).unionAll(no_blank_lines(readers[1].text(landing)))
 
 
 def load_new_exports(
