@@ -22,6 +22,8 @@ BLOCK_DOCS = 1_000
 NO_SOURCE = ""
 # Weights are worked out on the driver, from one number for each source.
 MAX_SOURCES = 1_000_000
+# Up to this many sources, each task gets all weights; beyond, rows are shuffled to them.
+BROADCAST_SOURCES = 100_000
 
 
 def tempered(shares: dict[str, float], exponent: float) -> dict[str, float]:
@@ -88,6 +90,8 @@ def mix_sources(
         (r["source"], r["tokens"], round(weights.get(r["source"], 0) * wanted), -(-r["docs"] // block_docs)) for r in found
     ]
     plan = docs.sparkSession.createDataFrame(plan, "source string, tokens long, quota long, blocks long")
+    if len(found) <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
 
     # A document's block follows from its draw alone, so no source is ever sorted as a whole.
     rows = rows.join(plan, "source").withColumn("block", F.pmod(F.xxhash64("draw"), F.col("blocks")))
