@@ -109,7 +109,7 @@ def test_language_is_told_on_texts_not_learned_from(make_docs):
     assert {r.lang_pred for r in identify_language(docs, learn_profiles(docs.limit(0))).collect()} == {"und"}
 
 
-def test_passages_with_replaced_words_are_found(spark, make_docs):
+def test_passages_with_replaced_words_are_found(spark, make_docs, monkeypatch):
     items = [(k, " ".join(prose(50 + k, 13 + 9 * k))) for k in range(4)] + [(8, "too short"), (9, None), (0, " ".join(prose(50, 13)))]
     tests = spark.createDataFrame(items, "item_id long, text string")
     rows = []
@@ -128,6 +128,10 @@ def test_passages_with_replaced_words_are_found(spark, make_docs):
     assert kept.columns == docs.columns and kept.count() == 30 + len(ODD)
     assert benchmark_overlaps(docs, tests.limit(0)).count() == 0
 
+    # A benchmark too large to be sent to every task gives the same passages.
+    monkeypatch.setattr("wardhouse.llm.decontaminate.broadcast_if_small", lambda table: table)
+    assert sorted(benchmark_overlaps(docs, tests).collect()) == sorted(found)
+
 
 def test_model_beats_single_words_and_base_is_exact(make_docs):
     chain = prose(1, 50)

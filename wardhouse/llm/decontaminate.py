@@ -5,8 +5,9 @@ hashed, those at its ``0``s may differ.  The hashes of the test items are
 joined with those of all training positions, and each hit is verified by
 comparing the item with the document's words around it, place by place, so
 that a passage with some words replaced is still found.  Only DataFrame
-expressions are used, and a document's hashes never leave the task that reads
-it while the test hashes are few enough to be sent to every task.
+expressions are used.  While the test hashes are few enough to be sent to every
+task, a document's hashes never leave the task that reads it; beyond that, they
+are shuffled without their text.
 """
 
 from __future__ import annotations
@@ -53,15 +54,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     items = materialize(benchmark.select("item_id", words(F.col("text")).alias("item")).distinct())
     tests = _seeds(items.withColumnRenamed("item", "words"), "item_id")
     tests = materialize(tests.select("item_id", F.size("words").alias("size"), F.col("place").alias("item_place"), "seed").distinct())
-    hits = _seeds(docs.select("doc_id", words(F.col("text")).alias("words")), "doc_id").join(
-        broadcast_if_small(tests), "seed"
-    )
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), words(F.col("text")).alias("words"))
+    # Seeds travel without their text, which would otherwise be sent once for each of its words.
+    hits = _seeds(texts, "row").select("row", "place", "seed").join(broadcast_if_small(tests), "seed")
     start = F.col("place") - F.col("item_place")
+    hits = materialize(hits.select("row", "item_id", start.alias("doc_word"), "size").distinct())
     # Only the words that the item may cover go on from here.
-    hits = hits.select(
-        "doc_id", "item_id", start.alias("doc_word"),
-        F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("size") + F.least(start, F.lit(0))).alias("part"),
-    ).distinct()
+    begin = F.greatest("doc_word", F.lit(0)) + 1
+    part = F.slice("words", begin, F.col("size") + F.least("doc_word", F.lit(0)))
+    hits = texts.join(broadcast_if_small(hits), "row").select("doc_id", "item_id", "doc_word", part.alias("part")).distinct()
     both = hits.join(items, "item_id")
     lead = F.greatest(-F.col("doc_word"), F.lit(0))
     equal = F.transform("item", lambda w, i: F.when(w == F.get("part", i - lead), 1).otherwise(0))
