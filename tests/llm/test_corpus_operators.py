@@ -215,6 +215,22 @@ def test_vector_links_match_brute_force(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_pairs_across_many_centres_are_found(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr("wardhouse.llm.vector_graph.SHARD_VECTORS", 60)
+    draw = np.random.default_rng(8)
+    one = draw.normal(size=(1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = draw.normal(size=(1500, 64))
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    both = np.concatenate([one, 0.91 * one + (1 - 0.91**2) ** 0.5 * aside])  # pairs without other links
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(both)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table).where("n_links = 1 and component_id = vec_id % 1500").count()
+    assert found >= 0.985 * len(both)
+
+
 def test_numbers_that_are_no_credentials_are_removed(make_docs):
     # All credentials are made up for the test.
     key = lambda k: hashlib.sha1(str(k).encode()).hexdigest()

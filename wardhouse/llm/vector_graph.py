@@ -5,9 +5,11 @@ links its vectors by robust pruning: a neighbour is kept unless one that was
 kept already is much nearer to it.  A vector's lists from both shards are put
 together, and the graph is searched for every vector: greedily from the
 medoids of the nearest shards, and once inside the wanted range, through all
-neighbours that lie in it, into other shards too.  Links are verified in
-double precision, and a brute-force audit widens the search until it finds
-enough.
+neighbours that lie in it, into other shards too.  A vector whose only partner
+lies beyond its two centres has no links that lead there, so each one is also
+compared with all vectors of the next nearest centres.  Links are verified in
+double precision, and an audit against brute force adds centres until enough
+is found or every pair has been compared.
 """
 
 from __future__ import annotations
@@ -30,7 +32,10 @@ MAX_CENTRES = 4_096
 # Vectors that the centres are fitted on; all are indexed.
 CENTRE_SAMPLE = 20_000
 DEGREE, CANDIDATES, SPREAD = 20, 60, 1.2
-AUDITED, ENOUGH = 200, 0.97
+BEAM = 32
+# Nearest centres that a vector is compared with before the first audit.
+REACH = 8
+AUDITED, ENOUGH = 4_000, 0.99
 _GRAPH = "id long, neighbours array<long>, medoid boolean"
 
 
@@ -56,14 +61,14 @@ def _centres(vectors: DataFrame, count: int) -> np.ndarray:
     return centres
 
 
-def _placed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each vector with its two nearest centres: ``id``, ``vector``, ``centre`` and ``home`` (whether it is the nearest)."""
+def _placed(vectors: DataFrame, centres: np.ndarray, ranks: list[int]) -> DataFrame:
+    """Each vector with its centres of these ``ranks`` (0 is the nearest): ``id``, ``vector``, ``centre`` and ``home`` (rank 0)."""
     known = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if len(b)):
-            near = np.argsort(-(_matrix(batch["vector"]) @ known.value.T), axis=1)[:, :2]
-            for k in range(near.shape[1]):
+            near = np.argsort(-(_matrix(batch["vector"]) @ known.value.T), axis=1)
+            for k in (k for k in ranks if k < near.shape[1]):
                 columns = [batch["id"], batch["vector"], pa.array(near[:, k].astype(np.int32)), pa.array(np.full(len(batch), k == 0))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "centre", "home"])
 
@@ -145,75 +150,113 @@ def _searcher(least: float, beam: int) -> Callable[[pa.Table, pa.Table], pa.Tabl
     return search
 
 
-def _audit(vectors: DataFrame, links: DataFrame, least: float) -> float:
-    """The share of the links of a few vectors, compared with all others, that was found."""
+def _comparer(least: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def compare(queries: pa.Table, nodes: pa.Table) -> pa.Table:
+        """All links between the queries and a shard's vectors."""
+        low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if len(queries) and len(nodes):
+            ids, points = nodes["id"].to_numpy(), _matrix(nodes["vector"])
+            for begin in range(0, len(queries), 500):
+                part = queries.slice(begin, 500)
+                x, y = np.nonzero(_matrix(part["vector"]) @ points.T >= least)
+                x, y = part["id"].to_numpy()[x], ids[y]
+                low.append(np.minimum(x, y)[x != y])
+                high.append(np.maximum(x, y)[x != y])
+        return pa.table({"a": np.concatenate(low), "b": np.concatenate(high)})
+
+    return compare
+
+
+def _met(asked: DataFrame, nodes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], kinds: str) -> DataFrame:
+    """What ``work`` makes of the queries for each shard, in blocks of bounded size, and the shard's vectors."""
+    key = ["centre", "shard", "block"]
+    loads = asked.groupBy("centre", "shard").agg(F.ceil(F.count("*") / (4 * SHARD_VECTORS)).cast("int").alias("blocks"))
+    asked = asked.join(loads, ["centre", "shard"]).withColumn("block", F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks")))
+    copies = nodes.join(loads, ["centre", "shard"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return materialize(asked.drop("blocks").groupBy(*key).cogroup(copies.drop("blocks").groupBy(*key)).applyInArrow(work, kinds))
+
+
+def _true_links(vectors: DataFrame, least: float) -> DataFrame:
+    """All links of a random sample of vectors, compared with all others: ``id`` (the sampled one), ``a`` and ``b``."""
     sample = vectors.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDITED).select("id", "vector").toArrow()
-    # Most vectors have no links: half of the audit takes some that have.
-    some = links.select(F.col("a").alias("id")).distinct().orderBy(F.xxhash64("id")).limit(AUDITED)
-    some = vectors.join(F.broadcast(some), "id", "left_semi").select("id", "vector").toArrow()
-    ids, points = np.append(sample["id"], some["id"]).astype(np.int64), np.concatenate([_matrix(t["vector"]) for t in (sample, some) if len(t)])
-    known = vectors.sparkSession.sparkContext.broadcast((ids, points))
+    known = vectors.sparkSession.sparkContext.broadcast((sample["id"].to_numpy(), _matrix(sample["vector"])))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, points = known.value
-        for batch in (b for b in batches if len(b)):
-            own = batch["id"].to_numpy()
-            x, y = np.nonzero(_matrix(batch["vector"]) @ points.T >= least)
-            x, y = own[x][own[x] != ids[y]], ids[y][own[x] != ids[y]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+        for batch in batches:
+            for begin in range(0, len(batch), 500):
+                part = batch.slice(begin, 500)
+                x, y = np.nonzero(_matrix(part["vector"]) @ points.T >= least)
+                x, y = part["id"].to_numpy()[x], ids[y]
+                x, y = x[x != y], y[x != y]
+                yield pa.RecordBatch.from_arrays([pa.array(y), pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["id", "a", "b"])
+
+    return materialize(vectors.select("id", "vector").mapInArrow(compare, "id long, a long, b long"))
+
+
+def _recall(true: DataFrame, links: DataFrame) -> float:
+    """The share of its links that was found for a sampled vector, on average over those that have any."""
+    found = true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left")
+    shares = found.groupBy("id").agg(F.avg(F.coalesce("found", F.lit(0))).alias("share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
-    true = materialize(vectors.select("id", "vector").mapInArrow(compare, "a long, b long").distinct())
-    wanted = true.count()
-    return true.join(links, ["a", "b"], "left_semi").count() / wanted if wanted else 1.0
+
+def _graph_links(placed: DataFrame, vectors: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """The links that a search of the graph finds, and the vectors with their home shards."""
+    graph = materialize(placed.select("centre", "shard", "id", "vector").groupBy("centre", "shard").applyInArrow(_link_shard, _GRAPH))
+    lists = graph.groupBy("id").agg(
+        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"), F.max("medoid").alias("medoid")
+    )
+    homes = placed.where("home").select("centre", "shard", "id", "vector")
+    nodes = materialize(homes.join(lists, "id").select("centre", "shard", "id", "vector", "neighbours", "medoid"))
+    every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    asked = placed.select("centre", every.alias("shard"), "id", "vector", F.lit(None).cast("array<long>").alias("starts"))
+    asked, found = materialize(asked), None
+    visited = asked.select("id", "centre", "shard")
+    while asked.limit(1).count():
+        some = _met(asked, nodes, _searcher(least, BEAM), "query long, node long, found boolean")
+        links = some.where("found").select(F.least("query", "node").alias("a"), F.greatest("query", "node").alias("b"))
+        found = links if found is None else found.unionAll(links)
+        # Links lead on into shards that a vector hasn't been compared with.
+        onward = some.where("not found").join(nodes.select(F.col("id").alias("node"), "centre", "shard"), "node")
+        onward = onward.groupBy(F.col("query").alias("id"), "centre", "shard").agg(F.collect_set("node").alias("starts"))
+        onward = onward.join(visited, ["id", "centre", "shard"], "left_anti").join(vectors.select("id", "vector"), "id")
+        asked = materialize(onward.select("centre", "shard", "id", "vector", "starts"))
+        visited = visited.unionAll(asked.select("id", "centre", "shard"))
+    return found, nodes.select("centre", "shard", "id", "vector")
 
 
 def _links(vectors: DataFrame, least: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of ``vectors`` (``id``, ``vector``) with a cosine of ``least`` or more."""
     total = vectors.count()
-    pair = "a long, b long"
     if total < 2:
-        return vectors.sparkSession.createDataFrame([], pair)
-    placed = materialize(_placed(vectors, _centres(vectors, -(-total // SHARD_VECTORS))))
+        return vectors.sparkSession.createDataFrame([], "a long, b long")
+    centres = _centres(vectors, -(-total // SHARD_VECTORS))
+    placed = materialize(_placed(vectors, centres, [0, 1]))
     # A crowded centre has several shards, and the queries for a shard come in blocks of the same size.
     sizes = placed.groupBy("centre").agg(F.ceil(F.count("*") / (2 * SHARD_VECTORS)).cast("int").alias("shards"))
-    placed = placed.join(F.broadcast(sizes), "centre")  # a row for each centre: MAX_CENTRES at most
-    placed = placed.withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
-    graph = materialize(placed.select("centre", "shard", "id", "vector").groupBy("centre", "shard").applyInArrow(_link_shard, _GRAPH))
-    lists = graph.groupBy("id").agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"), F.max("medoid").alias("medoid")
-    )
-    nodes = materialize(placed.where("home").select("id", "vector", "centre", "shard", "shards").join(lists, "id"))
+    sizes = F.broadcast(materialize(sizes))  # a row for each centre: MAX_CENTRES at most
+    placed = placed.join(sizes, "centre").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
+    found, homes = _graph_links(placed, vectors, least)
 
-    beam = 32
+    true = _true_links(vectors, least)
+    every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    compared, ranks = set(), range(2, REACH)
     while True:
-        search = _searcher(least, beam)
-        every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        asked = placed.select("id", "vector", "centre", every.alias("shard"), F.lit(None).cast("array<long>").alias("starts"))
-        asked, found = materialize(asked), None
-        visited = asked.select("id", "centre", "shard")
-        while asked.limit(1).count():
-            loads = asked.groupBy("centre", "shard").agg(F.ceil(F.count("*") / (4 * SHARD_VECTORS)).cast("int").alias("blocks"))
-            asked = asked.join(loads, ["centre", "shard"]).withColumn("block", F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks")))
-            copies = nodes.join(loads, ["centre", "shard"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            key = ["centre", "shard", "block"]
-            some = asked.select(*key, "id", "vector", "starts").groupBy(*key).cogroup(
-                copies.select(*key, "id", "vector", "neighbours", "medoid").groupBy(*key)
-            )
-            some = materialize(some.applyInArrow(search, "query long, node long, found boolean"))
-            links = some.where("found").select(F.least("query", "node").alias("a"), F.greatest("query", "node").alias("b"))
-            found = links if found is None else found.unionAll(links)
-            # Links lead on into shards that a vector hasn't been compared with.
-            onward = some.where("not found").join(nodes.select(F.col("id").alias("node"), "centre", "shard"), "node")
-            onward = onward.groupBy(F.col("query").alias("id"), "centre", "shard").agg(F.collect_set("node").alias("starts"))
-            onward = onward.join(visited, ["id", "centre", "shard"], "left_anti").join(vectors.select("id", "vector"), "id")
-            asked = materialize(onward.select("id", "vector", "centre", "shard", "starts"))
-            visited = visited.unionAll(asked.select("id", "centre", "shard"))
+        ranks = [k for k in ranks if k < len(centres) and k not in compared]
+        if ranks:
+            asked = _placed(vectors, centres, ranks).join(sizes, "centre")
+            asked = materialize(asked.select("centre", every.alias("shard"), "id", "vector"))
+            found = found.unionAll(_met(asked, homes, _comparer(least), "a long, b long"))
+            compared.update(ranks)
         found = materialize(found.distinct())
-        recall = _audit(vectors, found, least)
-        log.info("found %.3f of the audited links with a beam of %d", recall, beam)
-        if recall >= ENOUGH or beam >= 4 * SHARD_VECTORS:
+        if len(compared) == len(centres):
+            return found  # every pair has been compared
+        recall = _recall(true, found)
+        log.info("found %.4f of the audited links after %d of %d centres", recall, len(compared), len(centres))
+        if recall >= ENOUGH:
             return found
-        beam *= 4
+        ranks = range(max(REACH, 2 * len(compared)))
 
 
 def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
