@@ -164,6 +164,19 @@ def test_long_passages_are_found_wherever_they_stand(make_docs):
     assert kept[0] == rows[0] and kept[7] == rows[7] and shared not in kept[3] and "é" in kept[3] and kept[900] is None
 
 
+def test_passages_whose_parts_stand_in_earlier_documents_are_found(make_docs):
+    rows = []
+    for g in range(12):
+        shared = prose(300 + g, 60)
+        for k, part in ((1, shared[:45]), (2, shared[15:]), (5, shared), (7, shared)):
+            own = [prose(1000 * k + 2 * g + side, 40 + g) for side in (0, 1)]
+            rows.append((10 * g + k, " ".join([*own[0], f"a{k}", *part, f"b{k}", *own[1]]), "en", "s", 1))
+    rows += [(500 + k, " ".join([f"c{k}", *["again"] * 70, f"d{k}"]), "en", "s", 1) for k in range(2)]
+    found = {(r.doc_id, r.first_doc_id, r.words) for r in repeated_passages(make_docs(rows)).collect()}
+    assert {(10 * g + 7, 10 * g + 5, 60) for g in range(12)} == {r for r in found if r[0] < 500}
+    assert {r[:2] for r in found if r[0] >= 500} == {(501, 500)}
+
+
 def test_cuts_do_not_move_when_text_is_put_in():
     import numpy as np
 

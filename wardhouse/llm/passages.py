@@ -4,15 +4,15 @@ A gear rolling hash runs over a text's bytes, and a chunk ends wherever the
 hash is the smallest for ``REACH`` bytes on both sides.  Where a chunk ends
 thus depends on the bytes near by alone: text put in or taken out elsewhere
 moves no other chunk, and a passage gives the same chunks in every document.
-Chunks are then compared by digest.  Neighbouring ones that another document holds in the same order are
-a repeated passage, and its ends, which lie inside chunks that also hold other text,
-are found by comparing the bytes around it.
+A passage can thus only be repeated where other documents hold all chunks well
+inside it.  There, every run of as many words as a passage needs is hashed,
+and the first document with the same hash holds the whole run, not just parts
+of it.  Neighbouring runs with the same first document are one passage.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize
-from .words import text_bytes
+from .words import exact_hashes, text_bytes, word_places
 
 # Chunks have about twice as many bytes as a cut reaches to either side, and never fewer than that.
 REACH = 24
-# How far beyond its last shared cut a passage is followed; a cut comes much sooner in any prose.
-SLACK = 512
 # Bytes that a rolling hash takes in: a power of two.
 GEAR_BYTES = 16
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
@@ -91,80 +89,71 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(split, kinds)
 
 
-def _shared_runs(docs: DataFrame) -> DataFrame:
-    """Runs of neighbouring chunks that the smallest ``doc_id`` with such a chunk holds in the same order:
-    ``doc_id``, ``start``, ``end``, ``first_doc_id``, and ``shift``, how much further on they are there."""
-    found = materialize(chunks(docs))
-    shared = found.groupBy("digest").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min_by("start", "doc_id").alias("there")
-    )
-    again = found.join(shared.where("first_doc_id <> last").drop("last"), "digest").where("doc_id <> first_doc_id")
-    again = again.withColumn("shift", F.col("there") - F.col("start")).drop("digest", "there").distinct()
-    same = ["doc_id", "first_doc_id", "shift"]
-    run = F.col("n") - F.dense_rank().over(Window.partitionBy(*same).orderBy("n"))
-    return again.withColumn("run", run).groupBy(*same, "run").agg(
-        F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end")
-    )
+def _runs_of_words(docs: DataFrame, words: int) -> DataFrame:
+    """Every run of ``words`` words that another document may hold: ``doc_id``, ``word`` (its first), ``start``, ``end``,
+    ``digest`` and ``once`` (false when the document had the same run before)."""
+    found = materialize(chunks(docs).select("doc_id", "n", "digest"))
+    shared = found.groupBy("digest").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x <> y")
+    shared = found.join(shared.select("digest"), "digest").groupBy("doc_id").agg(F.collect_set("n").alias("shared"))
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, at = text_bytes(batch["text"])
+            for i, (doc_id, known) in enumerate(zip(batch["doc_id"], batch["shared"], strict=True)):
+                text = data[at[i] : at[i + 1]]
+                starts, ends = word_places(text)
+                if len(starts) < words:
+                    continue
+                starts, ends = starts[: len(starts) - words + 1], ends[words - 1 :]
+                edges = cuts(text)
+                alone = np.ones(len(edges) - 1, dtype=np.int64)
+                if known.is_valid:
+                    alone[known.values.to_numpy()] = 0
+                alone = np.append(0, np.cumsum(alone))
+                # Chunks whose cuts depend on the run's own bytes only are the same wherever it stands.
+                first = np.searchsorted(edges, starts + REACH + GEAR_BYTES)
+                last = np.searchsorted(edges, ends - REACH - 1, side="right") - 1
+                word = np.flatnonzero((last <= first) | (alone[last] == alone[np.minimum(first, len(edges) - 1)]))
+                if not len(word):
+                    continue
+                starts, ends = starts[word], ends[word]
+                digests = exact_hashes(text, starts, ends)
+                once = np.zeros(len(word), dtype=bool)
+                once[np.unique(digests, return_index=True)[1]] = True
+                for k in range(0, len(word), 100_000):
+                    part = slice(k, k + 100_000)
+                    columns = [word[part].astype(np.int32), starts[part].astype(np.int32), ends[part].astype(np.int32), digests[part].view(np.int64), once[part]]
+                    ids = pa.array(np.full(len(columns[0]), doc_id.as_py(), dtype=np.int64))
+                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "word", "start", "end", "digest", "once"])
 
-def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Moves a run's ends outwards as far as both texts agree, to whole words, and counts its words."""
-    blanks = re.compile(rb"[\x20\x09-\x0D]")
-    for batch in batches:
-        rows = []
-        for r in batch.to_pylist():
-            own, other = r["own"], r["other"]
-            before = _common(own["before"][::-1], other["before"][::-1])
-            after = _common(own["after"], other["after"])
-            text = own["before"][len(own["before"]) - before :] + own["run"] + own["after"][:after]
-            start, end = r["start"] - before, r["end"] + after
-            # A word that goes on outside isn't shared as a whole.
-            if before < len(own["before"]) and not blanks.match(own["before"][-before - 1 :]) or before < len(other["before"]) and not blanks.match(other["before"][-before - 1 :]):
-                cut = blanks.search(text)
-                start, text = start + (cut.end() if cut else len(text)), text[cut.end() :] if cut else b""
-            if after < len(own["after"]) and not blanks.match(own["after"][after:]) or after < len(other["after"]) and not blanks.match(other["after"][after:]):
-                cut = max(text.rfind(c) for c in (b" ", b"\t", b"\n", b"\v", b"\f", b"\r"))
-                end, text = end - (len(text) - max(cut, 0)), text[: max(cut, 0)]
-            rows.append((r["doc_id"], start, end, len(text.split()), r["first_doc_id"]))
-        names = ["doc_id", "start", "end", "words", "first_doc_id"]
-        yield pa.RecordBatch.from_pydict({c: pa.array([r[k] for r in rows], pa.int64()) for k, c in enumerate(names)})
-
-
-def _common(a: bytes, b: bytes) -> int:
-    return next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").join(shared, "doc_id", "left")
+    kinds = "doc_id long, word int, start int, end int, digest long, once boolean"
+    return texts.select("doc_id", "text", "shared").mapInArrow(hashed, kinds)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages that an earlier document holds too: ``doc_id``, ``start``, ``size`` (in bytes), ``words``, ``first_doc_id``.
 
-    A passage has ``min_words`` whole words or more and stands word for word in the document ``first_doc_id``,
-    the smallest ``doc_id`` to hold some chunk of it.  Passages may overlap
-    when several documents hold parts of one.  Null and empty texts and rows without a
-    ``doc_id`` hold nothing; repeated rows are one document.  The same few
-    words over and over have no cuts and count only with what surrounds them.
+    A passage has ``min_words`` whole words or more and stands word for word in the document ``first_doc_id``, the
+    smallest ``doc_id`` to hold each ``min_words`` words in a row of it.  Every such run of words that any earlier
+    document holds lies in a passage; passages overlap when several documents hold parts of one.  Null and empty texts
+    and rows without a ``doc_id`` hold nothing; repeated rows are one document.
     """
-    runs = materialize(_shared_runs(docs).withColumn("id", F.struct("doc_id", "first_doc_id", "shift", "run")))
-    own = runs.select("doc_id", "id", F.lit(True).alias("own"), "start", "end")
-    there = [(F.col(c) + F.col("shift")).alias(c) for c in ("start", "end")]
-    asked = own.unionAll(runs.select("first_doc_id", "id", F.lit(False), *there))
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("id", "own", "start", "end")).alias("asked"))
-    texts = docs.select("doc_id", F.encode("text", "UTF-8").alias("data"))
-    parts = texts.join(asked, "doc_id").select("data", F.explode("asked").alias("a")).select("a.*", "data")
-    part = F.struct(
-        F.substring("data", F.greatest(F.col("start") - SLACK, F.lit(0)) + 1, F.least("start", F.lit(SLACK))).alias("before"),
-        F.when(F.col("own"), F.substring("data", F.col("start") + 1, F.col("end") - F.col("start"))).alias("run"),
-        F.substring("data", F.col("end") + 1, F.lit(SLACK)).alias("after"),
+    runs = materialize(_runs_of_words(docs, min_words))
+    holder = F.when(F.col("once"), F.col("doc_id"))
+    first = runs.groupBy("digest").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min_by("start", holder).alias("there")
     )
-    sides = parts.select("id", "own", part.alias("part")).groupBy("id").agg(
-        F.first(F.when(F.col("own"), F.col("part")), True).alias("own"),
-        F.first(F.when(~F.col("own"), F.col("part")), True).alias("other"),
-    )
-    both = sides.join(runs.select("id", "doc_id", "first_doc_id", "start", "end"), "id").drop("id")
-    found = both.mapInArrow(_followed, "doc_id long, start long, end long, words long, first_doc_id long")
-    found = found.where(F.col("words") >= min_words).groupBy("doc_id", "start", "end").agg(
-        F.first("words").alias("words"), F.min("first_doc_id").alias("first_doc_id")
+    again = runs.join(first.where("first_doc_id <> last").drop("last"), "digest").where("doc_id <> first_doc_id")
+    shift = (F.col("there") - F.col("start")).alias("shift")
+    again = again.select("doc_id", "word", "start", "end", "first_doc_id", shift).distinct()
+    same = ["doc_id", "first_doc_id", "shift"]
+    run = F.col("word") - F.row_number().over(Window.partitionBy(*same).orderBy("word"))
+    found = again.withColumn("run", run).groupBy(*same, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + min_words - 1).alias("words")
     )
-    return found.select("doc_id", "start", (F.col("end") - F.col("start")).alias("size"), "words", "first_doc_id")
+    size = (F.col("end") - F.col("start")).cast("long").alias("size")
+    return found.select("doc_id", F.col("start").cast("long").alias("start"), size, "words", "first_doc_id")
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -24,6 +24,8 @@ _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64)[_FOLD]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[32, 9, 10, 11, 12, 13]] = False
 _BYTE[~_IS_WORD] = 0
+# The same for comparisons that tell upper from lower case and one blank from another.
+_EXACT = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -82,6 +84,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), at)
 
 
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of one text's bytes starts and ends."""
+    turns = np.diff(_IS_WORD[data].astype(np.int8), prepend=0, append=0)
+    return np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+
+
+def exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the bytes from each start to its end, equal for equal bytes in any text."""
+    up, down = _powers(max(WINDOW, 1 << len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_EXACT[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def _cut(data: np.ndarray, at: np.ndarray, begin: int) -> int:
     """The end of the next window: the last place at or before ``WINDOW`` bytes where no word goes on, or else the next one."""
     end, size = begin + WINDOW, WINDOW
