@@ -177,6 +177,13 @@ def test_passages_whose_parts_stand_in_earlier_documents_are_found(make_docs):
     assert {r[:2] for r in found if r[0] >= 500} == {(501, 500)}
 
 
+def test_a_passage_in_many_documents_is_never_gathered_in_one_row(make_docs):
+    shared = " ".join(prose(7, 60))
+    found = repeated_passages(make_docs([f"{' '.join(prose(900 + k, 20))} a{k} {shared} b{k}" for k in range(100)]))
+    assert "collect_" not in found._jdf.queryExecution().toString()
+    assert {(r.doc_id, r.first_doc_id) for r in found.collect()} == {(k, 0) for k in range(1, 100)}
+
+
 def test_cuts_do_not_move_when_text_is_put_in():
     import numpy as np
 
