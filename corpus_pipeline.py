@@ -35,8 +35,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    extra = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_extra")).distinct()
+    """Keeps the document with the smallest id of each group of near duplicates, linked at a similarity of 0.8 or more."""
+    extra = near_duplicates(docs, percent=80).where(~F.col("kept")).select(F.col("doc_id").alias("_extra")).distinct()
     return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
 
 

@@ -15,3 +15,12 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir):
         assert docs.where(f"doc_id = {10**9}").count() == 1 and docs.columns == columns
         docs = spark.createDataFrame(stage(spark, docs, folder).toPandas()) if stage is corpus_pipeline.mix else stage(spark, docs, folder).checkpoint()
     assert docs.where(f"doc_id = {10**9}").count() >= 1
+
+
+def test_near_copies_from_a_similarity_of_four_fifths_on_are_dropped(spark, make_docs):
+    rows = []
+    for g in range(60):  # 5-word shingles: 181 of 221 in common
+        words = [f"w{g}x{k}" for k in range(205)]
+        rows += [" ".join(words), " ".join([*words[:185], *(f"new{k}" for k in range(20))])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, make_docs(rows), "")
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(0, 120, 2))
