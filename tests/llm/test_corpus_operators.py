@@ -261,3 +261,17 @@ def test_numbers_that_are_no_credentials_are_removed(make_docs):
     assert {r.doc_id for r in found} == set(range(1, 200, 2))
     assert {r.value_sha256 for r in found} == {hashlib.sha256(key(k).encode()).hexdigest() for k in range(1, 200, 2)}
     assert scan_secrets(docs, labelled.limit(0)).count() == 200
+
+
+def test_every_value_of_a_credential_word_is_a_candidate(make_docs):
+    # All credentials are made up for the test.
+    rows = {
+        'set password = "Tr0ub4dor&3" here': "Tr0ub4dor&3",
+        "db_password=hunter;": "hunter",
+        '{"secret":"a,b!c","user":"me"}': "a,b!c",
+        "api_key: q!w2e3r4t5y6u7i8 end": "q!w2e3r4t5y6u7i8",
+        "Authorization: Bearer abc.def~ghi": "abc.def~ghi",
+        "a line: with no = such word": None,
+    }
+    found = {(r.doc_id, r.value) for r in candidates(make_docs(list(rows))).collect()}
+    assert found == {(k, v) for k, v in enumerate(rows.values()) if v}

@@ -1,7 +1,8 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
 Candidates are long runs of letters, digits and a few signs with at least one
-digit.  What tells a credential from an order number or a file name is
+digit, and every value that a credential word is given or announces, whatever
+its length and signs.  What tells a credential from an order number or a file name is
 learned from labelled findings: its length, how often its kinds of characters
 change, how much of it is made of words, whether it is part of a path, and the words
 next to it.  Only DataFrame expressions and Spark's own forest are used.
@@ -21,6 +22,12 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}=
 BLANKS = r"[\x20\x09-\x0D]+"
 # Words and abbreviations that announce a credential, and those that announce a harmless number or digest.
 ANNOUNCING = "passw|pwd|secret|token|api_?key|apikey|access|auth|credential|private|bearer"
+# The value that the last word holds for a credential word: after a sign of assignment, or after "Bearer".  Quoted values
+# end at their quote or at a blank.
+ASSIGNED = (
+    r"(?i)(?:(?:" + ANNOUNCING + r")[\w.\-]*[\"'\]]*\x20?(?:=>|:=|=+|:)\x20?|\bbearer\x20)[\"']?"
+    r"(?!(?:bearer|basic)\b)((?<=\")[^\"\s]+|(?<=')[^'\s]+|[^\s\"',;=:>][^\s\"',;]*)(?=\S*$)"
+)
 HARMLESS = "sha|md5|commit|checksum|digest|uuid|isbn|order|invoice|version|http|www"
 # A dictionary word holds at least this share of all words: a million at most.
 WORD_SHARE = 1e-6
@@ -33,10 +40,16 @@ def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate: ``doc_id``, ``word`` (its place), ``value``, and what stands ``before`` and ``after`` it."""
     words = docs.select("doc_id", F.split("text", BLANKS).alias("words"))
     words = words.select("doc_id", "words", F.posexplode("words").alias("word", "own"))
-    words = words.where((F.length("own") >= 12) & F.col("own").rlike(CANDIDATE))
     near = lambda k: F.coalesce(F.get("words", F.col("word") + k), F.lit(""))
-    found = words.select("doc_id", "word", "own", near(-2).alias("b2"), near(-1).alias("b1"), near(1).alias("after"))
-    found = found.withColumn("value", F.explode(F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0))))
+    long = (F.length("own") >= 12) & F.col("own").rlike(CANDIDATE)
+    given = F.col("own").contains("=") | F.col("own").contains(":") | near(-1).rlike("(?i)(?:[=:>]|bearer)$")
+    found = words.where((F.col("own") != "") & (long | given))
+    found = found.select("doc_id", "word", "own", near(-2).alias("b2"), near(-1).alias("b1"), near(1).alias("after"))
+    found = found.withColumn("given", F.regexp_extract_all(F.concat_ws(" ", "b2", "b1", "own"), F.lit(ASSIGNED), F.lit(1)))
+    found = found.withColumn("runs", F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0)))
+    # A run that is only a part of a given value isn't a candidate of its own.
+    whole = F.filter("runs", lambda x: ~F.exists("given", lambda y: F.contains(y, x)))
+    found = found.withColumn("value", F.explode(F.array_union("given", whole)))
     before = F.concat_ws(" ", "b2", "b1", F.split_part("own", F.col("value"), F.lit(1)))
     return found.select("doc_id", "word", "value", F.lower(before).alias("before"), F.lower("after").alias("after"))
 
