@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize, shared_dir
 from ..sources.tables import table_path
+from .bpe import decode, encode
 from .decontaminate import benchmark_overlaps
 from .interpolated_lm import score_texts
 from .language_id import identify_language, learn_profiles
@@ -17,6 +18,7 @@ from .line_dedup import drop_repeated_lines
 from .minhash import near_duplicates
 from .mixing import mix_sources
 from .passages import repeated_passages as find_repeated_passages
+from .token_alignment import add_link_counts, align_tokens
 from .vector_graph import near_duplicate_vectors
 from .warc import read_archives, write_archives
 
@@ -117,3 +119,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.9 and the group that they make up."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def _vocabulary(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again: the number of tokens, and digests of the ids and of the decoded text.
+
+    ``tokenizers`` is the folder of the vocabulary files, ``TOKENIZER_DIR`` without it.
+    """
+    path = _vocabulary("byte_bpe_50k.json", tokenizers)
+    tokens = encode(_table(spark, folder, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
+    return decode(tokens, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two vocabularies' tokens lie over every document, and how usual the links between them are in all documents."""
+    a, b = _vocabulary("byte_bpe_50k.json", tokenizers), _vocabulary("piece_bpe_32k.model", tokenizers)
+    aligned = align_tokens(_table(spark, folder, "documents"), a, b)
+    # The groups' digest is a fraction of their size.
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return add_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "pairs", "times", digest))
