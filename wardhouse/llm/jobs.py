@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators.materialize import materialize, shared_dir
 from ..sources.tables import table_path
 from .bpe import decode, encode
+from .collocations import collocations
 from .decontaminate import benchmark_overlaps
 from .interpolated_lm import score_texts
 from .language_id import identify_language, learn_profiles
@@ -147,3 +148,8 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     # The groups' digest is a fraction of their size.
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return add_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "pairs", "times", digest))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return collocations(_table(spark, folder, "documents"))
