@@ -45,15 +45,16 @@ def test_trie_finds_exactly_its_keys():
 
 def test_encoding_equals_the_library(spark, paths):
     texts = [None, "", *mixed_texts(400), "a" * 5000, " " * 3001, "-=" * 4000, "".join(random.Random(1).choices("etaoins", k=20000))]
-    rows = [(k, t, "taken") for k, t in enumerate(texts)] + [(1, "again", "x")] * 2
-    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
+    rows = [(k, t, "taken", t) for k, t in enumerate(texts)] + [(1, "again", "x", "again")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, `the text` string")
     found = decode(encode(docs, paths[0]), paths[0]).collect()
     library = Tokenizer.from_file(paths[0])
     assert len(found) == len(rows)
     for r in found:
-        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        text = r["the text"] or ""
+        ids = library.encode(text, add_special_tokens=False).ids
         assert r.ids == ids
-        assert r.decoded == library.decode(ids, skip_special_tokens=False) == (r.text or "")
+        assert r.text == library.decode(ids, skip_special_tokens=False) == text
     assert encode(docs.limit(0), paths[0]).count() == 0
 
 

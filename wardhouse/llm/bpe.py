@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,7 @@ from .double_array import DEAD, ROOT, DoubleArray
 # How byte-level vocabularies split texts into words that no token crosses.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Parts of texts whose tokens a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 _NEVER = np.iinfo(np.int64).max
 # Half a character, which no text holds, marks a part that follows no space.
 _FIRST = "\ud800"
@@ -303,10 +304,11 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about ``most`` bytes of a column; a longer value is a part of its own."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``most`` bytes of text (or ids of a list) in a column; a longer value is a part of its own."""
     for batch in batches:
-        ends = np.cumsum([0, *(len(x) if x is not None else 0 for x in batch[column].to_pylist())])
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends = np.append(0, np.cumsum(length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)))
         begin = 0
         while begin < len(batch):
             end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + most, side="right")) - 1)
@@ -315,7 +317,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20)
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with its texts' token ids in a column ``ids``, as the vocabulary file at ``path`` defines them.
+    """``docs`` with the text's token ids in a column ``ids`` in place of ``text``, as the vocabulary file at ``path`` defines them.
 
     The strings of special tokens in a text become these tokens; none is added.  Null and empty texts have no tokens.
     Repeated rows stay, and a column ``ids`` that was there before is replaced.
@@ -328,12 +330,12 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
             ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
             yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), ids], [*kept, "ids"])
 
-    kept = [c for c in docs.columns if c != "ids"]
-    return docs.select(*(docs[f"`{c}`"] for c in kept)).mapInArrow(run, _with(docs, kept, "ids array<int>"))
+    kept = [c for c in docs.columns if c not in ("ids", "text")]
+    return docs.select(*(docs[f"`{c}`"] for c in [*kept, "text"])).mapInArrow(run, _with(docs, kept, "ids array<int>"))
 
 
 def decode(tokens: DataFrame, path: str) -> DataFrame:
-    """``tokens`` with the text that its column ``ids`` stands for in a column ``decoded``, special tokens included.
+    """``tokens`` with the text that its column ``ids`` stands for in a column ``text``, special tokens included.
 
     Bytes that are no UTF-8 become U+FFFD.  Without ids (null or none), the text is empty.
     """
@@ -341,12 +343,12 @@ def decode(tokens: DataFrame, path: str) -> DataFrame:
     table = token_bytes(spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "ids", 1 << 20):
+        for part in slices(batches, "ids", 1 << 18):
             texts = [b"".join(map(table.__getitem__, row or ())).decode("utf-8", "replace") for row in part["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(texts, pa.string())], [*kept, "decoded"])
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
-    kept = [c for c in tokens.columns if c != "decoded"]
-    return tokens.select(*(tokens[f"`{c}`"] for c in kept)).mapInArrow(run, _with(tokens, kept, "decoded string"))
+    kept = [c for c in tokens.columns if c != "text"]
+    return tokens.select(*(tokens[f"`{c}`"] for c in kept)).mapInArrow(run, _with(tokens, kept, "text string"))
 
 
 def _with(df: DataFrame, kept: list[str], column: str) -> str:

@@ -67,7 +67,7 @@ def _encoded(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 8 << 20):
+        for part in slices(batches, "text", 4 << 20):
             data, at = text_bytes(part["text"])
             text = np.insert(_LOWER[data], at[1:], 10)  # a line feed ends each text
             hashes, starts, ends = _words(text)
@@ -75,7 +75,7 @@ def _encoded(docs: DataFrame) -> DataFrame:
             langs = [x.encode() + b" " for x in part["lang"].to_pylist()]
             seeds = {x: exact_hashes(np.frombuffer(x, np.uint8), np.array([0]), np.array([len(x)]))[0] for x in set(langs)}
             hashes = mix(hashes ^ np.array([seeds[x] for x in langs], dtype=np.uint64)[of]) | np.uint64(1)
-            piece = np.cumsum(_ENDS_PIECE[text])[starts]
+            piece = np.searchsorted(np.flatnonzero(_ENDS_PIECE[text]), starts)
             last = np.append(piece[1:] != piece[:-1], True)[: len(piece)]
             sizes = np.bincount(of, minlength=len(part)) + np.bincount(of[last], minlength=len(part))
             edges = np.append(0, np.cumsum(sizes)).astype(np.int32)
@@ -101,9 +101,17 @@ def _rows(size: int, **columns) -> pa.RecordBatch:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The word hashes of each batch's texts in a row."""
+    """The word hashes of the texts in a row, about a million at a time and never a part of a piece."""
     for batch in batches:
-        yield batch["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        words = batch["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        while len(words):
+            ended = np.flatnonzero(words[_AT_ONCE - 1 :] == 0)
+            stop = _AT_ONCE + int(ended[0]) if len(ended) else len(words)
+            yield words[:stop]
+            words = words[stop:]
+
+
+_AT_ONCE = 1 << 20
 
 
 def _sequences(words: np.ndarray, size: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,6 +177,7 @@ def _candidates(texts: DataFrame, longest: int, least: int, buckets: int) -> Dat
     full = spark.sparkContext.broadcast(_full_buckets(texts, longest, least, buckets))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, dtype=np.uint64)  # what this task has returned already
         for words in _texts(batches):
             can = np.zeros(len(words), dtype=bool)  # whether the sequence one word shorter can be frequent
             for size in range(1, longest + 1):
@@ -180,7 +189,9 @@ def _candidates(texts: DataFrame, longest: int, least: int, buckets: int) -> Dat
                 can = np.zeros(len(words), dtype=bool)
                 can[at] = True
                 if size > 1:
-                    at = at[np.unique(join_hashes(words, size)[at], return_index=True)[1]]
+                    hashes, first = np.unique(join_hashes(words, size)[at], return_index=True)
+                    new = ~np.isin(hashes, seen, assume_unique=True)
+                    at, seen = at[first[new]], np.append(seen if len(seen) < 4 * _AT_ONCE else seen[:0], hashes[new])
                     found = np.stack([words[at + k] for k in range(size)], axis=1).ravel().view(np.int64)
                     lists = pa.ListArray.from_arrays(np.arange(0, len(found) + 1, size, dtype=np.int32), found)
                     yield pa.RecordBatch.from_arrays([lists], ["phrase"])

@@ -132,12 +132,12 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     ``tokenizers`` is the folder of the vocabulary files, ``TOKENIZER_DIR`` without it.
     """
     path = _vocabulary("byte_bpe_50k.json", tokenizers)
-    tokens = encode(_table(spark, folder, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
+    tokens = encode(_table(spark, folder, "documents").select("doc_id", "text"), path)
     return decode(tokens, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

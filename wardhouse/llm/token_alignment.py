@@ -71,6 +71,7 @@ class _Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, pieces, strict=True)
         ]
         self.size_a, self.size_b = (np.array([len(x) for x in t], dtype=np.int64) for t in (self.a.pairs.bytes, self.bytes_b))
+        self.digits = _digits(max(len(self.size_a), len(self.size_b)))
         # Texts can be taken apart at spaces unless a piece goes on after one.
         self.apart = not any(re.search("[^▁]▁", p) for p in pieces)
         self.parts = Memory(self._encode)
@@ -107,9 +108,8 @@ def _digits(size: int) -> np.ndarray:
     return np.array([str(i) for i in range(size)], dtype=bytes).view(np.uint8).reshape(size, -1)
 
 
-def _written(ids: tuple[np.ndarray, np.ndarray], cuts: tuple[np.ndarray, np.ndarray], last: np.ndarray, size: int) -> tuple[bytes, np.ndarray]:
+def _written(ids: tuple[np.ndarray, np.ndarray], cuts: tuple[np.ndarray, np.ndarray], last: np.ndarray, digits: np.ndarray) -> tuple[bytes, np.ndarray]:
     """All groups as text, ``a1,a2|b1;a3|b2``, and where each token's text ends; ``last`` are the groups that end a text."""
-    digits = _digits(size)
     width = digits.shape[1]
     out = np.zeros((len(ids[0]) + len(ids[1]), width + 1), dtype=np.uint8)
     before = np.append(0, cuts[0] + 1), np.append(0, cuts[1] + 1)  # tokens before each group
@@ -138,7 +138,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _aligner(definition, model)
-        most = max(len(both.size_a), len(both.size_b))
+        most = len(both.digits)
         for part in slices(batches, "text"):
             (a, count_a), (b, count_b) = both.tokens(part["text"].to_pylist())
             ends_a, ends_b = np.cumsum(both.size_a[a]), np.cumsum(both.size_b[b])
@@ -148,7 +148,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
             doc_a = np.repeat(np.arange(len(part)), count_a)
             n_groups = np.bincount(doc_a[cuts_a], minlength=len(part))
             last = np.cumsum(n_groups)[n_groups > 0] - 1
-            text, token_ends = _written((a, b), (cuts_a, cuts_b), last, most)
+            text, token_ends = _written((a, b), (cuts_a, cuts_b), last, both.digits)
             text_ends = np.append(0, token_ends)[np.append(0, np.cumsum(count_a + count_b))]
             # Equal pairs of a text side by side.
             keys = np.sort((doc_a[links_a] * most + a[links_a]) * most + b[links_b])
