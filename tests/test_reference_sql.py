@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from wardhouse import jobs
-from wardhouse.plans.sql import OVER_RAW_EXPORT, load, reference_sql
+from wardhouse.plans.sql import BESIDE_RAW_EXPORT, OVER_RAW_EXPORT, load, reference_sql
 
 TABLES = ["discharges", "wh_hospital", "wh_patient", "wh_clinical", "wh_payment", "wh_admission", "wh_encounter"]
 STORED = [
@@ -18,8 +18,11 @@ STORED = [
     "severity_benchmark", "diagnosis_financial_ranking", "surgical_vs_medical", "payer_concentration",
     "payer_cost_variance", "facility_payer_mix", "demographic_outcomes", "severity_adjusted_equity",
     "admission_source_outcomes", "mortality_by_condition", "facility_quality_scorecard", "snf_transfer_rates",
+    "cost_outliers", "encounter_cube", "facility_case_mix_scorecard", "severity_cost_drivers", "repeated_discharges",
 ]
-NAMES = STORED + sorted(OVER_RAW_EXPORT)
+NAMES = STORED + sorted(OVER_RAW_EXPORT) + sorted(BESIDE_RAW_EXPORT)
+# Their sums of doubles depend on the order of rows in the last digits.
+SUMS_OF_DOUBLES = {"facility_case_mix_scorecard", "severity_cost_drivers", "cost_outliers"}
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +50,13 @@ def test_matches_reference_sql(spark, duck, tables, name):
     cols = [d[0] for d in rel.description]
     want = sorted((_norm(r) for r in rel.fetchall()), key=repr)
     assert df.columns == cols
-    assert got == want
+    if name in SUMS_OF_DOUBLES:
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert [x if isinstance(x, float) else None for x in g] == pytest.approx([x if isinstance(x, float) else None for x in w], rel=1e-9)
+            assert [x for x in g if not isinstance(x, float)] == [x for x in w if not isinstance(x, float)]
+    else:
+        assert got == want
 
 
 def test_sql_files_load():

@@ -4,22 +4,23 @@ The folder holds the raw export as ``discharges.parquet`` and a stored
 warehouse as ``wh_hospital.parquet``, ``wh_patient.parquet``,
 ``wh_clinical.parquet``, ``wh_payment.parquet``, ``wh_admission.parquet`` and
 ``wh_encounter.parquet``.  Every job returns a DataFrame and leaves the action
-to the caller; jobs that write tables write them under a new folder inside
-the cluster's shared folder (``spark.checkpoint.dir``) unless given a root.
+to the caller; jobs that write tables publish them in place of what they
+published before, in the cluster's shared folder (``spark.checkpoint.dir``)
+unless given a root.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, run_concurrently, shared_dir
-from .plans import checks, reports
+from .operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, published_root
+from .plans import analyses, checks, reports
 from .plans.fact import fact_with_keys
 from .plans.fact import staging_rejects as rejects_of
+from .plans.releases import fact_by_keys, publish_stored, publish_table, rebuild_dimensions, reload_year
 from .plans.staging import clean_staging, prepare_staging
 from .plans.staging import staging_business_keys as keys_of
 from .plans.staging import staging_load_audit as audit_of
@@ -31,7 +32,6 @@ from .plans.warehouse import (
     publish_dimension,
     publish_fact,
     read_stored_warehouse,
-    scan_published_fact,
     staged,
     table_counts,
 )
@@ -47,20 +47,15 @@ def stored(spark: SparkSession, tables_dir: str) -> Warehouse:
     return read_stored_warehouse(spark, tables_dir)
 
 
-def new_output_folder(spark: SparkSession, kind: str) -> str:
-    """A fresh folder for a job's written tables inside the shared folder."""
-    return os.path.join(shared_dir(spark), f"{kind}-{uuid.uuid4().hex}")
-
-
 # ------------------------------------------------------------ building
 
 
 def build_from(raw: DataFrame, root: str | None = None, inspect: bool = True) -> DataFrame:
     """Runs the full build of a raw staging table and returns the row count of each written table.
 
-    With ``inspect`` the build then prints its inspection, whole.
+    They replace the ones that ``root`` had.  With ``inspect`` the build then prints its inspection, whole.
     """
-    root = root or new_output_folder(raw.sparkSession, "warehouse")
+    root = root or published_root(raw.sparkSession, "warehouse")
     wh = build_warehouse(raw, root)
     if inspect:
         for title, rows in inspection(wh).items():
@@ -99,7 +94,7 @@ def staging_business_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dimension_build(spark: SparkSession, tables_dir: str, name: str, root: str | None) -> DataFrame:
-    root = root or os.path.join(shared_dir(spark), "dimensions", name)
+    root = root or os.path.join(published_root(spark, "dimensions"), name)
     return publish_dimension(discharges(spark, tables_dir), name, root)
 
 
@@ -146,10 +141,22 @@ def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_layout_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Rewrites the stored fact clustered for lookups, publishes it under ``root`` and returns it."""
-    root = root or new_output_folder(spark, "fact-layout")
-    publish_fact(stored(spark, tables_dir).fact, root)
-    return scan_published_fact(spark, root)
+    """Rewrites the stored fact clustered for lookups, publishes it in place of the one ``root`` had and returns it."""
+    return publish_fact(stored(spark, tables_dir).fact, root or published_root(spark, "fact-layout"))
+
+
+def warehouse_year_reload(spark: SparkSession, tables_dir: str, root: str | None = None, year: int = 2022) -> DataFrame:
+    """Publishes the stored warehouse, replaces one year by the export's and returns all fact rows by business key."""
+    root = root or published_root(spark, "yearly-release")
+    publish_stored(stored(spark, tables_dir), root)
+    return fact_by_keys(reload_year(discharges(spark, tables_dir), root, year))
+
+
+def dimension_rebuild(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publishes the stored warehouse, rebuilds its dimensions from the export and returns their keys and use."""
+    root = root or published_root(spark, "dimension-rebuild")
+    publish_stored(stored(spark, tables_dir), root)
+    return rebuild_dimensions(discharges(spark, tables_dir), root)
 
 
 # ------------------------------------------------------------ raw export to report
@@ -277,6 +284,36 @@ def analysis_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _as_json_rows({name: fn(wh) for name, fn in reports.REPORTS.items()}, "report")
 
 
+# ------------------------------------------------------------ further analyses
+
+
+def cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.cost_outliers(stored(spark, tables_dir))
+
+
+def encounter_cube(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The summary table for dashboards, published in place of the one before."""
+    cube = analyses.encounter_cube(stored(spark, tables_dir))
+    return publish_table(cube, "encounter_cube", root or published_root(spark, "encounter-cube"))
+
+
+def facility_case_mix_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.facility_case_mix_scorecard(stored(spark, tables_dir))
+
+
+def race_stay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.race_stay_regression(stored(spark, tables_dir))
+
+
+def severity_cost_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.severity_cost_drivers(stored(spark, tables_dir))
+
+
+def repeated_discharges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw export records that occur more than once."""
+    return analyses.repeated_discharges(discharges(spark, tables_dir))
+
+
 # ------------------------------------------------------------ validation
 
 

@@ -51,6 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def published_root(spark: SparkSession, kind: str) -> str:
+    """Where jobs publish their tables unless told otherwise: the same folder in every session.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names; a session without that setting has its own.
+    """
+    try:
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        configured = None  # a remote session: the setting is what shared_dir returns
+    return os.path.join(configured or shared_dir(spark), kind)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` as a Parquet table in the shared folder and returns the stored copy.
 

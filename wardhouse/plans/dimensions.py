@@ -220,6 +220,12 @@ def _fail_on_repeats(name: str, key: str, profile: KeyProfile) -> None:
         )
 
 
+def fail_on_repeats(dim: DataFrame, name: str) -> None:
+    """Fails when a stored dimension holds a business key twice."""
+    key = DIMENSION_KEYS[name]
+    _fail_on_repeats(name, key, key_profile(dim, key, DIMENSION_IDS[name]))
+
+
 def check_keys(dims: Dimensions) -> dict[str, KeyProfile]:
     """Fails when any dimension holds a business key twice; returns each dimension's profile.
 

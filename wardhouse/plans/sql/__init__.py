@@ -35,6 +35,12 @@ OVER_RAW_EXPORT = {
 }
 
 
+# Queries that read the stored warehouse and a build from the raw export: their first part, up to the line
+# BUILD_FOLLOWS, sees the stored tables and the rest the built ones.
+BESIDE_RAW_EXPORT = {"warehouse_year_reload", "dimension_rebuild"}
+BUILD_FOLLOWS = "-- The tables built from the export follow.\n"
+
+
 def load(name: str) -> str:
     """The text of ``<name>.sql``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
@@ -59,4 +65,7 @@ def reference_sql(name: str) -> str:
     """The reference SQL of a query, composed over the raw export where the query builds from it."""
     if name in OVER_RAW_EXPORT:
         return over_raw_export(load(OVER_RAW_EXPORT[name]))
+    if name in BESIDE_RAW_EXPORT:
+        stored, rest = load(name).split(BUILD_FOLLOWS)
+        return f"{sql_body(stored)},\n{sql_body(load('raw_warehouse')).split('SELECT hospital_key, patient_key', 1)[0][4:]}\n{rest}"
     return load(name)

@@ -6,6 +6,10 @@ small commit marker.  Readers resolve the newest committed run, so they only
 ever see six tables written together by one complete run.  A stopped build
 leaves an uncommitted folder that nothing reads; rerunning simply starts a
 new run, so nothing is appended to or mixed with an earlier run's rows.
+
+A run that changes a part of the warehouse (see ``plans.releases``) writes that
+part only.  Its marker then lists where everything else lies: tables and years
+of the fact that earlier runs wrote.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from ..sources.schema import DIMENSIONS, FACT
 from ..sources.tables import (
     STORED_TABLE_FILES,
     read_fact_layout,
+    read_fact_parts,
     read_table,
     layout_partitions,
     table_path,
@@ -213,19 +218,50 @@ def build_warehouse(
     if stop_after == FACT:
         return None
 
-    _commit(spark, root, run_id)
+    publish(spark, root, run_id)
     log.info("published warehouse run %s under %s", run_id, root)
     return replace(Warehouse.from_names(tables), staging=stg)
 
 
-def _commit(spark: SparkSession, root: str, run_id: str) -> None:
-    marker = spark.range(1).select(
-        F.lit(run_id).alias("run_id"),
-        F.current_timestamp().alias("committed_at"),
-    )
+@dataclass(frozen=True)
+class Contents:
+    """Where a run's tables lie, as folders under the warehouse root.
+
+    ``dimensions`` has a folder for each dimension, ``fact_parts`` the fact's
+    year folders.  ``highest_ids`` has the highest id ever given in each id
+    column, so that new rows get unused ones without a scan of the fact.
+    """
+
+    dimensions: dict[str, str]
+    fact_parts: list[str]
+    highest_ids: dict[str, int]
+
+
+_MARKER = (
+    "run_id string, committed_at timestamp, dimensions map<string,string>, fact_parts array<string>, highest_ids map<string,bigint>"
+)
+
+
+def publish(spark: SparkSession, root: str, run_id: str, contents: Contents | None = None) -> None:
+    """Publishes a run; without ``contents`` its own folder holds all of its tables."""
+    marker = spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("committed_at"))
+    if contents:
+        listed = spark.createDataFrame(
+            [(contents.dimensions, contents.fact_parts, contents.highest_ids)],
+            "dimensions map<string,string>, fact_parts array<string>, highest_ids map<string,bigint>",
+        )
+        marker = marker.crossJoin(listed)  # one row each
     marker.coalesce(1).write.mode("errorifexists").json(os.path.join(run_folder(root, run_id), COMMIT_MARKER))
 
 
+def listed_contents(spark: SparkSession, root: str, run_id: str) -> Contents | None:
+    """What a run's marker lists, or None if all of the run's tables are in its own folder."""
+    marker = spark.read.schema(_MARKER).json(os.path.join(run_folder(root, run_id), COMMIT_MARKER)).first()
+    if marker["dimensions"] is None:
+        return None
+    return Contents(dict(marker["dimensions"]), list(marker["fact_parts"] or []), dict(marker["highest_ids"] or {}))
+
+
 def committed_run(spark: SparkSession, root: str) -> str:
     """The newest published run of a warehouse root."""
     pattern = os.path.join(root, RUNS, "*", COMMIT_MARKER)
@@ -250,6 +286,11 @@ def committed_runs(spark: SparkSession, root: str) -> list[str]:
 
 def scan_run(spark: SparkSession, root: str, run_id: str) -> Warehouse:
     """Reads the six tables of one published run of a warehouse root."""
+    contents = listed_contents(spark, root, run_id)
+    if contents:
+        tables = {name: read_table(spark, os.path.join(root, path), name) for name, path in contents.dimensions.items()}
+        tables[FACT] = read_fact_parts(spark, root, contents.fact_parts)
+        return Warehouse.from_names(tables)
     folder = run_folder(root, run_id)
     tables = {name: read_table(spark, os.path.join(folder, name), name) for name in DIMENSIONS}
     tables[FACT] = read_fact_layout(spark, os.path.join(folder, FACT))
@@ -327,7 +368,7 @@ def publish_fact(fact: DataFrame, root: str, run_id: str | None = None) -> DataF
     run_id = run_id or new_run_id()
     path = os.path.join(run_folder(root, run_id), FACT)
     write_fact_layout(fact, path, layout_partitions(fact.count(), spark.sparkContext.defaultParallelism))
-    _commit(spark, root, run_id)
+    publish(spark, root, run_id)
     return read_fact_layout(spark, path)
 
 
@@ -353,7 +394,7 @@ def publish_dimension(raw: DataFrame, name: str, root: str) -> DataFrame:
     dim = checked_dimension(prepare_staging(raw), name)
     run_id = new_run_id()
     write_new(dim, os.path.join(run_folder(root, run_id), name))
-    _commit(spark, root, run_id)
+    publish(spark, root, run_id)
     return scan_published_dimension(spark, name, root)
 
 

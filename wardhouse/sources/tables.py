@@ -94,3 +94,23 @@ def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None)
 def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     """Reads a fact written by ``write_fact_layout`` back in its declared column order."""
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_SCHEMA.fieldNames())
+
+
+def fact_part(year: int | None) -> str:
+    """The name of a year's folder within a written fact layout."""
+    return f"{FACT_LAYOUT_PARTITION}={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+
+
+def read_fact_parts(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
+    """Reads a fact whose year folders (given relative to ``root``) lie in one or more written layouts.
+
+    Filters on the year still skip whole folders, whichever layout they are in.
+    """
+    layouts: dict[str, list[str]] = {}
+    for part in parts:
+        layouts.setdefault(os.path.dirname(part), []).append(os.path.join(root, part))
+    fact = spark.createDataFrame([], FACT_SCHEMA)
+    for layout, paths in sorted(layouts.items()):
+        rows = spark.read.schema(FACT_SCHEMA).option("basePath", os.path.join(root, layout)).parquet(*paths)
+        fact = fact.unionAll(rows.select(*FACT_SCHEMA.fieldNames()))
+    return fact
