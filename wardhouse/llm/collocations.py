@@ -1,8 +1,8 @@
 """Phrases whose words stand together far more often than chance: counted with tries of candidates.
 
 No part of a phrase is rarer than the phrase (the Apriori property), so only a
-few of all word sequences can be frequent.  The corpus is read three times, as
-hashes of words:
+few of all word sequences can be frequent.  The corpus is read three times and
+never stored; words are compared by their hashes:
 
 1. every word, pair and longer sequence adds to one of a fixed number of
    buckets; a sequence can only be frequent if its own bucket and those of all
@@ -58,60 +58,70 @@ def _words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, starts, ends
 
 
-def _encoded(docs: DataFrame) -> DataFrame:
-    """The corpus as hashes, and its words.
+class _Part:
+    """A few megabytes of texts as hashes.
 
-    Rows of texts have ``words``, the hashes of a text's words (never 0) with a 0 after each piece; equal words of
-    different languages have different hashes.  Rows of words have ``lang``, ``word``, ``hash`` and ``n``, how often it
-    came in a batch.
+    ``words`` are the hashes of all words (never 0) with a 0 after each piece; equal words of different languages have
+    different hashes.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4 << 20):
-            data, at = text_bytes(part["text"])
-            text = np.insert(_LOWER[data], at[1:], 10)  # a line feed ends each text
-            hashes, starts, ends = _words(text)
-            of = np.searchsorted(at[1:] + np.arange(1, len(at)), starts, side="right")  # each word's text
-            langs = [x.encode() + b" " for x in part["lang"].to_pylist()]
-            seeds = {x: exact_hashes(np.frombuffer(x, np.uint8), np.array([0]), np.array([len(x)]))[0] for x in set(langs)}
-            hashes = mix(hashes ^ np.array([seeds[x] for x in langs], dtype=np.uint64)[of]) | np.uint64(1)
-            piece = np.searchsorted(np.flatnonzero(_ENDS_PIECE[text]), starts)
-            last = np.append(piece[1:] != piece[:-1], True)[: len(piece)]
-            sizes = np.bincount(of, minlength=len(part)) + np.bincount(of[last], minlength=len(part))
-            edges = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            words = np.insert(hashes, np.flatnonzero(last) + 1, 0).view(np.int64)
-            yield _rows(len(part), words=pa.ListArray.from_arrays(edges, words))
-            order = np.argsort(hashes, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[: len(order)])
-            one, raw = order[first], text.tobytes()
-            names = [raw[a:b].decode() for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
-            lang, count = part["lang"].take(pa.array(of[one])), np.diff(first, append=len(order))
-            yield _rows(len(one), lang=lang, word=names, hash=hashes[one].view(np.int64), n=count.astype(np.int64))
-
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    return rows.mapInArrow(run, "words array<long>, lang string, word string, hash long, n long")
-
-
-_KINDS = {"words": pa.list_(pa.int64()), "lang": pa.string(), "word": pa.string(), "hash": pa.int64(), "n": pa.int64()}
+    def __init__(self, part: pa.RecordBatch) -> None:
+        data, at = text_bytes(part["text"])
+        self.text = np.insert(_LOWER[data], at[1:], 10)  # a line feed ends each text
+        hashes, self.starts, self.ends = _words(self.text)
+        of = np.searchsorted(at[1:] + np.arange(1, len(at)), self.starts, side="right")  # each word's text
+        self.langs, lang = np.unique(np.array(part["lang"].to_pylist(), dtype=object), return_inverse=True)
+        self.lang = lang[of]
+        names = [x.encode() + b" " for x in self.langs]
+        seeds = [exact_hashes(np.frombuffer(x, np.uint8), np.array([0]), np.array([len(x)]))[0] for x in names]
+        self.hashes = mix(hashes ^ np.array(seeds, dtype=np.uint64)[self.lang]) | np.uint64(1)
+        piece = np.searchsorted(np.flatnonzero(_ENDS_PIECE[self.text]), self.starts)
+        last = np.append(piece[1:] != piece[:-1], True)[: len(piece)]
+        self.words = np.insert(self.hashes, np.flatnonzero(last) + 1, 0)
 
+    def spelling(self, at: np.ndarray) -> tuple[list[str], list[str]]:
+        """The languages and letters of these words."""
+        raw = self.text
+        words = [raw[a:b].tobytes().decode() for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist(), strict=True)]
+        return self.langs[self.lang[at]].tolist(), words
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+    for part in slices(batches, "text", 4 << 20):
+        yield _Part(part)
 
-def _rows(size: int, **columns) -> pa.RecordBatch:
-    arrays = [pa.array(columns[c], kind) if c in columns else pa.nulls(size, kind) for c, kind in _KINDS.items()]
-    return pa.RecordBatch.from_arrays(arrays, list(_KINDS))
 
+class _Vocabulary:
+    """Counts of words by their hash, each spelt out once."""
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The word hashes of the texts in a row, about a million at a time and never a part of a piece."""
-    for batch in batches:
-        words = batch["words"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        while len(words):
-            ended = np.flatnonzero(words[_AT_ONCE - 1 :] == 0)
-            stop = _AT_ONCE + int(ended[0]) if len(ended) else len(words)
-            yield words[:stop]
-            words = words[stop:]
+    def __init__(self) -> None:
+        self.hashes, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.langs: list[str] = []
+        self.words: list[str] = []
 
+    def add(self, part: _Part, at: np.ndarray) -> None:
+        """Counts the words at these places."""
+        hashes, first, counts = np.unique(part.hashes[at], return_index=True, return_counts=True)
+        order = np.argsort(self.hashes)
+        place = np.searchsorted(self.hashes, hashes, sorter=order)
+        known = np.append(self.hashes[order], np.uint64(0))[place] == hashes
+        self.counts[order[place[known]]] += counts[known]
+        langs, words = part.spelling(at[first[~known]])
+        self.hashes, self.counts = np.append(self.hashes, hashes[~known]), np.append(self.counts, counts[~known])
+        self.langs += langs
+        self.words += words
 
-_AT_ONCE = 1 << 20
+    def rows(self) -> pa.RecordBatch:
+        return _rows(len(self.words), lang=self.langs, word=self.words, hash=self.hashes.view(np.int64), n=self.counts)
+
+
+_FOUND = "phrase array<long>, lang string, word string, hash long, n long"
+_KINDS = {"phrase": pa.list_(pa.int64()), "lang": pa.string(), "word": pa.string(), "hash": pa.int64(), "n": pa.int64()}
+
+
+def _rows(size: int, **columns) -> pa.RecordBatch:
+    arrays = [pa.array(columns[c], kind) if c in columns else pa.nulls(size, kind) for c, kind in _KINDS.items()]
+    return pa.RecordBatch.from_arrays(arrays, list(_KINDS))
 
 
 def _sequences(words: np.ndarray, size: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,8 +137,9 @@ def _full_buckets(texts: DataFrame, longest: int, least: int, buckets: int) -> n
     """For each length from 1 to ``longest``, a bit for each bucket: whether ``least`` or more sequences fell into it."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _texts(batches):
+        for part in _parts(batches):
             for size in range(1, longest + 1):
+                words = part.words
                 used = np.sort(_sequences(words, size, buckets)[1])
                 first = np.flatnonzero(np.append(True, used[1:] != used[:-1])[: len(used)])
                 count = np.minimum(np.diff(first, append=len(used)), 255).astype(np.uint8)
@@ -172,31 +183,46 @@ def _shelf(shelf: int, full: np.ndarray) -> pa.RecordBatch:
 
 
 def _candidates(texts: DataFrame, longest: int, least: int, buckets: int) -> DataFrame:
-    """The different sequences of two words or more that can be frequent: ``phrase``, the words' hashes."""
-    spark = texts.sparkSession
-    full = spark.sparkContext.broadcast(_full_buckets(texts, longest, least, buckets))
+    """What can be frequent, and how many words there are.
+
+    Rows with a ``phrase`` (the words' hashes) have a sequence of two words or more; those with a ``hash`` a word, its
+    ``lang`` and spelling, and ``n``, how often it came in a task; others the number of all words of a language.
+    """
+    full = texts.sparkSession.sparkContext.broadcast(_full_buckets(texts, longest, least, buckets))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)  # what this task has returned already
-        for words in _texts(batches):
-            can = np.zeros(len(words), dtype=bool)  # whether the sequence one word shorter can be frequent
+        seen = np.zeros(0, dtype=np.uint64)  # phrases that this task has returned already
+        vocabulary = _Vocabulary()
+        for part in _parts(batches):
+            yield _rows(len(part.langs), lang=part.langs.tolist(), n=np.bincount(part.lang, minlength=len(part.langs)))
+            words = part.words
+            can = np.zeros(len(words) + 1, dtype=bool)  # whether the sequence one word shorter can be frequent
             for size in range(1, longest + 1):
                 at, bucket = _sequences(words, size, buckets)
                 fits = (full.value[size - 1][bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1 == 1
-                if size > 1:
+                if size == 1:
+                    vocabulary.add(part, np.flatnonzero(fits))
+                else:
                     fits &= can[at] & can[at + 1]
                 at = at[fits]
-                can = np.zeros(len(words), dtype=bool)
+                can[:] = False
                 can[at] = True
                 if size > 1:
                     hashes, first = np.unique(join_hashes(words, size)[at], return_index=True)
                     new = ~np.isin(hashes, seen, assume_unique=True)
-                    at, seen = at[first[new]], np.append(seen if len(seen) < 4 * _AT_ONCE else seen[:0], hashes[new])
+                    at, seen = at[first[new]], np.append(seen if len(seen) < _REMEMBERED else seen[:0], hashes[new])
                     found = np.stack([words[at + k] for k in range(size)], axis=1).ravel().view(np.int64)
-                    lists = pa.ListArray.from_arrays(np.arange(0, len(found) + 1, size, dtype=np.int32), found)
-                    yield pa.RecordBatch.from_arrays([lists], ["phrase"])
+                    edges = np.arange(0, len(found) + 1, size, dtype=np.int32)
+                    yield _rows(len(at), phrase=pa.ListArray.from_arrays(edges, found))
+            if len(vocabulary.words) > _REMEMBERED:
+                yield vocabulary.rows()
+                vocabulary = _Vocabulary()
+        yield vocabulary.rows()
+
+    return texts.mapInArrow(find, _FOUND)
+
 
-    return texts.mapInArrow(find, "phrase array<long>").distinct()
+_REMEMBERED = 1 << 20
 
 
 class _Phrases:
@@ -248,8 +274,8 @@ def _counted(texts: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
 
         def count(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(trie.value.phrases), dtype=np.int64)
-            for words in _texts(batches):
-                total += trie.value.occurrences(words)
+            for part in _parts(batches):
+                total += trie.value.occurrences(part.words)
             some = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([trie.value.phrases.take(pa.array(some)), pa.array(total[some])], ["phrase", "a"])
 
@@ -285,11 +311,11 @@ def collocations(
 
     Texts without a language count as ``und``, null texts as empty; repeated rows count each time.
     """
-    encoded = materialize(_encoded(docs))
-    texts = encoded.where("words is not null").select("words")
-    words = materialize(encoded.where("word is not null").groupBy("hash").agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("n")))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    candidates = materialize(_candidates(texts, longest, least, buckets))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
+    found = materialize(_candidates(texts, longest, least, buckets))
+    totals = found.where("hash is null and phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    words = materialize(found.where("hash is not null").groupBy("hash", "lang", "word").agg(F.sum("n").alias("n")))
+    candidates = materialize(found.where("phrase is not null").select("phrase").distinct())
     phrases = materialize(_counted(texts, candidates, trie_phrases).where(F.col("a") >= least))
 
     # How often each part of a phrase occurs: words, and phrases that are frequent because the whole is.
