@@ -27,7 +27,7 @@ from .double_array import DEAD, ROOT, DoubleArray
 # How byte-level vocabularies split texts into words that no token crosses.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Parts of texts whose tokens a worker remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 _NEVER = np.iinfo(np.int64).max
 # Half a character, which no text holds, marks a part that follows no space.
 _FIRST = "\ud800"
@@ -341,10 +341,17 @@ def decode(tokens: DataFrame, path: str) -> DataFrame:
     """
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     table = token_bytes(spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]})
+    data, sizes = np.frombuffer(b"".join(table), dtype=np.uint8), np.array([len(x) for x in table])
+    starts = np.cumsum(sizes) - sizes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "ids", 1 << 18):
-            texts = [b"".join(map(table.__getitem__, row or ())).decode("utf-8", "replace") for row in part["ids"].to_pylist()]
+            ids = part["ids"].flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(sizes[ids])
+            raw = data[np.repeat(starts[ids] - ends + sizes[ids], sizes[ids]) + np.arange(ends[-1] if len(ids) else 0)].tobytes()
+            count = pc.list_value_length(part["ids"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            edges = np.append(0, ends)[np.append(0, np.cumsum(count))].tolist()
+            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
     kept = [c for c in tokens.columns if c != "text"]
