@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardhouse.llm.bpe import BytePairs, at_spaces, decode, encode, encoder, token_bytes
+from wardhouse.llm.bpe import BytePairs, Memory, at_spaces, decode, encode, encoder, token_bytes
 from wardhouse.llm.double_array import DEAD, ROOT, DoubleArray
 from wardhouse.llm.token_alignment import add_link_counts, align_tokens
 
@@ -68,13 +68,17 @@ def test_only_failing_words_need_merging(paths):
     assert sizes.tolist() == np.bincount(word).tolist()
 
 
-def test_remembered_parts_are_forgotten_in_time(paths, monkeypatch):
-    monkeypatch.setattr("wardhouse.llm.bpe.REMEMBERED", 5)
-    with open(paths[0], encoding="utf-8") as file:
-        known = encoder(file.read())
-    for text in ("one two three four five six seven", "one two", "eight nine ten"):
-        ids, sizes = known.encode([text, None])
-        assert b"".join(known.pairs.bytes[i] for i in ids).decode() == text and sizes.tolist() == [len(ids), 0]
+def test_remembered_texts_are_forgotten_in_time():
+    asked = []
+
+    def lengths(texts):
+        asked.extend(texts)
+        return [(np.array([len(t) for t in texts], dtype=np.int64), np.ones(len(texts), dtype=np.int64))]
+
+    memory = Memory(lengths, most=3)
+    for texts in (["a", "bb", "a"], ["bb", "ccc", "dddd"], ["a", "a"], []):
+        assert memory.look_up(texts)[0][0].tolist() == [len(t) for t in texts]
+    assert asked == ["a", "bb", "ccc", "dddd", "a"]
 
 
 def test_parts_join_to_the_text():

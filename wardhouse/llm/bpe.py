@@ -26,7 +26,7 @@ from .double_array import DEAD, ROOT, DoubleArray
 
 # How byte-level vocabularies split texts into words that no token crosses.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Parts of texts whose tokens a worker remembers.
+# Texts whose tokens a worker remembers: about 100 MB.
 REMEMBERED = 1 << 19
 _NEVER = np.iinfo(np.int64).max
 # Half a character, which no text holds, marks a part that follows no space.
@@ -211,8 +211,8 @@ class Memory:
     ``encode`` gives, for a list of texts, one or more pairs of all their values in a row and how many each text has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Rows]]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[Rows]], most: int = REMEMBERED) -> None:
+        self.encode, self.most = encode, most
         self.numbers: dict[str, int] = {}
         self.values: list[np.ndarray] = []
         self.starts: list[np.ndarray] = []
@@ -220,8 +220,8 @@ class Memory:
 
     def look_up(self, texts: list[str]) -> list[Rows]:
         """The same for any texts; only new ones are encoded."""
-        if len(self.numbers) > REMEMBERED or self.letters > 40 * REMEMBERED:
-            self.__init__(self.encode)
+        if len(self.numbers) > self.most or self.letters > 40 * self.most:
+            self.__init__(self.encode, self.most)
         at = np.fromiter(map(self.numbers.get, texts, repeat(-1)), np.int64, len(texts))
         missing = np.flatnonzero(at < 0)
         if len(missing) or not self.values:
@@ -264,7 +264,7 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self.pairs = BytePairs(definition)
         self.words = Memory(lambda words: [self.pairs.encode_words([w.encode() for w in words])])
-        self.parts = Memory(self._encode_parts)
+        self.parts = Memory(self._encode_parts, 2 * REMEMBERED)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.pairs.special)) + ")")
 
     def encode_plain(self, texts: list[str]) -> Rows:
