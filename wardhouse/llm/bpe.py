@@ -26,8 +26,8 @@ from .double_array import DEAD, ROOT, DoubleArray
 
 # How byte-level vocabularies split texts into words that no token crosses.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Texts whose tokens a worker remembers: about 100 MB.
-REMEMBERED = 1 << 19
+# Texts whose tokens a worker remembers: about 50 MB.
+REMEMBERED = 1 << 18
 _NEVER = np.iinfo(np.int64).max
 # Half a character, which no text holds, marks a part that follows no space.
 _FIRST = "\ud800"
