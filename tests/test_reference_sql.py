@@ -53,7 +53,7 @@ def test_matches_reference_sql(spark, duck, tables, name):
     if name in SUMS_OF_DOUBLES:
         assert len(got) == len(want)
         for g, w in zip(got, want):
-            assert [x if isinstance(x, float) else None for x in g] == pytest.approx([x if isinstance(x, float) else None for x in w], rel=1e-9)
+            assert [x for x in g if isinstance(x, float)] == pytest.approx([x for x in w if isinstance(x, float)], rel=1e-9)
             assert [x for x in g if not isinstance(x, float)] == [x for x in w if not isinstance(x, float)]
     else:
         assert got == want
