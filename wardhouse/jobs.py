@@ -371,7 +371,7 @@ def _as_json_rows(results: dict[str, DataFrame], label: str) -> DataFrame:
     """
     parts = []
     for name, df in results.items():
-        numbered = df.select(F.to_json(F.struct(*df.columns)).alias("row")).withColumn(
+        numbered = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")).withColumn(
             "position", F.monotonically_increasing_id()
         )
         parts.append(
