@@ -177,6 +177,41 @@ def test_passages_whose_parts_stand_in_earlier_documents_are_found(make_docs):
     assert {r[:2] for r in found if r[0] >= 500} == {(501, 500)}
 
 
+def test_repeated_runs_match_brute_force(make_docs):
+    draw, rows = random.Random(4), []
+    for g in range(5):
+        base = prose(400 + g, 220)
+        for k in range(9):  # near copies, cut at both ends, with some words replaced
+            text = base[draw.randrange(60) : 220 - draw.randrange(60)]
+            for _ in range(k % 4):
+                text[draw.randrange(len(text))] = f"new{draw.randrange(3)}"
+            rows.append(" ".join([*prose(draw.random(), draw.randrange(30)), *text, *prose(draw.random(), 9)]))
+    rows += [" ".join(["again"] * n) for n in (49, 50, 70, 64)] + [" ".join(prose(9, 3000)), " ".join(prose(9, 3000)[1000:])]
+    order = draw.sample(range(len(rows)), len(rows))
+    rows = [rows[k] for k in order]
+    first, expected = {}, set()
+    for k, text in enumerate(rows):
+        words = text.split(" ")
+        for w in range(len(words) - 49):
+            if first.setdefault(tuple(words[w : w + 50]), k) < k:
+                expected.add((k, w))
+    found = set()
+    for r in repeated_passages(make_docs(rows)).collect():
+        passage = rows[r.doc_id][r.start : r.start + r.size]
+        assert r.first_doc_id < r.doc_id and passage in rows[r.first_doc_id] and len(passage.split(" ")) == r.words
+        begin = rows[r.doc_id][: r.start].count(" ")
+        found |= {(r.doc_id, begin + k) for k in range(r.words - 49)}
+    assert found == expected and len(found) > 2000
+
+
+def test_passages_are_dropped_whatever_other_columns_are_called(make_docs):
+    shared = " ".join(prose(7, 60))
+    docs = make_docs([f"a {shared}", f"b {shared}"]).selectExpr("*", "1 as spans", "2 as doc", "3 as _spans", "4 as _id")
+    kept = drop_repeated_passages(docs)
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {f"a {shared}", "b "}
+    assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_a_passage_in_many_documents_is_never_gathered_in_one_row(make_docs):
     shared = " ".join(prose(7, 60))
     found = repeated_passages(make_docs([f"{' '.join(prose(900 + k, 20))} a{k} {shared} b{k}" for k in range(100)]))

@@ -4,15 +4,16 @@ A gear rolling hash runs over a text's bytes, and a chunk ends wherever the
 hash is the smallest for ``REACH`` bytes on both sides.  Where a chunk ends
 thus depends on the bytes near by alone: text put in or taken out elsewhere
 moves no other chunk, and a passage gives the same chunks in every document.
-A passage can thus only be repeated where other documents hold all chunks well
-inside it.  There, every run of as many words as a passage needs is hashed,
-and the first document with the same hash holds the whole run, not just parts
-of it.  Neighbouring runs with the same first document are one passage.
+Every run of as many words as a passage needs is known by one chunk inside it,
+the one with the lowest digest.  Neighbouring runs mostly share their chunk, so
+a text is a few stretches of runs.  Chunks are deduplicated by digest: only
+stretches whose chunk another document holds go on.  A stretch that an earlier
+document holds as a whole is repeated; where stretches of one chunk differ, as
+at a passage's ends, their single runs are compared.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.materialize import materialize
+from ..operators.materialize import broadcast_if_small, materialize
 from .words import exact_hashes, text_bytes, word_places
 
 # Chunks have about twice as many bytes as a cut reaches to either side, and never fewer than that.
@@ -52,105 +53,153 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], found[found > 0], [len(data)]])
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk of every text: ``doc_id``, ``n`` (from 0), ``start``, ``size`` (in bytes) and ``digest``."""
+def _lowest(digests: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The lowest digest from each ``first`` up to before its ``last``."""
+    out, size = np.zeros(len(first), dtype=np.uint64), last - first
+    width = 1
+    while len(first) and width <= size.max():
+        here = (size >= width) & (size < 2 * width)
+        out[here] = np.minimum(digests[first[here]], digests[last[here] - width])
+        digests = np.minimum(digests[:-width], digests[width:])  # of twice as many chunks from here on
+        width *= 2
+    return out
+
+
+def _first_of_each(digests: np.ndarray) -> np.ndarray:
+    once = np.zeros(len(digests), dtype=bool)
+    once[np.unique(digests, return_index=True)[1]] = True
+    return once
+
+
+def _batches(columns: dict[str, np.ndarray], doc_id: int) -> Iterator[pa.RecordBatch]:
+    """One document's rows, a bounded number at a time."""
+    size = len(next(iter(columns.values())))
+    for k in range(0, size, 100_000):
+        part = [pa.array(c[k : k + 100_000]) for c in columns.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), doc_id, dtype=np.int64)), *part], ["doc_id", *columns])
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer, larger batches."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch)
+        if held >= 50_000:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, held = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def stretches(docs: DataFrame, words: int) -> DataFrame:
+    """Every text as stretches of neighbouring runs of ``words`` words that have the same chunk.
+
+    A run's chunk is the one with the lowest digest of those well inside it (the run itself where there is none), so
+    the same run has the same chunk in every document.  ``doc_id``, ``word`` (where the first run starts), ``runs``
+    (how many), ``start`` and ``end`` (in bytes), ``chunk``, ``digest`` (of all the stretch's bytes) and ``once``
+    (false when the document had the same stretch before).
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                part = batch.slice(begin, 500)
-                data, at = text_bytes(part["text"])
-                raw = data.tobytes()
-                ids, parts = part["doc_id"], []
-                for i in range(len(part)):
-                    edges = cuts(data[at[i] : at[i + 1]])
-                    if edges[-1]:
-                        parts.append((np.full(len(edges) - 1, i), np.arange(len(edges) - 1), edges[:-1], edges[1:]))
-                if not parts:
-                    continue
-                row, n, start, end = (np.concatenate(x) for x in zip(*parts, strict=True))
-                first, last = at[row] + start, at[row] + end
-                digests = [
-                    hashlib.blake2b(raw[a:b], digest_size=8).digest()
-                    for a, b in zip(first.tolist(), last.tolist(), strict=True)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(row)),
-                        pa.array(n.astype(np.int32)),
-                        pa.array(start.astype(np.int32)),
-                        pa.array((end - start).astype(np.int32)),
-                        pa.array(np.frombuffer(b"".join(digests), dtype=np.int64)),
-                    ],
-                    ["doc_id", "n", "start", "size", "digest"],
-                )
-
-    kinds = "doc_id long, n int, start int, size int, digest long"
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(split, kinds)
-
-
-def _runs_of_words(docs: DataFrame, words: int) -> DataFrame:
-    """Every run of ``words`` words that another document may hold: ``doc_id``, ``word`` (its first), ``start``, ``end``,
-    ``digest`` and ``once`` (false when the document had the same run before)."""
-    found = materialize(chunks(docs).select("doc_id", "n", "digest"))
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x <> y")
-    shared = found.join(shared.select("digest"), "digest").groupBy("doc_id").agg(F.collect_set("n").alias("shared"))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = text_bytes(batch["text"])
-            for i, (doc_id, known) in enumerate(zip(batch["doc_id"], batch["shared"], strict=True)):
+            for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
                 text = data[at[i] : at[i + 1]]
                 starts, ends = word_places(text)
                 if len(starts) < words:
                     continue
                 starts, ends = starts[: len(starts) - words + 1], ends[words - 1 :]
                 edges = cuts(text)
-                alone = np.ones(len(edges) - 1, dtype=np.int64)
-                if known.is_valid:
-                    alone[known.values.to_numpy()] = 0
-                alone = np.append(0, np.cumsum(alone))
                 # Chunks whose cuts depend on the run's own bytes only are the same wherever it stands.
                 first = np.searchsorted(edges, starts + REACH + GEAR_BYTES)
                 last = np.searchsorted(edges, ends - REACH - 1, side="right") - 1
-                word = np.flatnonzero((last <= first) | (alone[last] == alone[np.minimum(first, len(edges) - 1)]))
-                if not len(word):
-                    continue
-                starts, ends = starts[word], ends[word]
-                digests = exact_hashes(text, starts, ends)
-                once = np.zeros(len(word), dtype=bool)
-                once[np.unique(digests, return_index=True)[1]] = True
-                for k in range(0, len(word), 100_000):
-                    part = slice(k, k + 100_000)
-                    columns = [word[part].astype(np.int32), starts[part].astype(np.int32), ends[part].astype(np.int32), digests[part].view(np.int64), once[part]]
-                    ids = pa.array(np.full(len(columns[0]), doc_id.as_py(), dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "word", "start", "end", "digest", "once"])
-
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").join(shared, "doc_id", "left")
+                inside = last > first
+                chunk = np.zeros(len(starts), dtype=np.uint64)
+                chunk[inside] = _lowest(exact_hashes(text, edges[:-1], edges[1:]), first[inside], last[inside])
+                if not inside.all():
+                    chunk[~inside] = exact_hashes(text, starts[~inside], ends[~inside])
+                word = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+                runs = np.diff(word, append=len(chunk))
+                start, end = starts[word], ends[word + runs - 1]
+                digest = exact_hashes(text, start, end)
+                columns = {"word": word.astype(np.int32), "runs": runs.astype(np.int32), "start": start.astype(np.int32), "end": end.astype(np.int32)}
+                columns |= {"chunk": chunk[word].view(np.int64), "digest": digest.view(np.int64), "once": _first_of_each(digest)}
+                yield from _batches(columns, doc_id)
+
+    kinds = "doc_id long, word int, runs int, start int, end int, chunk long, digest long, once boolean"
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    return texts.mapInArrow(lambda batches: _together(split(batches)), kinds)
+
+
+def _single_runs(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Each run of the ``wanted`` stretches (``doc_id`` and a list ``places`` of ``word`` and ``runs``) as a stretch of its own."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, at = text_bytes(batch["text"])
+            for i, (doc_id, places) in enumerate(zip(batch["doc_id"].to_pylist(), batch["places"], strict=True)):
+                text = data[at[i] : at[i + 1]]
+                starts, ends = word_places(text)
+                chosen = np.zeros(max(0, len(starts) - words + 1) + 1, dtype=np.int64)
+                first, runs = (places.values.field(k).to_numpy() for k in ("word", "runs"))
+                # Another text with the same doc_id may be shorter.
+                np.add.at(chosen, np.minimum(first, len(chosen) - 1), 1)
+                np.add.at(chosen, np.minimum(first + runs, len(chosen) - 1), -1)
+                word = np.flatnonzero(np.cumsum(chosen)[:-1])
+                start, end = starts[word], ends[word + words - 1]
+                digest = exact_hashes(text, start, end)
+                columns = {"word": word.astype(np.int32), "start": start.astype(np.int32), "end": end.astype(np.int32)}
+                yield from _batches(columns | {"digest": digest.view(np.int64), "once": _first_of_each(digest)}, doc_id)
+
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").join(wanted, "doc_id")
     kinds = "doc_id long, word int, start int, end int, digest long, once boolean"
-    return texts.select("doc_id", "text", "shared").mapInArrow(hashed, kinds)
+    found = texts.select("doc_id", "text", "places").mapInArrow(lambda batches: _together(split(batches)), kinds)
+    return found.withColumn("runs", F.lit(1))
+
+
+def _with_first_holder(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` with the smallest ``doc_id`` that has the same digest and where it stands ``there``; null when no other has."""
+    holder = F.when(F.col("once"), F.col("doc_id"))
+    first = rows.groupBy("digest").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min_by("start", holder).alias("there")
+    )
+    # Stored first, so that a digest with very many rows can be split over tasks when the tables are joined.
+    first = materialize(first.where("first_doc_id <> last").drop("last"))
+    return rows.join(broadcast_if_small(first), "digest", "left")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages that an earlier document holds too: ``doc_id``, ``start``, ``size`` (in bytes), ``words``, ``first_doc_id``.
 
-    A passage has ``min_words`` whole words or more and stands word for word in the document ``first_doc_id``, the
-    smallest ``doc_id`` to hold each ``min_words`` words in a row of it.  Every such run of words that any earlier
-    document holds lies in a passage; passages overlap when several documents hold parts of one.  Null and empty texts
-    and rows without a ``doc_id`` hold nothing; repeated rows are one document.
+    A passage has ``min_words`` whole words or more and stands word for word in the document ``first_doc_id``, which
+    has a smaller ``doc_id``.  Every run of ``min_words`` words that any earlier document holds lies in a passage, and
+    no other run does; passages overlap when several documents hold parts of one.  Null and empty texts and rows
+    without a ``doc_id`` hold nothing; repeated rows are one document.
     """
-    runs = materialize(_runs_of_words(docs, min_words))
-    holder = F.when(F.col("once"), F.col("doc_id"))
-    first = runs.groupBy("digest").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min_by("start", holder).alias("there")
+    rows = materialize(stretches(docs, min_words))
+    chunks = rows.groupBy("chunk").agg(
+        F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), (F.min("digest") != F.max("digest")).alias("differ")
     )
-    again = runs.join(first.where("first_doc_id <> last").drop("last"), "digest").where("doc_id <> first_doc_id")
+    chunks = materialize(chunks.where("x <> y").select("chunk", "differ"))
+    rows = materialize(rows.join(broadcast_if_small(chunks), "chunk").drop("chunk"))
+    rows = materialize(_with_first_holder(rows))
+
+    # A stretch new to the corpus may still have single runs in common with others of its chunk.  The first document
+    # with a run is also the first with its stretch there, so no other stretches need to be looked at.
+    new = rows.where("differ and coalesce(first_doc_id = doc_id, true)")
+    new = new.groupBy("doc_id").agg(F.collect_list(F.struct("word", "runs")).alias("places"))
+    single = _with_first_holder(materialize(_single_runs(docs, new, min_words)))
+
     shift = (F.col("there") - F.col("start")).alias("shift")
-    again = again.select("doc_id", "word", "start", "end", "first_doc_id", shift).distinct()
+    columns = ["doc_id", "first_doc_id", shift, "word", "runs", "start", "end"]
+    again = rows.select(*columns).unionAll(single.select(*columns)).where("doc_id <> first_doc_id")
     same = ["doc_id", "first_doc_id", "shift"]
-    run = F.col("word") - F.row_number().over(Window.partitionBy(*same).orderBy("word"))
-    found = again.withColumn("run", run).groupBy(*same, "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + min_words - 1).alias("words")
+    # One shuffle serves all steps from here on.
+    again = again.repartition(*same).distinct()
+    ahead = F.sum("runs").over(Window.partitionBy(*same).orderBy("word").rowsBetween(Window.unboundedPreceding, -1))
+    found = again.withColumn("passage", F.col("word") - F.coalesce(ahead, F.lit(0))).groupBy(*same, "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.sum("runs") + min_words - 1).alias("words")
     )
     size = (F.col("end") - F.col("start")).cast("long").alias("size")
     return found.select("doc_id", F.col("start").cast("long").alias("start"), size, "words", "first_doc_id")
@@ -162,14 +211,16 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     # What an earlier span covers already is left to it.
     spans = spans.withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
-    spans = spans.where("start < end").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.sort_array(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("size")))).alias("_spans")
+    spans = spans.where("start < end").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("size")))).alias("spans")
     )
-    data = F.encode("text", "UTF-8")
-    end = lambda i: F.coalesce(F.get("_spans", i - 1)["start"] + F.get("_spans", i - 1)["size"], F.lit(0))
-    start = lambda i: F.coalesce(F.get("_spans", i)["start"], F.length(data))
+    data = F.encode("doc.text", "UTF-8")
+    end = lambda i: F.coalesce(F.get("spans", i - 1)["start"] + F.get("spans", i - 1)["size"], F.lit(0))
+    start = lambda i: F.coalesce(F.get("spans", i)["start"], F.length(data))
     piece = lambda i: F.decode(F.substring(data, end(i) + 1, start(i) - end(i)), "UTF-8")
-    kept = F.array_join(F.transform(F.sequence(F.lit(0), F.size("_spans")), piece), "")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(kept)
-    both = docs.join(spans, docs["doc_id"] == spans["_id"], "left")
-    return both.select(*(text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns))
+    kept = F.array_join(F.transform(F.sequence(F.lit(0), F.size("spans")), piece), "")
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(kept)
+    # The table's own columns stay in a struct, where their names can't clash.
+    rows = docs.select(F.struct("*").alias("doc"))
+    both = rows.join(spans, rows["doc.doc_id"] == spans["doc_id"], "left")
+    return both.select(*((text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
