@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.materialize import materialize
+from ..operators.materialize import broadcast_if_small, materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\v\f\r"
@@ -39,7 +39,9 @@ def repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> D
     frequent = keys.select("key", "doc_id").distinct().groupBy("key").agg(
         F.count("*").alias("docs"), F.max("doc_id").alias("keeper")
     )
-    hits = keys.join(frequent.where(F.col("docs") >= min_docs), "key").where("doc_id <> keeper")
+    # Stored before the join: sent to every task when small, and else joined so that a very common line is split over tasks.
+    frequent = materialize(frequent.where(F.col("docs") >= min_docs).select("key", "keeper"))
+    hits = keys.join(broadcast_if_small(frequent), "key").where("doc_id <> keeper")
     return hits.groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("dropped"))
 
 
