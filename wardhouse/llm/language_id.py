@@ -92,8 +92,10 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
 
     counts = labelled.where("text is not null and lang is not null").select("text", "lang")
     counts = counts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    return counts.withColumn("rank", rank).where(F.col("rank") < size).select("lang", "gram", "rank")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    # Filtered as it is, so that Spark cuts each task's n-grams to the first ones before it shuffles them.
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= size)
+    return top.select("lang", "gram", (F.col("rank") - 1).alias("rank"))
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
@@ -108,16 +110,14 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_
     if len(rows) > MAX_LANGUAGES * size:
         raise ValueError(f"more than {MAX_LANGUAGES} languages: check the lang column")
     langs = sorted({r["lang"] for r in rows})
-    grams = np.unique(np.array([r["gram"] for r in rows], dtype=np.int64))
-    # The rank of each n-gram in each profile; one in no profile uses the last row.
-    ranks = np.full((len(grams) + 1, len(langs)), size, dtype=np.int32)
-    places = np.searchsorted(grams, [r["gram"] for r in rows]) if rows else []
-    for place, row in zip(places, rows, strict=True):
-        ranks[place, langs.index(row["lang"])] = row["rank"]
-    known = docs.sparkSession.sparkContext.broadcast((langs, grams, ranks))
+    number = {lang: k for k, lang in enumerate(langs)}
+    entries = np.array([(r["gram"], number[r["lang"]], r["rank"]) for r in rows], dtype=np.int64).reshape(-1, 3)
+    # All profiles' entries by n-gram; those of one n-gram lie side by side.
+    entries = entries[np.argsort(entries[:, 0], kind="stable")]
+    known = docs.sparkSession.sparkContext.broadcast((langs, entries[:, 0].copy(), entries[:, 1].copy(), entries[:, 2].copy()))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs, grams, ranks = known.value
+        langs, grams, owners, ranks = known.value
         for batch in batches:
             found, scores = [], np.zeros(len(batch))
             for i, text in enumerate(batch["text"]):
@@ -125,13 +125,15 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_
                 if not len(top):
                     found.append(UNDETERMINED)
                     continue
-                at = np.searchsorted(grams, top)
-                at[(at == len(grams)) | (grams[at % len(grams)] != top)] = len(grams)
-                own = np.arange(len(top))[:, None]
-                away = np.where(ranks[at] == size, size, np.abs(ranks[at] - own)).sum(axis=0)
-                best = int(np.argmin(away))
+                begin, end = np.searchsorted(grams, top), np.searchsorted(grams, top, side="right")
+                own = np.repeat(np.arange(len(top)), end - begin)
+                ahead = np.cumsum(end - begin) - (end - begin)
+                at = np.arange(len(own)) + (begin - ahead)[own]
+                # An n-gram out of a profile is ``size`` places away; each one in it takes some of that back.
+                nearer = np.bincount(owners[at], size - np.abs(ranks[at] - own), minlength=len(langs))
+                best = int(np.argmax(nearer))
                 found.append(langs[best])
-                scores[i] = 1 - away[best] / (size * len(top))
+                scores[i] = nearer[best] / (size * len(top))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(found, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
             )
