@@ -29,8 +29,8 @@ from .words import join_hashes, mix, word_hashes
 SHINGLE_WORDS = 5
 ROWS = 5
 # Half keys in each collection, for links from a similarity of 0.85 on and for lower ones.
-# Two documents at 0.85 share a table key with a chance of 0.994, and at 0.80 with 0.9993.
-HALVES, MORE_HALVES = 10, 20
+# Two documents at 0.85 share a table key with a chance of 0.9998, and at 0.80 with 0.9993.
+HALVES, MORE_HALVES = 16, 20
 # Bits of a sketch; each shingle turns one over, so two sketches never differ in more bits than their sets in shingles.
 SKETCH_BITS = 1024
 
