@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.components import connected_components
 from wardhouse.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from wardhouse.llm.interpolated_lm import score_texts
-from wardhouse.llm.language_id import identify_language, learn_profiles
+from wardhouse.llm.language_id import _top, identify_language, learn_profiles, ngrams
 from wardhouse.llm.line_dedup import drop_repeated_lines
 from wardhouse.llm.minhash import near_duplicates
 from wardhouse.llm.mixing import find_exponent, mix_sources, tempered
@@ -106,6 +106,12 @@ def test_language_is_told_on_texts_not_learned_from(make_docs):
     assert sum(found[r[0]].lang_pred == r[2] for r in held_out) >= 0.97 * len(held_out)
     assert all(found[k].lang_pred == "und" and found[k].score == 0 for k in (900, 901, 902, 903))
     assert all(0 <= r.score <= 1 for r in found.values())
+    ranks = {(r.lang, r.gram): r["rank"] for r in profiles.collect()}
+    for row in rows[::9]:
+        top = _top(ngrams(row[1]), 400).tolist()
+        away = {w: sum(abs(ranks[w, g] - k) if (w, g) in ranks else 400 for k, g in enumerate(top)) for w in words}
+        assert found[row[0]].lang_pred == min(away, key=away.get)
+        assert found[row[0]].score == pytest.approx(1 - min(away.values()) / (400 * len(top)))
     assert {r.lang_pred for r in identify_language(docs, learn_profiles(docs.limit(0))).collect()} == {"und"}
 
 
@@ -247,6 +253,26 @@ def test_mixture_meets_its_limit_and_budget(make_docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_texts_without_tokens_come_once(make_docs):
+    rows = [(k, "w " * 5, "en", "big" if k % 10 else "small", 1) for k in range(400)]
+    blank = [(1000 + k, (None, "", " \n")[k % 3], "en", ("big", "small", "none")[k % 7 % 3], 1) for k in range(60)]
+    docs = make_docs([*rows, *blank, blank[1], (None, None, None, None, None)])
+    found = mix_sources(docs, max_repeats=2.5, text=True).toPandas()
+    expected = Counter([r[0] for r in blank] + [1001])
+    assert Counter(found[found.doc_id >= 1000].doc_id) == expected and found.doc_id.isna().sum() == 1
+    texts = {r[0]: r[1] for r in [*rows, *blank]}
+    assert all(texts[r.doc_id] == r.text for r in found.dropna().itertuples())
+    assert set(found[found.source == "small"]["round"]) == {0, 1, 2}
+
+
+def test_an_entropy_below_that_of_the_shares_is_met():
+    shares = {"a": 0.6, "b": 0.4}
+    weights = tempered(shares, find_exponent(shares, entropy=0.5))
+    assert -sum(w * math.log2(w) for w in weights.values()) == pytest.approx(0.5)
+    with pytest.raises(ValueError, match="entropy"):
+        find_exponent({"a": 0.5, "b": 0.5}, entropy=0.5)
+
+
 def test_vector_links_match_brute_force(spark):
     import numpy as np
 
