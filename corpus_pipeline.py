@@ -18,10 +18,15 @@ from wardhouse.llm.mixing import mix_sources
 from wardhouse.operators.materialize import materialize
 from wardhouse.sources.tables import table_path
 
+# Texts in a known language score 0.4 or more, also when they are short, in capitals or mixed with another language.
+MIN_LANGUAGE_SCORE = 0.1
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in which no language can be told: null texts and texts without letters."""
-    found = identify_language(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drops documents in no known language: null texts, texts without letters, and texts that share next to nothing
+    with any language's profile, as in a script that no profile knows."""
+    found = identify_language(docs, learn_profiles(docs))
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     found = found.select(F.col("doc_id").alias("_known")).distinct()
     return docs.where("text is not null").join(found, docs["doc_id"].eqNullSafe(found["_known"]), "left_semi")
 
@@ -46,8 +51,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training order of all sources, mixed as evenly as two rounds over any of them allow."""
-    return mix_sources(docs)
+    """The cleaned texts in training order: all sources, mixed as evenly as two rounds over any of them allow."""
+    return mix_sources(docs, text=True)
 
 
 STAGES = [
@@ -60,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The training mixture of the ``documents`` table in ``folder``."""
+    """The training mixture of the ``documents`` table in ``folder``, texts included; sort it by ``place`` to train."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, folder))
