@@ -294,6 +294,8 @@ def test_vector_links_match_brute_force(spark):
         else:
             assert (r.n_links, r.component_id, r.kept) == (0, r.vec_id, True)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="2 to 4 components"):
+        near_duplicate_vectors(spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0] * 4)], table.schema))
 
 
 def test_pairs_across_many_centres_are_found(spark, monkeypatch):

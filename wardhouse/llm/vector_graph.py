@@ -262,7 +262,7 @@ def _links(vectors: DataFrame, least: float) -> DataFrame:
 def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     """Each row's links and group: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
-    ``table`` has ``vec_id`` and ``embedding``, all of one length.  Two vectors are linked when the
+    ``table`` has ``vec_id`` and ``embedding``; usable vectors of different lengths are an error.  Two vectors are linked when the
     cosine between them is ``least`` or more; ``component_id`` is the smallest
     ``vec_id`` reachable by links and ``kept`` marks that row.  Null, empty and zero vectors, and
     those with a component that is null or not finite, link with nothing, and so do rows without a ``vec_id``.
@@ -271,6 +271,9 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = table.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     rows = materialize(usable.select("vec_id", F.col("embedding").alias("vector")).distinct())
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors of {shortest} to {longest} components can't be compared")
     groups = materialize(rows.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies")))
     links = _links(groups.select("id", "vector"), least)
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
