@@ -18,7 +18,7 @@ A trie has a bounded number of candidates; more of them make more tries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,12 @@ from .words import exact_hashes, join_hashes, mix, text_bytes
 
 # Buckets for the sequences of one length (a power of two), and those counted in one place.
 BUCKETS, SHELF = 1 << 26, 1 << 16
+# Words whose buckets a task counts together.
+_TOGETHER = 1 << 22
 # Candidates of one trie: about 60 MB in every task.
 TRIE_PHRASES = 1 << 20
+# Candidates whose counts are summed in one place.
+SHEET = 1 << 12
 UNKNOWN = "und"
 
 _ENDS_WORD, _ENDS_PIECE = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
@@ -133,55 +137,75 @@ def _sequences(words: np.ndarray, size: int, buckets: int) -> tuple[np.ndarray,
     return at, (join_hashes(words, size)[at] >> np.uint64(20)).astype(np.int64) & (buckets - 1)
 
 
+def _packed(size: int, used: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """How many sequences of ``size`` words fell into each of the ``used`` buckets, shelf by shelf.
+
+    A bucket's place on its shelf is given as the step from the one before, in a byte; buckets with a count of 0 lie
+    between those that are further apart.
+    """
+    used = np.sort(used)
+    first = np.flatnonzero(np.append(True, used[1:] != used[:-1])[: len(used)])
+    count, used = np.minimum(np.diff(first, append=len(used)), 255), used[first]
+    shelves, edges = np.unique(used // SHELF, return_index=True)
+    step = np.diff(used, prepend=0)
+    step[edges] = used[edges] % SHELF
+    between = np.maximum(step - 1, 0) // 255
+    ahead = np.append(0, np.cumsum(between))
+    at = np.arange(len(used)) + ahead[1:]
+    steps, counts = np.full(len(used) + ahead[-1], 255, dtype=np.uint8), np.zeros(len(used) + ahead[-1], dtype=np.uint8)
+    steps[at], counts[at] = step - 255 * between, count
+    edges = np.append(edges, len(used))
+    edges = edges + ahead[edges]
+    spans = list(zip(edges[:-1], edges[1:], strict=True))
+    columns = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (steps, counts)]
+    shelves = pa.array((size - 1) * (buckets // SHELF) + shelves, pa.int32())
+    return pa.RecordBatch.from_arrays([shelves, *columns], ["shelf", "steps", "counts"])
+
+
+def _sums(parts: Iterator[pa.RecordBatch], size: int, add: Callable[..., None]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shelf and its ``size`` sums, to which ``add`` adds a row.  Rows come sorted by shelf; one is held at a time."""
+    now, sums = None, None
+    for part in parts:
+        for shelf, *packed in zip(part["shelf"].to_pylist(), *part.columns[1:], strict=True):
+            if shelf != now:
+                if now is not None:
+                    yield now, sums
+                now, sums = shelf, np.zeros(size, dtype=np.int64)
+            add(sums, *packed)
+    if now is not None:
+        yield now, sums
+
+
 def _full_buckets(texts: DataFrame, longest: int, least: int, buckets: int) -> np.ndarray:
     """For each length from 1 to ``longest``, a bit for each bucket: whether ``least`` or more sequences fell into it."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[] for _ in range(longest)]
         for part in _parts(batches):
-            for size in range(1, longest + 1):
-                words = part.words
-                used = np.sort(_sequences(words, size, buckets)[1])
-                first = np.flatnonzero(np.append(True, used[1:] != used[:-1])[: len(used)])
-                count = np.minimum(np.diff(first, append=len(used)), 255).astype(np.uint8)
-                used = used[first]
-                shelves = np.unique(used // SHELF)
-                edges = np.append(np.searchsorted(used, shelves * SHELF), len(used))
-                low = (used % SHELF).astype(np.uint16)
-                spans = list(zip(edges[:-1], edges[1:], strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array((size - 1) * (buckets // SHELF) + shelves, pa.int32()),
-                        pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
-                        pa.array([count[a:b].tobytes() for a, b in spans], pa.binary()),
-                    ],
-                    ["shelf", "buckets", "counts"],
-                )
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Sorted by shelf: one shelf's sums are held at a time.
-        now, sums = None, None
-        for part in parts:
-            for shelf, places, counts in zip(part["shelf"].to_pylist(), part["buckets"], part["counts"], strict=True):
-                if shelf != now:
-                    if now is not None:
-                        yield _shelf(now, sums >= least)
-                    now, sums = shelf, np.zeros(SHELF, dtype=np.int64)
-                sums[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint8)
-        if now is not None:
-            yield _shelf(now, sums >= least)
-
-    shelves = texts.mapInArrow(fill, "shelf int, buckets binary, counts binary")
-    shelves = shelves.repartition("shelf").sortWithinPartitions("shelf").mapInArrow(add, "shelf int, full binary")
+            for size, used in enumerate(held, 1):
+                used.append(_sequences(part.words, size, buckets)[1].astype(np.int32))
+            if sum(map(len, held[0])) >= _TOGETHER:
+                yield from (_packed(size, np.concatenate(used), buckets) for size, used in enumerate(held, 1))
+                held = [[] for _ in range(longest)]
+        yield from (_packed(size, np.concatenate(used), buckets) for size, used in enumerate(held, 1) if used)
+
+    def add(sums: np.ndarray, steps: pa.Scalar, counts: pa.Scalar) -> None:
+        places = np.cumsum(np.frombuffer(steps.as_buffer(), np.uint8), dtype=np.int64)
+        sums[places] += np.frombuffer(counts.as_buffer(), np.uint8)
+
+    def mark(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shelf, sums in _sums(parts, SHELF, add):
+            full = np.packbits(sums >= least).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([shelf], pa.int32()), pa.array([full], pa.binary())], ["shelf", "full"])
+
+    shelves = texts.mapInArrow(fill, "shelf int, steps binary, counts binary")
+    shelves = shelves.repartition("shelf").sortWithinPartitions("shelf").mapInArrow(mark, "shelf int, full binary")
     out = np.zeros((longest * buckets // SHELF, SHELF // 8), dtype=np.uint8)
     for row in shelves.collect():  # a bit for each bucket, however large the corpus
         out[row.shelf] = np.frombuffer(row.full, np.uint8)
     return out.reshape(longest, -1)
 
 
-def _shelf(shelf: int, full: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([shelf], pa.int32()), pa.array([np.packbits(full).tobytes()], pa.binary())], ["shelf", "full"])
-
-
 def _candidates(texts: DataFrame, longest: int, least: int, buckets: int) -> DataFrame:
     """What can be frequent, and how many words there are.
 
@@ -260,8 +284,8 @@ class _Phrases:
         return total
 
 
-def _counted(texts: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
-    """Each candidate's exact number of occurrences: ``phrase`` and ``a``."""
+def _counted(texts: DataFrame, candidates: DataFrame, least: int, most: int) -> DataFrame:
+    """The candidates that occur ``least`` times or more, and how often exactly: ``phrase`` and ``a``."""
     tries = -(-candidates.count() // most)
     found = candidates.select("phrase", F.lit(0).cast("long").alias("a")).limit(0)
     for k in range(tries):
@@ -273,13 +297,23 @@ def _counted(texts: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
         trie = texts.sparkSession.sparkContext.broadcast(_Phrases(phrases))
 
         def count(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(trie.value.phrases), dtype=np.int64)
+            total = np.zeros(-(-len(trie.value.phrases) // SHEET) * SHEET, dtype=np.int64)
             for part in _parts(batches):
-                total += trie.value.occurrences(part.words)
-            some = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([trie.value.phrases.take(pa.array(some)), pa.array(total[some])], ["phrase", "a"])
+                total[: len(trie.value.phrases)] += trie.value.occurrences(part.words)
+            # First all lowest bytes, then all second ones: the higher ones are mostly 0 and take next to no room.
+            sheets = [x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in total.reshape(-1, SHEET)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(sheets)), pa.int32()), pa.array(sheets, pa.binary())], ["shelf", "counts"])
+
+        def add(sums: np.ndarray, counts: pa.Scalar) -> None:
+            sums += np.frombuffer(counts.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+        def spell(parts: Iterator[pa.RecordBatch], trie=trie, add=add) -> Iterator[pa.RecordBatch]:
+            for sheet, sums in _sums(parts, SHEET, add):
+                some = trie.value.phrases.slice(sheet * SHEET, SHEET)
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays([some]), pa.array(sums[: len(some)])], ["phrase", "a"])
 
-        sums = texts.mapInArrow(count, "phrase array<long>, a long").groupBy("phrase").agg(F.sum("a").alias("a"))
+        sums = texts.mapInArrow(count, "shelf int, counts binary").repartition("shelf").sortWithinPartitions("shelf")
+        sums = sums.mapInArrow(spell, "phrase array<long>, a long").where(F.col("a") >= least)
         found = found.unionAll(materialize(sums))
     return found
 
@@ -312,15 +346,14 @@ def collocations(
     Texts without a language count as ``und``, null texts as empty; repeated rows count each time.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    found = materialize(_candidates(texts, longest, least, buckets))
-    totals = found.where("hash is null and phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
-    words = materialize(found.where("hash is not null").groupBy("hash", "lang", "word").agg(F.sum("n").alias("n")))
-    candidates = materialize(found.where("phrase is not null").select("phrase").distinct())
-    phrases = materialize(_counted(texts, candidates, trie_phrases).where(F.col("a") >= least))
+    found = _candidates(texts, longest, least, buckets).groupBy("phrase", "hash", "lang", "word")
+    found = materialize(found.agg(F.sum("n").alias("n")))
+    totals = found.where("hash is null and phrase is null").select("lang", "n")
+    phrases = materialize(_counted(texts, found.where("phrase is not null"), least, trie_phrases))
 
     # How often each part of a phrase occurs: words, and phrases that are frequent because the whole is.
     part = lambda start, size: F.slice("phrase", start, size)
-    common = words.where(F.col("n") >= least)
+    common = found.where((F.col("hash").isNotNull()) & (F.col("n") >= least))
     counts = broadcast_if_small(materialize(common.select(F.array("hash").alias("part"), F.col("n").alias("f")).unionAll(phrases.toDF("part", "f"))))
     cuts = phrases.select("phrase", "a", F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
     cuts = cuts.withColumns({"left": part(F.lit(1), F.col("k")), "right": part(F.col("k") + 1, F.size("phrase") - F.col("k"))})
