@@ -133,7 +133,7 @@ def stretches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _single_runs(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Each run of the ``wanted`` stretches (``doc_id`` and a list ``places`` of ``word`` and ``runs``) as a stretch of its own."""
+    """Each run of the stored ``wanted`` stretches (``doc_id`` and a list ``places`` of ``word`` and ``runs``) as a stretch of its own."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +152,9 @@ def _single_runs(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 columns = {"word": word.astype(np.int32), "start": start.astype(np.int32), "end": end.astype(np.int32)}
                 yield from _batches(columns | {"digest": digest.view(np.int64), "once": _first_of_each(digest)}, doc_id)
 
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text").join(wanted, "doc_id")
+    # Texts without wanted stretches are gone before any text is moved.
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    texts = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi").join(wanted, "doc_id")
     kinds = "doc_id long, word int, start int, end int, digest long, once boolean"
     found = texts.select("doc_id", "text", "places").mapInArrow(lambda batches: _together(split(batches)), kinds)
     return found.withColumn("runs", F.lit(1))
@@ -188,7 +190,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # A stretch new to the corpus may still have single runs in common with others of its chunk.  The first document
     # with a run is also the first with its stretch there, so no other stretches need to be looked at.
     new = rows.where("differ and coalesce(first_doc_id = doc_id, true)")
-    new = new.groupBy("doc_id").agg(F.collect_list(F.struct("word", "runs")).alias("places"))
+    new = materialize(new.groupBy("doc_id").agg(F.collect_list(F.struct("word", "runs")).alias("places")))
     single = _with_first_holder(materialize(_single_runs(docs, new, min_words)))
 
     shift = (F.col("there") - F.col("start")).alias("shift")
