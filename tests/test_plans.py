@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark import TaskContext
+
 from wardhouse import jobs
+from wardhouse.operators.measures import sort_small
 
 
 def plan_of(df):
@@ -54,3 +57,14 @@ def test_no_python_or_cartesian_work_in_any_job(spark, data_dir):
         plan = plan_of(getattr(jobs, name)(spark, tables))
         for bad in ("EvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_sorting_a_small_result_leaves_earlier_work_in_its_own_tasks(spark):
+    def add_task(batches):
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().taskAttemptId())
+
+    rows = spark.range(0, 40, 1, 8).mapInPandas(add_task, "id long, task long")
+    found = sort_small(rows, "id").collect()
+    assert [r.id for r in found] == list(range(40))
+    assert len({r.task for r in found}) == 8

@@ -114,9 +114,10 @@ def sort_small(df: DataFrame, *order: str | Column) -> DataFrame:
 
     Report rows are one per group, bounded by dimension cardinality, so one
     task sorts them; a global ``orderBy`` would add a sampling pass and a
-    range shuffle for a handful of rows.
+    range shuffle for a handful of rows.  Only finished rows move there: the
+    groups are made in tasks of their own, each with its own memory.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
