@@ -65,3 +65,18 @@ def test_few_buckets_and_many_tries_change_nothing(make_docs, rows):
 def test_no_texts_no_phrases(make_docs):
     assert collocations(make_docs([])).count() == 0
     assert collocations(make_docs([(1, None, None, None, None)])).count() == 0
+
+
+def test_texts_are_read_equally_often_however_many_tries(spark, make_docs, rows):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = make_docs(rows)
+    docs = docs.mapInArrow(count_rows, docs.schema)
+    found = sorted(tuple(r) for r in collocations(docs, trie_phrases=40).collect())
+    assert found == by_hand(rows)
+    assert reads.value <= 3 * len(rows)

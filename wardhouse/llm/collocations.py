@@ -1,24 +1,25 @@
 """Phrases whose words stand together far more often than chance: counted with tries of candidates.
 
-No part of a phrase is rarer than the phrase (the Apriori property), so only a
-few of all word sequences can be frequent.  The corpus is read three times and
-never stored; words are compared by their hashes:
-
-1. every word, pair and longer sequence adds to one of a fixed number of
-   buckets; a sequence can only be frequent if its own bucket and those of all
-   its parts are full enough;
-2. the different sequences that pass are the candidates: far more than the
-   frequent ones only once the buckets fill up, and never fewer;
-3. double-array tries of the candidates are sent to every task, where the trie
-   states of all text positions advance together, word by word, and accepting
-   states are counted.  The tasks' counts are added up.
-
-A trie has a bounded number of candidates; more of them make more tries.
+No part of a phrase is rarer than the phrase (the Apriori property), so only
+frequent words make frequent phrases.  The corpus is read twice; words are
+compared by their hashes:
+
+1. words are counted, and the frequent ones get numbers;
+2. every frequent word is sent on with the frequent words after it, equal rows
+   of a task only once, to the one place where all rows with the same first two
+   words meet;
+3. there, each word sequence adds to one of a number of buckets.  Sequences in
+   full buckets are candidates.  The states of all rows advance together, word
+   by word, in a double-array trie of the candidates, and accepting states are
+   counted.
+
+The places are as many as the corpus needs, so each has a bounded number of rows
+and candidates, and every row is looked up in its own place's trie alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,17 @@ from pyspark.sql import functions as F
 from ..operators.materialize import broadcast_if_small, materialize
 from .bpe import slices
 from .double_array import DEAD, ROOT, DoubleArray
-from .words import exact_hashes, join_hashes, mix, text_bytes
+from .words import exact_hashes, mix, text_bytes
 
-# Buckets for the sequences of one length (a power of two), and those counted in one place.
-BUCKETS, SHELF = 1 << 26, 1 << 16
-# Words whose buckets a task counts together.
-_TOGETHER = 1 << 22
-# Candidates of one trie: about 60 MB in every task.
+# Buckets for the sequences of one length in one place (a power of two).
+BUCKETS = 1 << 22
+# Candidates of one trie: about 60 MB.  A place with more of them has several tries.
 TRIE_PHRASES = 1 << 20
-# Candidates whose counts are summed in one place.
-SHEET = 1 << 12
+# Words of the corpus for each place, and those that a task sorts together.
+PLACE_WORDS = 1 << 22
+_TOGETHER = 1 << 21
+# Different words that a task counts before it sends them on.
+_REMEMBERED = 1 << 20
 UNKNOWN = "und"
 
 _ENDS_WORD, _ENDS_PIECE = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
@@ -116,163 +118,131 @@ class _Vocabulary:
         self.words += words
 
     def rows(self) -> pa.RecordBatch:
-        return _rows(len(self.words), lang=self.langs, word=self.words, hash=self.hashes.view(np.int64), n=self.counts)
-
-
-_FOUND = "phrase array<long>, lang string, word string, hash long, n long"
-_KINDS = {"phrase": pa.list_(pa.int64()), "lang": pa.string(), "word": pa.string(), "hash": pa.int64(), "n": pa.int64()}
+        return _counts(self.langs, self.counts, self.words, self.hashes)
 
 
-def _rows(size: int, **columns) -> pa.RecordBatch:
-    arrays = [pa.array(columns[c], kind) if c in columns else pa.nulls(size, kind) for c, kind in _KINDS.items()]
-    return pa.RecordBatch.from_arrays(arrays, list(_KINDS))
+def _counts(langs: list[str], counts: np.ndarray, words: list[str] | None = None, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    word = pa.nulls(len(langs), pa.string()) if words is None else pa.array(words, pa.string())
+    number = pa.nulls(len(langs), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), word, number, pa.array(counts, pa.int64())], ["lang", "word", "hash", "n"])
 
 
-def _sequences(words: np.ndarray, size: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where sequences of ``size`` words within a piece start, and their buckets."""
-    whole = np.ones(max(0, len(words) - size + 1), dtype=bool)
-    for k in range(size):
-        whole &= words[k : k + len(whole)] != 0
-    at = np.flatnonzero(whole)
-    return at, (join_hashes(words, size)[at] >> np.uint64(20)).astype(np.int64) & (buckets - 1)
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word of a language occurs: ``lang``, ``word``, ``hash``, ``n``; all words of a language have no ``word`` and ``hash``."""
 
-
-def _packed(size: int, used: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """How many sequences of ``size`` words fell into each of the ``used`` buckets, shelf by shelf.
-
-    A bucket's place on its shelf is given as the step from the one before, in a byte; buckets with a count of 0 lie
-    between those that are further apart.
-    """
-    used = np.sort(used)
-    first = np.flatnonzero(np.append(True, used[1:] != used[:-1])[: len(used)])
-    count, used = np.minimum(np.diff(first, append=len(used)), 255), used[first]
-    shelves, edges = np.unique(used // SHELF, return_index=True)
-    step = np.diff(used, prepend=0)
-    step[edges] = used[edges] % SHELF
-    between = np.maximum(step - 1, 0) // 255
-    ahead = np.append(0, np.cumsum(between))
-    at = np.arange(len(used)) + ahead[1:]
-    steps, counts = np.full(len(used) + ahead[-1], 255, dtype=np.uint8), np.zeros(len(used) + ahead[-1], dtype=np.uint8)
-    steps[at], counts[at] = step - 255 * between, count
-    edges = np.append(edges, len(used))
-    edges = edges + ahead[edges]
-    spans = list(zip(edges[:-1], edges[1:], strict=True))
-    columns = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (steps, counts)]
-    shelves = pa.array((size - 1) * (buckets // SHELF) + shelves, pa.int32())
-    return pa.RecordBatch.from_arrays([shelves, *columns], ["shelf", "steps", "counts"])
-
-
-def _sums(parts: Iterator[pa.RecordBatch], size: int, add: Callable[..., None]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shelf and its ``size`` sums, to which ``add`` adds a row.  Rows come sorted by shelf; one is held at a time."""
-    now, sums = None, None
-    for part in parts:
-        for shelf, *packed in zip(part["shelf"].to_pylist(), *part.columns[1:], strict=True):
-            if shelf != now:
-                if now is not None:
-                    yield now, sums
-                now, sums = shelf, np.zeros(size, dtype=np.int64)
-            add(sums, *packed)
-    if now is not None:
-        yield now, sums
-
-
-def _full_buckets(texts: DataFrame, longest: int, least: int, buckets: int) -> np.ndarray:
-    """For each length from 1 to ``longest``, a bit for each bucket: whether ``least`` or more sequences fell into it."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[] for _ in range(longest)]
-        for part in _parts(batches):
-            for size, used in enumerate(held, 1):
-                used.append(_sequences(part.words, size, buckets)[1].astype(np.int32))
-            if sum(map(len, held[0])) >= _TOGETHER:
-                yield from (_packed(size, np.concatenate(used), buckets) for size, used in enumerate(held, 1))
-                held = [[] for _ in range(longest)]
-        yield from (_packed(size, np.concatenate(used), buckets) for size, used in enumerate(held, 1) if used)
-
-    def add(sums: np.ndarray, steps: pa.Scalar, counts: pa.Scalar) -> None:
-        places = np.cumsum(np.frombuffer(steps.as_buffer(), np.uint8), dtype=np.int64)
-        sums[places] += np.frombuffer(counts.as_buffer(), np.uint8)
-
-    def mark(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shelf, sums in _sums(parts, SHELF, add):
-            full = np.packbits(sums >= least).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([shelf], pa.int32()), pa.array([full], pa.binary())], ["shelf", "full"])
-
-    shelves = texts.mapInArrow(fill, "shelf int, steps binary, counts binary")
-    shelves = shelves.repartition("shelf").sortWithinPartitions("shelf").mapInArrow(mark, "shelf int, full binary")
-    out = np.zeros((longest * buckets // SHELF, SHELF // 8), dtype=np.uint8)
-    for row in shelves.collect():  # a bit for each bucket, however large the corpus
-        out[row.shelf] = np.frombuffer(row.full, np.uint8)
-    return out.reshape(longest, -1)
-
-
-def _candidates(texts: DataFrame, longest: int, least: int, buckets: int) -> DataFrame:
-    """What can be frequent, and how many words there are.
-
-    Rows with a ``phrase`` (the words' hashes) have a sequence of two words or more; those with a ``hash`` a word, its
-    ``lang`` and spelling, and ``n``, how often it came in a task; others the number of all words of a language.
-    """
-    full = texts.sparkSession.sparkContext.broadcast(_full_buckets(texts, longest, least, buckets))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)  # phrases that this task has returned already
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary()
         for part in _parts(batches):
-            yield _rows(len(part.langs), lang=part.langs.tolist(), n=np.bincount(part.lang, minlength=len(part.langs)))
-            words = part.words
-            can = np.zeros(len(words) + 1, dtype=bool)  # whether the sequence one word shorter can be frequent
-            for size in range(1, longest + 1):
-                at, bucket = _sequences(words, size, buckets)
-                fits = (full.value[size - 1][bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1 == 1
-                if size == 1:
-                    vocabulary.add(part, np.flatnonzero(fits))
-                else:
-                    fits &= can[at] & can[at + 1]
-                at = at[fits]
-                can[:] = False
-                can[at] = True
-                if size > 1:
-                    hashes, first = np.unique(join_hashes(words, size)[at], return_index=True)
-                    new = ~np.isin(hashes, seen, assume_unique=True)
-                    at, seen = at[first[new]], np.append(seen if len(seen) < _REMEMBERED else seen[:0], hashes[new])
-                    found = np.stack([words[at + k] for k in range(size)], axis=1).ravel().view(np.int64)
-                    edges = np.arange(0, len(found) + 1, size, dtype=np.int32)
-                    yield _rows(len(at), phrase=pa.ListArray.from_arrays(edges, found))
+            yield _counts(part.langs.tolist(), np.bincount(part.lang, minlength=len(part.langs)))
+            vocabulary.add(part, np.arange(len(part.hashes)))
             if len(vocabulary.words) > _REMEMBERED:
                 yield vocabulary.rows()
                 vocabulary = _Vocabulary()
         yield vocabulary.rows()
 
-    return texts.mapInArrow(find, _FOUND)
-
-
-_REMEMBERED = 1 << 20
+    found = texts.mapInArrow(count, "lang string, word string, hash long, n long")
+    return found.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
+
+
+def _followed(words: np.ndarray, frequent: np.ndarray, longest: int) -> np.ndarray:
+    """Each frequent word that another one follows in its piece, with up to ``longest`` - 1 of those: their numbers, then -1."""
+    number = np.searchsorted(frequent, words).astype(np.int32)
+    number[np.append(frequent, np.uint64(0))[number] != words] = -1
+    number[words == 0] = -1
+    number = np.append(number, np.full(longest, -1, dtype=np.int32))
+    at = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0))
+    rows = np.empty((longest, len(at)), dtype=np.int32)
+    rows[0], rows[1] = number[at], number[at + 1]
+    for k in range(2, longest):
+        rows[k] = np.where(rows[k - 1] >= 0, number[at + k], -1)
+    return rows
+
+
+def _prefix_hashes(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The hashes of the first two words of all rows, then of the first three, and so on."""
+    hashes = rows[0].astype(np.uint64)
+    for column in rows[1:]:
+        hashes = mix((hashes << np.uint64(32)) ^ (hashes >> np.uint64(32)) ^ column.astype(np.uint32))
+        yield hashes
+
+
+def _packed(rows: np.ndarray, places: int, frequent: int) -> pa.RecordBatch:
+    """Different rows and how often each came, by the place that their first two words belong to."""
+    hashes = list(_prefix_hashes(rows))
+    place = hashes[0] % np.uint64(places)
+    # Equal rows come together, and those with the same first word, which then takes next to no room.
+    high, low = places.bit_length(), frequent.bit_length()
+    key = (place << np.uint64(64 - high)) | (rows[0].astype(np.uint64) << np.uint64(64 - high - low)) | (hashes[-1] >> np.uint64(high + low))
+    order = np.argsort(key)
+    rows, place = rows[:, order], place[order]
+    first = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[: len(place)])
+    counts, rows, place = np.diff(first, append=len(place)).astype(np.int32), rows[:, first], place[first]
+    places, edges = np.unique(place, return_index=True)
+    spans = zip(edges, [*edges[1:], len(place)][: len(edges)], strict=True)
+    # First all lowest bytes, then all second ones: the higher ones are mostly equal.
+    table = np.concatenate([rows, counts[None]])
+    packed = [np.ascontiguousarray(table[:, a:b]).view(np.uint8).reshape(len(table), -1, 4).transpose(0, 2, 1).tobytes() for a, b in spans]
+    return pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(packed, pa.binary())], ["place", "packed"])
+
+
+def _places(parts: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each place's rows and their counts.  What was packed comes sorted by place; one is held at a time."""
+
+    def unpacked(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        table = np.concatenate(held, axis=1)
+        return table[:-1], table[-1]
+
+    now, held = None, []
+    for part in parts:
+        for place, packed in zip(part["place"].to_pylist(), part["packed"], strict=True):
+            if place != now and held:
+                yield unpacked(held)
+                held = []
+            now = place
+            planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(longest + 1, 4, -1)
+            held.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32)[:, :, 0])
+    if held:
+        yield unpacked(held)
+
+
+def _candidates(rows: np.ndarray, counts: np.ndarray, least: int, buckets: int) -> np.ndarray:
+    """The different sequences at the start of rows that can occur ``least`` times or more, filled up with -1."""
+    found, can = [], np.ones(rows.shape[1], dtype=bool)  # whether the sequence one word shorter can be frequent
+    for size, hashes in enumerate(_prefix_hashes(rows), 2):
+        can &= rows[size - 1] >= 0
+        at = np.flatnonzero(can)
+        bucket = (hashes[at] >> np.uint64(20)).astype(np.int64) & (buckets - 1)
+        fits = np.bincount(bucket, weights=counts[at], minlength=buckets)[bucket] >= least
+        can[at[~fits]] = False
+        at = at[fits]
+        phrases = rows[:, at[np.unique(hashes[at], return_index=True)[1]]]
+        phrases[size:] = -1
+        found.append(phrases)
+    return np.concatenate(found, axis=1)
 
 
 class _Phrases:
-    """A trie of phrases: each of their words has a number of three bytes."""
-
-    def __init__(self, phrases: pa.ListArray) -> None:
-        self.phrases = phrases
-        sizes = np.diff(phrases.offsets.to_numpy())
-        flat = phrases.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        self.words, number = np.unique(flat, return_inverse=True)
-        self.longest = int(sizes.max())
-        keys = np.full((len(phrases), self.longest), -1, dtype=np.int32)
-        keys[np.arange(self.longest) < sizes[:, None]] = number
-        parts = np.stack([keys >> 16, keys >> 8 & 255, keys & 255], axis=2).astype(np.int16)
-        parts[keys < 0] = -1
-        self.trie = DoubleArray(parts.reshape(len(phrases), -1))
-
-    def occurrences(self, words: np.ndarray) -> np.ndarray:
-        """How often each phrase stands in a row of words, overlaps included."""
-        number = np.searchsorted(self.words, words)
-        number[self.words[np.minimum(number, len(self.words) - 1)] != words] = -1
-        number = np.append(number, np.full(self.longest, -1))
-        at, states = np.arange(len(words)), np.full(len(words), ROOT)
-        total = np.zeros(len(self.phrases), dtype=np.int64)
-        for k in range(self.longest):
-            word = number[at + k]
+    """A trie of phrases, given like rows: each of their words has a number of three bytes."""
+
+    def __init__(self, phrases: np.ndarray) -> None:
+        self.size = phrases.shape[1]
+        self.words = np.unique(phrases[phrases >= 0])
+        number = self._numbers(phrases).T
+        parts = np.stack([number >> 16, number >> 8 & 255, number & 255], axis=2)
+        parts[number < 0] = -1
+        self.trie = DoubleArray(parts.reshape(self.size, -1))
+
+    def _numbers(self, words: np.ndarray) -> np.ndarray:
+        """The words' numbers within the trie, -1 for others."""
+        number = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[number] == words, number, -1)
+
+    def occurrences(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each phrase stands at the start of a row."""
+        at, states = np.arange(rows.shape[1]), np.full(rows.shape[1], ROOT)
+        total = np.zeros(self.size, dtype=np.int64)
+        for column in rows:
+            word = self._numbers(column[at])
             on = word >= 0
             at, states, word = at[on], states[on], word[on]
             for shift in (16, 8, 0):
@@ -280,42 +250,42 @@ class _Phrases:
                 on = states != DEAD
                 at, states, word = at[on], states[on], word[on]
             ended = self.trie.value[states]
-            total += np.bincount(ended[ended >= 0], minlength=len(total))
+            on = ended >= 0
+            total += np.bincount(ended[on], weights=counts[at[on]], minlength=self.size).astype(np.int64)
         return total
 
 
-def _counted(texts: DataFrame, candidates: DataFrame, least: int, most: int) -> DataFrame:
-    """The candidates that occur ``least`` times or more, and how often exactly: ``phrase`` and ``a``."""
-    tries = -(-candidates.count() // most)
-    found = candidates.select("phrase", F.lit(0).cast("long").alias("a")).limit(0)
-    for k in range(tries):
-        # A trie's phrases are here together: ``most`` of them, give or take how evenly hashes fall.
-        chosen = candidates.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == k) if tries > 1 else candidates
-        phrases = chosen.toArrow()["phrase"].combine_chunks()
-        if not len(phrases):
-            continue
-        trie = texts.sparkSession.sparkContext.broadcast(_Phrases(phrases))
-
-        def count(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(-(-len(trie.value.phrases) // SHEET) * SHEET, dtype=np.int64)
-            for part in _parts(batches):
-                total[: len(trie.value.phrases)] += trie.value.occurrences(part.words)
-            # First all lowest bytes, then all second ones: the higher ones are mostly 0 and take next to no room.
-            sheets = [x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in total.reshape(-1, SHEET)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(sheets)), pa.int32()), pa.array(sheets, pa.binary())], ["shelf", "counts"])
-
-        def add(sums: np.ndarray, counts: pa.Scalar) -> None:
-            sums += np.frombuffer(counts.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
-
-        def spell(parts: Iterator[pa.RecordBatch], trie=trie, add=add) -> Iterator[pa.RecordBatch]:
-            for sheet, sums in _sums(parts, SHEET, add):
-                some = trie.value.phrases.slice(sheet * SHEET, SHEET)
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays([some]), pa.array(sums[: len(some)])], ["phrase", "a"])
-
-        sums = texts.mapInArrow(count, "shelf int, counts binary").repartition("shelf").sortWithinPartitions("shelf")
-        sums = sums.mapInArrow(spell, "phrase array<long>, a long").where(F.col("a") >= least)
-        found = found.unionAll(materialize(sums))
-    return found
+def _frequent_phrases(texts: DataFrame, words: np.ndarray, total: int, longest: int, least: int, buckets: int, most: int) -> DataFrame:
+    """Sequences of two to ``longest`` words that occur ``least`` times or more: ``phrase`` (the words' hashes) and ``a``, how often.
+
+    ``words`` are the sorted hashes of all frequent words, ``total`` is the number of all words of the texts.
+    """
+    places = 1 + total // PLACE_WORDS
+    frequent = texts.sparkSession.sparkContext.broadcast(words)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for part in _parts(batches):
+            held.append(_followed(part.words, frequent.value, longest))
+            if sum(x.shape[1] for x in held) >= _TOGETHER:
+                yield _packed(np.concatenate(held, axis=1), places, len(frequent.value))
+                held = []
+        if held:
+            yield _packed(np.concatenate(held, axis=1), places, len(frequent.value))
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, counts in _places(parts, longest):
+            candidates = _candidates(rows, counts, least, buckets)
+            for k in range(0, candidates.shape[1], most):
+                phrases = candidates[:, k : k + most]
+                a = _Phrases(phrases).occurrences(rows, counts)
+                phrases, a = phrases[:, a >= least].T, a[a >= least]
+                edges = np.append(0, np.cumsum((phrases >= 0).sum(axis=1))).astype(np.int32)
+                hashes = frequent.value[phrases[phrases >= 0]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(edges, hashes), pa.array(a)], ["phrase", "a"])
+
+    dealt = texts.mapInArrow(deal, "place int, packed binary").repartition(places, "place").sortWithinPartitions("place")
+    return dealt.mapInArrow(count, "phrase array<long>, a long")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -346,14 +316,15 @@ def collocations(
     Texts without a language count as ``und``, null texts as empty; repeated rows count each time.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    found = _candidates(texts, longest, least, buckets).groupBy("phrase", "hash", "lang", "word")
-    found = materialize(found.agg(F.sum("n").alias("n")))
-    totals = found.where("hash is null and phrase is null").select("lang", "n")
-    phrases = materialize(_counted(texts, found.where("phrase is not null"), least, trie_phrases))
+    found = materialize(_word_counts(texts).where((F.col("n") >= least) | F.col("hash").isNull()))
+    totals = found.where("hash is null").select("lang", "n")
+    common = found.where("hash is not null")
+    words = np.unique(common.select("hash").toArrow()["hash"].to_numpy().view(np.uint64))
+    total = totals.agg(F.sum("n")).first()[0] or 0
+    phrases = materialize(_frequent_phrases(texts, words, total, longest, least, buckets, trie_phrases))
 
     # How often each part of a phrase occurs: words, and phrases that are frequent because the whole is.
     part = lambda start, size: F.slice("phrase", start, size)
-    common = found.where((F.col("hash").isNotNull()) & (F.col("n") >= least))
     counts = broadcast_if_small(materialize(common.select(F.array("hash").alias("part"), F.col("n").alias("f")).unionAll(phrases.toDF("part", "f"))))
     cuts = phrases.select("phrase", "a", F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
     cuts = cuts.withColumns({"left": part(F.lit(1), F.col("k")), "right": part(F.col("k") + 1, F.size("phrase") - F.col("k"))})
