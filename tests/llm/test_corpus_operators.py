@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from wardhouse.llm import passages
 from wardhouse.llm.components import connected_components
 from wardhouse.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from wardhouse.llm.interpolated_lm import score_texts
@@ -210,6 +211,19 @@ def test_repeated_runs_match_brute_force(make_docs):
     assert found == expected and len(found) > 2000
 
 
+def test_digests_too_many_to_send_to_every_task_give_the_same_passages(spark, make_docs, monkeypatch):
+    # Made-up texts: every third one holds a passage of an earlier one.
+    texts = [" ".join(f"w{k * 7 + i}" for i in range(90)) for k in range(0, 600, 20)]
+    texts += [f"new{k} " + texts[k][: 400 + k] + f" end{k}" for k in range(0, 30, 3)]
+    expected = sorted(tuple(r) for r in repeated_passages(make_docs(texts)).collect())
+    assert expected
+    monkeypatch.setattr(passages, "FEW_DIGESTS", 0)
+    assert sorted(tuple(r) for r in repeated_passages(make_docs(texts)).collect()) == expected
+
+    rows, digests = spark.range(-5000, 5000).toDF("digest"), spark.range(-20, 20).toDF("digest")
+    assert [r.digest for r in passages._with_likely_digest(rows, digests, "digest").orderBy("digest").collect()] == list(range(-20, 20))
+
+
 def test_passages_are_dropped_whatever_other_columns_are_called(make_docs):
     shared = " ".join(prose(7, 60))
     docs = make_docs([f"a {shared}", f"b {shared}"]).selectExpr("*", "1 as spans", "2 as doc", "3 as _spans", "4 as _id")

@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.materialize import broadcast_if_small, materialize
+from ..operators.materialize import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 from .words import exact_hashes, text_bytes, word_places
 
 # Chunks have about twice as many bytes as a cut reaches to either side, and never fewer than that.
 REACH = 24
 # Bytes that a rolling hash takes in: a power of two.
 GEAR_BYTES = 16
+# Digests of a join that are sent to every task.  Of more, each sets one of a number of bits (a power of two) there.
+FEW_DIGESTS, DIGEST_BITS = DEFAULT_BROADCAST_MAX_ROWS, 1 << 28
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -160,15 +162,43 @@ def _single_runs(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.withColumn("runs", F.lit(1))
 
 
-def _with_first_holder(rows: DataFrame) -> DataFrame:
-    """Stored ``rows`` with the smallest ``doc_id`` that has the same digest and where it stands ``there``; null when no other has."""
+def _with_likely_digest(rows: DataFrame, digests: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose ``column`` is among the stored ``digests``, and a few others.  No row is moved."""
+    place = digests.select(F.col(column).bitwiseAND(DIGEST_BITS - 1).alias("place"))
+    place = place.select(F.shiftright("place", 15).alias("part"), F.col("place").bitwiseAND((1 << 15) - 1).alias("bit"))
+    bits = np.zeros((DIGEST_BITS >> 15, 1 << 12), dtype=np.uint8)
+    # 32 MB, however many digests there are.
+    for part in place.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+        bits[part["part"]] = np.frombuffer(part["bits"], dtype=np.uint8)
+    known = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch[column].to_numpy() & (DIGEST_BITS - 1)
+            yield batch.filter(pa.array((known.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+
+    return rows.mapInArrow(lambda batches: _together(keep(batches)), rows.schema)
+
+
+def _join_digests(rows: DataFrame, digests: DataFrame, column: str) -> DataFrame:
+    """Stored ``rows`` joined with stored ``digests``; most rows without a match are gone before any row is moved."""
+    if digests.count() <= FEW_DIGESTS:
+        return rows.join(F.broadcast(digests), column)
+    return _with_likely_digest(rows, digests, column).join(digests, column)
+
+
+def _with_first_holder(rows: DataFrame, shared: bool = False) -> DataFrame:
+    """Stored ``rows`` with the smallest ``doc_id`` that has the same digest and where it stands ``there``.
+
+    Both are null when no other document has the digest; with ``shared`` there are no such rows.
+    """
     holder = F.when(F.col("once"), F.col("doc_id"))
     first = rows.groupBy("digest").agg(
         F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min_by("start", holder).alias("there")
     )
     # Stored first, so that a digest with very many rows can be split over tasks when the tables are joined.
     first = materialize(first.where("first_doc_id <> last").drop("last"))
-    return rows.join(broadcast_if_small(first), "digest", "left")
+    return _join_digests(rows, first, "digest") if shared else rows.join(broadcast_if_small(first), "digest", "left")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -184,14 +214,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), (F.min("digest") != F.max("digest")).alias("differ")
     )
     chunks = materialize(chunks.where("x <> y").select("chunk", "differ"))
-    rows = materialize(rows.join(broadcast_if_small(chunks), "chunk").drop("chunk"))
+    rows = materialize(_join_digests(rows, chunks, "chunk").drop("chunk"))
     rows = materialize(_with_first_holder(rows))
 
     # A stretch new to the corpus may still have single runs in common with others of its chunk.  The first document
     # with a run is also the first with its stretch there, so no other stretches need to be looked at.
     new = rows.where("differ and coalesce(first_doc_id = doc_id, true)")
     new = materialize(new.groupBy("doc_id").agg(F.collect_list(F.struct("word", "runs")).alias("places")))
-    single = _with_first_holder(materialize(_single_runs(docs, new, min_words)))
+    single = _with_first_holder(materialize(_single_runs(docs, new, min_words)), shared=True)
 
     shift = (F.col("there") - F.col("start")).alias("shift")
     columns = ["doc_id", "first_doc_id", shift, "word", "runs", "start", "end"]
