@@ -20,6 +20,7 @@ from wardhouse.llm.mixing import find_exponent, mix_sources, tempered
 from wardhouse.llm.passages import cuts, drop_repeated_passages, repeated_passages
 from wardhouse.llm.secret_scan import candidates, scan_secrets
 from wardhouse.llm.vector_graph import near_duplicate_vectors
+from wardhouse.operators.materialize import materialize
 
 ODD = [(None, "a null id", None, None, None), (900, None, None, None, None), (901, "", "en", "s", 0), (902, " \n\n ", "en", "t", 3)]
 
@@ -224,6 +225,20 @@ def test_digests_too_many_to_send_to_every_task_give_the_same_passages(spark, ma
     assert [r.digest for r in passages._with_likely_digest(rows, digests, "digest").orderBy("digest").collect()] == list(range(-20, 20))
 
 
+def test_only_stretches_that_may_repeat_are_stored(make_docs, monkeypatch):
+    stored = []
+
+    def counted(df):
+        table = materialize(df)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "materialize", counted)
+    texts = [" ".join(f"w{k}x{i}" for i in range(300)) for k in range(6)]
+    assert repeated_passages(make_docs(texts)).count() == 0
+    assert stored and not any(stored)
+
+
 def test_passages_are_dropped_whatever_other_columns_are_called(make_docs):
     shared = " ".join(prose(7, 60))
     docs = make_docs([f"a {shared}", f"b {shared}"]).selectExpr("*", "1 as spans", "2 as doc", "3 as _spans", "4 as _id")

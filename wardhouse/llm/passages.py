@@ -6,15 +6,16 @@ thus depends on the bytes near by alone: text put in or taken out elsewhere
 moves no other chunk, and a passage gives the same chunks in every document.
 Every run of as many words as a passage needs is known by one chunk inside it,
 the one with the lowest digest.  Neighbouring runs mostly share their chunk, so
-a text is a few stretches of runs.  Chunks are deduplicated by digest: only
-stretches whose chunk another document holds go on.  A stretch that an earlier
-document holds as a whole is repeated; where stretches of one chunk differ, as
-at a passage's ends, their single runs are compared.
+a text is a few stretches of runs.  Chunks are deduplicated by digest first, and
+texts are split again for the stretches whose chunk another document holds: no
+others are ever stored or moved.  A stretch that an earlier document holds as a
+whole is repeated; where stretches of one chunk differ, as at a passage's ends,
+their single runs are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from .words import exact_hashes, text_bytes, word_places
 REACH = 24
 # Bytes that a rolling hash takes in: a power of two.
 GEAR_BYTES = 16
-# Digests of a join that are sent to every task.  Of more, each sets one of a number of bits (a power of two) there.
+# Digests of a join that are sent to every task.  Of more, each sets one of a number of bits there (a power of two, at most this).
 FEW_DIGESTS, DIGEST_BITS = DEFAULT_BROADCAST_MAX_ROWS, 1 << 28
+# Places in texts that are sent to every task (8 bytes each); for more, the texts are moved to them.
+FEW_PLACES = 4_000_000
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -94,35 +97,65 @@ def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
-def stretches(docs: DataFrame, words: int) -> DataFrame:
-    """Every text as stretches of neighbouring runs of ``words`` words that have the same chunk.
+def _runs(text: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a text's runs of ``words`` words start and end, and each one's chunk.
 
     A run's chunk is the one with the lowest digest of those well inside it (the run itself where there is none), so
-    the same run has the same chunk in every document.  ``doc_id``, ``word`` (where the first run starts), ``runs``
+    the same run has the same chunk in every document.
+    """
+    starts, ends = word_places(text)
+    if len(starts) < words:
+        return starts[:0], ends[:0], np.zeros(0, dtype=np.uint64)
+    starts, ends = starts[: len(starts) - words + 1], ends[words - 1 :]
+    edges = cuts(text)
+    # Chunks whose cuts depend on the run's own bytes only are the same wherever it stands.
+    first = np.searchsorted(edges, starts + REACH + GEAR_BYTES)
+    last = np.searchsorted(edges, ends - REACH - 1, side="right") - 1
+    inside = last > first
+    chunk = np.zeros(len(starts), dtype=np.uint64)
+    chunk[inside] = _lowest(exact_hashes(text, edges[:-1], edges[1:]), first[inside], last[inside])
+    if not inside.all():
+        chunk[~inside] = exact_hashes(text, starts[~inside], ends[~inside])
+    return starts, ends, chunk
+
+
+def _shared_chunks(docs: DataFrame, words: int) -> DataFrame:
+    """The chunks of runs that more than one text has, stored."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, at = text_bytes(batch["text"])
+            for i in range(len(batch)):
+                chunk = np.unique(_runs(data[at[i] : at[i + 1]], words)[2]).view(np.int64)
+                for k in range(0, len(chunk), 100_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(chunk[k : k + 100_000])], ["chunk"])
+
+    texts = docs.where("doc_id is not null and text is not null").select("text")
+    chunks = texts.mapInArrow(lambda batches: _together(split(batches)), "chunk long")
+    return materialize(chunks.groupBy("chunk").count().where("count > 1").select("chunk"))
+
+
+def stretches(docs: DataFrame, words: int, chunks: DataFrame) -> DataFrame:
+    """Every text's stretches of neighbouring runs of ``words`` words that have the same chunk, one of the stored ``chunks``.
+
+    A few stretches with other chunks are among them.  ``doc_id``, ``word`` (where the first run starts), ``runs``
     (how many), ``start`` and ``end`` (in bytes), ``chunk``, ``digest`` (of all the stretch's bytes) and ``once``
     (false when the document had the same stretch before).
     """
+    likely = _likely(chunks, "chunk")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = text_bytes(batch["text"])
             for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
                 text = data[at[i] : at[i + 1]]
-                starts, ends = word_places(text)
-                if len(starts) < words:
+                starts, ends, chunk = _runs(text, words)
+                if not len(chunk):
                     continue
-                starts, ends = starts[: len(starts) - words + 1], ends[words - 1 :]
-                edges = cuts(text)
-                # Chunks whose cuts depend on the run's own bytes only are the same wherever it stands.
-                first = np.searchsorted(edges, starts + REACH + GEAR_BYTES)
-                last = np.searchsorted(edges, ends - REACH - 1, side="right") - 1
-                inside = last > first
-                chunk = np.zeros(len(starts), dtype=np.uint64)
-                chunk[inside] = _lowest(exact_hashes(text, edges[:-1], edges[1:]), first[inside], last[inside])
-                if not inside.all():
-                    chunk[~inside] = exact_hashes(text, starts[~inside], ends[~inside])
                 word = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
                 runs = np.diff(word, append=len(chunk))
+                kept = likely(chunk[word].view(np.int64))
+                word, runs = word[kept], runs[kept]
                 start, end = starts[word], ends[word + runs - 1]
                 digest = exact_hashes(text, start, end)
                 columns = {"word": word.astype(np.int32), "runs": runs.astype(np.int32), "start": start.astype(np.int32), "end": end.astype(np.int32)}
@@ -135,7 +168,10 @@ def stretches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _single_runs(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Each run of the stored ``wanted`` stretches (``doc_id`` and a list ``places`` of ``word`` and ``runs``) as a stretch of its own."""
+    """Each run of the stored ``wanted`` stretches as a stretch of its own.
+
+    ``wanted`` has a row for each ``doc_id`` with a list ``places``: where a stretch starts (in words), times 2^32, plus its runs.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +180,8 @@ def _single_runs(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 text = data[at[i] : at[i + 1]]
                 starts, ends = word_places(text)
                 chosen = np.zeros(max(0, len(starts) - words + 1) + 1, dtype=np.int64)
-                first, runs = (places.values.field(k).to_numpy() for k in ("word", "runs"))
+                places = places.values.to_numpy()
+                first, runs = places >> 32, places & 0xFFFFFFFF
                 # Another text with the same doc_id may be shorter.
                 np.add.at(chosen, np.minimum(first, len(chosen) - 1), 1)
                 np.add.at(chosen, np.minimum(first + runs, len(chosen) - 1), -1)
@@ -154,32 +191,59 @@ def _single_runs(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 columns = {"word": word.astype(np.int32), "start": start.astype(np.int32), "end": end.astype(np.int32)}
                 yield from _batches(columns | {"digest": digest.view(np.int64), "once": _first_of_each(digest)}, doc_id)
 
-    # Texts without wanted stretches are gone before any text is moved.
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    texts = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi").join(wanted, "doc_id")
+    size = wanted.agg(F.count("doc_id").alias("docs"), F.sum(F.size("places").cast("long")).alias("places")).first()
+    if size["docs"] <= FEW_DIGESTS and (size["places"] or 0) <= FEW_PLACES:
+        texts = texts.join(F.broadcast(wanted), "doc_id")
+    else:
+        # Texts without wanted stretches are gone before any text is moved.
+        texts = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi").join(wanted, "doc_id")
     kinds = "doc_id long, word int, start int, end int, digest long, once boolean"
     found = texts.select("doc_id", "text", "places").mapInArrow(lambda batches: _together(split(batches)), kinds)
     return found.withColumn("runs", F.lit(1))
 
 
-def _with_likely_digest(rows: DataFrame, digests: DataFrame, column: str) -> DataFrame:
-    """All ``rows`` whose ``column`` is among the stored ``digests``, and a few others.  No row is moved."""
-    place = digests.select(F.col(column).bitwiseAND(DIGEST_BITS - 1).alias("place"))
+def _likely(digests: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells in any task which values are among the stored ``digests``; a few others pass as well."""
+    # At least 32 bits for each digest, up to 32 MB, however many digests there are.
+    size = min(DIGEST_BITS, 1 << max(15, (32 * digests.count()).bit_length()))
+    place = digests.select(F.col(column).bitwiseAND(size - 1).alias("place"))
     place = place.select(F.shiftright("place", 15).alias("part"), F.col("place").bitwiseAND((1 << 15) - 1).alias("bit"))
-    bits = np.zeros((DIGEST_BITS >> 15, 1 << 12), dtype=np.uint8)
-    # 32 MB, however many digests there are.
+    bits = np.zeros((size >> 15, 1 << 12), dtype=np.uint8)
     for part in place.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
         bits[part["part"]] = np.frombuffer(part["bits"], dtype=np.uint8)
-    known = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+    known = digests.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def likely(values: np.ndarray) -> np.ndarray:
+        place = values & (size - 1)
+        return (known.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+    return likely
+
+
+def _with_likely_digest(rows: DataFrame, digests: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose ``column`` is among the stored ``digests``, and a few others.  No row is moved."""
+    likely = _likely(digests, column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch[column].to_numpy() & (DIGEST_BITS - 1)
-            yield batch.filter(pa.array((known.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+            yield batch.filter(pa.array(likely(batch[column].to_numpy())))
 
     return rows.mapInArrow(lambda batches: _together(keep(batches)), rows.schema)
 
 
+def _marked(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``rows`` with ``differ``, true for the stored ``chunks`` and a few others, in place of their ``chunk``.  No row is moved."""
+    likely = _likely(chunks, "chunk")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = pa.array(likely(batch["chunk"].to_numpy()))
+            yield batch.drop_columns(["chunk"]).append_column("differ", differ)
+
+    return rows.mapInArrow(mark, rows.drop("chunk").withColumn("differ", F.lit(True)).schema)
+
+
 def _join_digests(rows: DataFrame, digests: DataFrame, column: str) -> DataFrame:
     """Stored ``rows`` joined with stored ``digests``; most rows without a match are gone before any row is moved."""
     if digests.count() <= FEW_DIGESTS:
@@ -188,7 +252,7 @@ def _join_digests(rows: DataFrame, digests: DataFrame, column: str) -> DataFrame
 
 
 def _with_first_holder(rows: DataFrame, shared: bool = False) -> DataFrame:
-    """Stored ``rows`` with the smallest ``doc_id`` that has the same digest and where it stands ``there``.
+    """``rows``, which are read twice, with the smallest ``doc_id`` that has the same digest and where it stands ``there``.
 
     Both are null when no other document has the digest; with ``shared`` there are no such rows.
     """
@@ -209,18 +273,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     no other run does; passages overlap when several documents hold parts of one.  Null and empty texts and rows
     without a ``doc_id`` hold nothing; repeated rows are one document.
     """
-    rows = materialize(stretches(docs, min_words))
-    chunks = rows.groupBy("chunk").agg(
-        F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), (F.min("digest") != F.max("digest")).alias("differ")
-    )
-    chunks = materialize(chunks.where("x <> y").select("chunk", "differ"))
-    rows = materialize(_join_digests(rows, chunks, "chunk").drop("chunk"))
-    rows = materialize(_with_first_holder(rows))
+    rows = materialize(stretches(docs, min_words, _shared_chunks(docs, min_words)))
+    differ = rows.groupBy("chunk").agg((F.min("digest") != F.max("digest")).alias("differ"))
+    differ = materialize(differ.where("differ").select("chunk"))
+    rows = materialize(_with_first_holder(_marked(rows, differ)))
 
     # A stretch new to the corpus may still have single runs in common with others of its chunk.  The first document
     # with a run is also the first with its stretch there, so no other stretches need to be looked at.
     new = rows.where("differ and coalesce(first_doc_id = doc_id, true)")
-    new = materialize(new.groupBy("doc_id").agg(F.collect_list(F.struct("word", "runs")).alias("places")))
+    place = F.shiftleft(F.col("word").cast("long"), 32) + F.col("runs")
+    new = materialize(new.groupBy("doc_id").agg(F.collect_list(place).alias("places")))
     single = _with_first_holder(materialize(_single_runs(docs, new, min_words)), shared=True)
 
     shift = (F.col("there") - F.col("start")).alias("shift")
